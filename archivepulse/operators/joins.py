@@ -1,0 +1,26 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from archivepulse.session import shared_root
+
+# Rows of a lookup table that may be shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """Returns ``df`` hinted for broadcast if it holds at most ``max_rows`` rows.
+
+    The table is first written to the shared checkpoint folder, so counting it
+    and joining it later read the same stored rows instead of recomputing them.
+    Beyond the bound the plain table is returned: Spark then shuffles both
+    sides, and adaptive execution splits a skewed key's partition.
+    """
+    if materialize:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
