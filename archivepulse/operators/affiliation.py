@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import release_of, week_start_ms
 from archivepulse.operators.filters import kept_uploads, require_components
 from archivepulse.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -104,3 +105,45 @@ def uploads_with_affiliation(
     kept = kept_uploads(uploads, policy)
     joined = kept.join(sponsors, F.col("changed_by_name") == F.col("_sponsor_name"), "left")
     return joined.select(*kept.columns, _label(policy).alias("affiliation"))
+
+
+# Reference SQL (DuckDB): uploads labelled through the people table of sqltext.PEOPLE_CTES.
+_WEEK = sqltext.week_ms("date")
+UPLOADS_WITH_AFFILIATION_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT source, version, date, distribution, component, changed_by_name, changed_by_email, affiliation FROM labelled
+"""
+WEEKLY_BY_AFFILIATION_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT {_WEEK} AS bucket_ms, affiliation, count(*) AS uploads FROM labelled GROUP BY 1, 2
+"""
+DENSE_WEEKLY_BY_AFFILIATION_SQL = f"""
+WITH {sqltext.PEOPLE_CTES},
+w AS (SELECT {_WEEK} AS bucket_ms, affiliation, count(*) AS uploads FROM labelled GROUP BY 1, 2),
+weeks AS (SELECT DISTINCT bucket_ms FROM w WHERE bucket_ms IS NOT NULL),
+labels AS (SELECT DISTINCT affiliation FROM w)
+SELECT weeks.bucket_ms, labels.affiliation, CAST(coalesce(w.uploads, 0) AS BIGINT) AS uploads
+FROM weeks CROSS JOIN labels
+LEFT JOIN w ON w.bucket_ms = weeks.bucket_ms AND w.affiliation = labels.affiliation
+"""
+NESTED_AFFILIATION_SERIES_SQL = f"""
+WITH {sqltext.PEOPLE_CTES},
+w AS (SELECT {_WEEK} AS bucket_ms, affiliation, count(*) AS uploads FROM labelled GROUP BY 1, 2)
+SELECT affiliation, list({{'bucket_ms': bucket_ms, 'uploads': uploads}} ORDER BY bucket_ms ASC NULLS LAST) AS series,
+       CAST(sum(uploads) AS BIGINT) AS total
+FROM w GROUP BY 1
+"""
+WEEKLY_BY_COMPONENT_AFFILIATION_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT {_WEEK} AS bucket_ms, component, affiliation, count(*) AS uploads FROM labelled GROUP BY 1, 2, 3
+"""
+RELEASE_AFFILIATION_COUNTS_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT {sqltext.release()} AS release, affiliation, count(*) AS uploads FROM labelled GROUP BY 1, 2
+"""
+WEEKLY_SPONSOR_SHARE_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT {_WEEK} AS bucket_ms, count(*) AS uploads, count(*) FILTER (WHERE affiliation = 'sponsor') AS sponsor_uploads,
+       (count(*) FILTER (WHERE affiliation = 'sponsor'))::DOUBLE / count(*) AS sponsor_share
+FROM labelled WHERE date IS NOT NULL GROUP BY 1
+"""

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archivepulse.functions import sqltext
 from archivepulse.policy import DEFAULT_POLICY, Policy
 
 
@@ -52,3 +53,8 @@ def require_components(df: DataFrame, components: Iterable[str], column: str = "
 def min_uploads(counts: DataFrame, n: int, column: str = "uploads") -> DataFrame:
     """Keeps counted pairs with at least ``n`` uploads (a HAVING clause)."""
     return counts.filter(F.col(column) >= F.lit(n))
+
+
+# Reference SQL (DuckDB, views named after the tables) for the two row filters.
+KEPT_UPLOADS_SQL = f"SELECT * FROM uploads WHERE {sqltext.KEPT}"
+NAMED_UPLOADS_SQL = f"SELECT * FROM uploads WHERE {sqltext.NAMED}"

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import is_valid_address, strip_outer_space
 from archivepulse.operators.filters import named_uploads
 from archivepulse.policy import DEFAULT_POLICY, Policy
@@ -284,3 +285,50 @@ def leaderboard_line(policy: Policy = DEFAULT_POLICY) -> Column:
         .otherwise(F.lit("  "))
     )
     return F.format_string("%5d  %s  %s", F.col("uploads"), flag, F.col("name"))
+
+
+# Reference SQL (DuckDB) for the people jobs; see sqltext.PEOPLE_CTES for the rules.
+IDENTITY_COUNTS_SQL = f"""
+SELECT changed_by_name AS name, changed_by_email AS email, count(*) AS uploads
+FROM uploads WHERE {sqltext.NAMED} GROUP BY 1, 2
+"""
+MERGED_PEOPLE_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, emails, uploads FROM merged"
+ADDRESS_VALIDATION_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, email, {sqltext.valid_address('email')} AS is_valid FROM ids"
+ACCOUNT_RESOLUTION_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, email, account_id FROM resolved"
+LAST_ACCOUNT_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, last_email, account_id FROM last_acc"
+UPLOAD_EMAIL_RULE_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name FROM r1"
+DIRECTORY_EMAIL_RULE_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name FROM r2"
+TEAM_RULE_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, account_id, team, verdict FROM r3"
+MANUAL_NAME_LIST_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name FROM staff"
+MANUAL_RULE_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT m.name FROM merged m JOIN staff s ON s.name = m.name"
+PEOPLE_CLASSIFICATION_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, emails, uploads, affiliation, reason FROM people"
+AFFILIATION_SUMMARY_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT count(*) FILTER (WHERE affiliation = 'sponsor') AS sponsor_people,
+       count(*) FILTER (WHERE affiliation = 'community') AS community_people,
+       count(*) FILTER (WHERE affiliation IS NULL) AS unknown_people
+FROM people
+"""
+AFFILIATION_GROUPS_SQL = f"""
+WITH {sqltext.PEOPLE_CTES},
+two AS (SELECT name, CASE WHEN affiliation = 'sponsor' THEN 'sponsor' ELSE 'community' END AS affiliation FROM people)
+SELECT l.affiliation, coalesce(list(t.name ORDER BY t.name) FILTER (WHERE t.name IS NOT NULL), []) AS names
+FROM (VALUES ('sponsor'), ('community')) AS l(affiliation) LEFT JOIN two t ON t.affiliation = l.affiliation
+GROUP BY 1
+"""
+AFFILIATION_TABLE_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT name, CASE WHEN affiliation = 'sponsor' THEN 'sponsor' ELSE 'community' END AS affiliation FROM people
+"""
+PEOPLE_RANKING_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY uploads DESC, name) AS INTEGER) AS rank, name, uploads, affiliation FROM people
+"""
+LEADERBOARD_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY uploads DESC, name) AS INTEGER) AS rank, name,
+       lpad(CAST(uploads AS VARCHAR), CAST(greatest(5, length(CAST(uploads AS VARCHAR))) AS INTEGER), ' ') || '  ' ||
+       CASE affiliation WHEN 'sponsor' THEN ' C' WHEN 'community' THEN '!C' ELSE '  ' END || '  ' || name AS line
+FROM people
+"""
+PEOPLE_JSON_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, emails, uploads, affiliation FROM people"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import address_domain, release_of
 from archivepulse.operators.filters import kept_uploads, min_uploads, named_uploads
 from archivepulse.operators.joins import bounded_broadcast
@@ -242,3 +243,90 @@ def heavy_uploaders(uploads: DataFrame, policy: Policy = DEFAULT_POLICY, fractio
     return counts.filter(F.col("n") >= total * F.lit(fraction)).select(
         "name", F.col("n").cast("double").alias("uploads_estimate")
     )
+
+
+# Reference SQL (DuckDB) for the per-release jobs.
+_PAIRS = f"""
+pairs AS (SELECT {sqltext.release()} AS release, changed_by_name AS name, count(*) AS uploads
+          FROM uploads WHERE {sqltext.NAMED} GROUP BY 1, 2),
+counts AS (SELECT * FROM pairs WHERE uploads >= 10),
+known AS (SELECT s.position, c.release, c.name, c.uploads FROM counts c JOIN release_series s ON s.name = c.release),
+top AS (SELECT * FROM (
+          SELECT position, release, CAST(row_number() OVER (PARTITION BY release ORDER BY uploads DESC, name) AS INTEGER)
+                 AS rank, name, uploads FROM known) WHERE rank <= 50),
+listed AS (SELECT DISTINCT p.release, p.name, s.position FROM pairs p JOIN release_series s ON s.name = p.release)
+"""
+UPLOADER_COUNTS_SQL = f"WITH {_PAIRS} SELECT release, name, uploads FROM counts"
+KNOWN_RELEASE_COUNTS_SQL = f"WITH {_PAIRS} SELECT position, release, name, uploads FROM known"
+TOP_UPLOADERS_SQL = f"WITH {_PAIRS} SELECT position, release, rank, name, uploads FROM top"
+UPLOADER_SHARE_SQL = f"""
+WITH {_PAIRS}
+SELECT position, release, rank, name, uploads, uploads / sum(uploads) OVER (PARTITION BY release) AS share FROM top
+"""
+NESTED_UPLOADER_LISTS_SQL = f"""
+WITH {_PAIRS}
+SELECT release, list({{'name': name, 'uploads': uploads}} ORDER BY name) AS uploaders, count(*) AS uploader_total
+FROM counts GROUP BY 1
+"""
+TOP_UPLOADER_SPONSOR_SHARE_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}, {_PAIRS}
+SELECT t.position, t.release, CAST(sum(t.uploads) AS BIGINT) AS top_uploads,
+       CAST(coalesce(sum(t.uploads) FILTER (WHERE p.affiliation = 'sponsor'), 0) AS BIGINT) AS sponsor_uploads,
+       CAST(coalesce(sum(t.uploads) FILTER (WHERE p.affiliation IS NULL), 0) AS BIGINT) AS unknown_uploads,
+       count(*) FILTER (WHERE p.affiliation = 'sponsor') AS sponsor_people,
+       coalesce(sum(t.uploads) FILTER (WHERE p.affiliation = 'sponsor'), 0) / sum(t.uploads) AS sponsor_share
+FROM top t LEFT JOIN people p ON p.name = t.name GROUP BY 1, 2
+"""
+UNIQUE_UPLOADERS_PER_RELEASE_SQL = f"""
+WITH {_PAIRS}
+SELECT p.release, s.position, count(*) AS uploaders, CAST(sum(p.uploads) AS BIGINT) AS uploads
+FROM pairs p LEFT JOIN release_series s ON s.name = p.release
+WHERE p.release IS NOT NULL GROUP BY 1, 2
+"""
+FIRST_TIME_UPLOADERS_SQL = f"""
+WITH {_PAIRS},
+firsts AS (SELECT name, arg_max(release, position) AS release FROM listed GROUP BY 1)
+SELECT s.position, s.name AS release,
+       (SELECT count(*) FROM listed l WHERE l.release = s.name) AS uploaders,
+       (SELECT count(*) FROM firsts f WHERE f.release = s.name) AS first_timers
+FROM release_series s
+"""
+RETURNING_UPLOADERS_SQL = f"""
+WITH {_PAIRS},
+prev AS (SELECT position, name, lag(name) OVER (ORDER BY position DESC) AS previous FROM release_series)
+SELECT p.position, p.name AS release, p.previous,
+       (SELECT count(*) FROM listed l WHERE l.release = p.name) AS uploaders,
+       CASE WHEN p.previous IS NOT NULL THEN
+         (SELECT count(*) FROM listed a JOIN listed b ON a.name = b.name
+          WHERE a.release = p.name AND b.release = p.previous) END AS returning
+FROM prev p
+"""
+POCKET_COUNTS_SQL = f"""
+SELECT {sqltext.release()} AS release,
+       CASE WHEN distribution IS NULL THEN NULL WHEN strpos(distribution, '-') > 0
+            THEN substr(distribution, strpos(distribution, '-') + 1) ELSE '' END AS pocket,
+       count(*) AS uploads
+FROM uploads WHERE {sqltext.KEPT} GROUP BY 1, 2
+"""
+RELEASE_COMPONENT_COUNTS_SQL = f"""
+SELECT {sqltext.release()} AS release, component, count(*) AS uploads FROM uploads WHERE {sqltext.KEPT} GROUP BY 1, 2
+"""
+UPLOADER_TENURE_SQL = f"""
+SELECT changed_by_name AS name, min(date) AS first_at, max(date) AS last_at, count(*) AS uploads,
+       count(DISTINCT {sqltext.release()}) AS releases
+FROM uploads WHERE {sqltext.NAMED} GROUP BY 1
+"""
+LAPSED_UPLOADERS_SQL = f"""
+WITH k AS (SELECT * FROM uploads WHERE {sqltext.NAMED}),
+latest AS (SELECT max(date) AS latest FROM uploads WHERE {sqltext.KEPT}),
+per AS (SELECT changed_by_name AS name, count(*) AS uploads, max(date) AS last_at FROM k GROUP BY 1)
+SELECT name, uploads, last_at, CAST(floor((epoch_us(latest) - epoch_us(last_at)) / 86400000000) AS BIGINT) AS days_since
+FROM per, latest
+WHERE uploads >= 50 AND epoch_us(latest) - epoch_us(last_at) > 365 * 86400000000
+"""
+ADDRESS_DOMAIN_COUNTS_SQL = f"""
+SELECT CASE WHEN strpos(changed_by_email, '@') > 0
+            THEN lower(regexp_replace(split_part(changed_by_email, '@', -1), '[\\n\\r]$', '')) END AS domain,
+       count(*) AS uploads, count(DISTINCT changed_by_name) AS uploaders
+FROM uploads WHERE {sqltext.NAMED} GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import WEEK_MS, day_start_ms, epoch_ms, release_of, week_start_ms
 from archivepulse.operators.filters import kept_uploads
 from archivepulse.operators.joins import bounded_broadcast
@@ -119,3 +120,42 @@ def release_weekly_progress(
     joined = rows.join(opened, "release")
     week = ((F.col("_week") - F.col("_open_week")) / F.lit(WEEK_MS)).cast("int")
     return joined.groupBy("release", week.alias("week")).agg(F.count(F.lit(1)).alias("uploads"))
+
+
+# Reference SQL (DuckDB) for the calendar jobs; see sqltext.CALENDAR_CTES.
+RELEASE_CALENDAR_SQL = f"WITH {sqltext.CALENDAR_CTES} SELECT position, name, opened_ms, released_ms, freeze_ms FROM calendar"
+RELEASE_MARKERS_SQL = f"""
+WITH {sqltext.CALENDAR_CTES}
+SELECT name AS release, 'opened' AS kind, opened_ms AS at_ms FROM calendar WHERE opened_ms IS NOT NULL
+UNION ALL
+SELECT name AS release, 'freeze' AS kind, freeze_ms AS at_ms FROM calendar WHERE freeze_ms IS NOT NULL
+"""
+RELEASE_CYCLE_LENGTHS_SQL = f"""
+WITH {sqltext.CALENDAR_CTES}
+SELECT name, (released_ms - opened_ms) / 86400000.0 AS cycle_days, (released_ms - freeze_ms) / 86400000.0 AS freeze_days
+FROM calendar
+"""
+RELEASE_LIST_SQL = """
+SELECT s.position, s.name, s.version, s.status, s.datereleased,
+       CAST(strptime(f.freeze_date, '%Y-%m-%d') AT TIME ZONE 'UTC' AS TIMESTAMPTZ) AS freeze_at
+FROM release_series s LEFT JOIN freeze_dates f ON f.name = s.name
+"""
+UPLOADS_AROUND_FREEZE_SQL = f"""
+WITH {sqltext.CALENDAR_CTES},
+k AS (SELECT {sqltext.release()} AS release, epoch_ms(date) AS at_ms FROM uploads WHERE {sqltext.KEPT})
+SELECT c.name AS release,
+       count(k.at_ms) FILTER (WHERE k.at_ms < c.freeze_ms) AS before_freeze,
+       count(k.at_ms) FILTER (WHERE k.at_ms >= c.freeze_ms) AS after_freeze
+FROM calendar c LEFT JOIN k ON k.release = c.name
+WHERE c.freeze_ms IS NOT NULL GROUP BY 1
+"""
+RELEASE_WEEKLY_PROGRESS_SQL = f"""
+WITH {sqltext.CALENDAR_CTES},
+k AS (SELECT {sqltext.release()} AS release, {sqltext.week_ms("date")} AS week_ms
+      FROM uploads WHERE {sqltext.KEPT} AND date IS NOT NULL)
+SELECT k.release,
+       CAST((k.week_ms - (c.opened_ms - (((c.opened_ms + 259200000) % 604800000) + 604800000) % 604800000)) // 604800000
+            AS INTEGER) AS week,
+       count(*) AS uploads
+FROM k JOIN calendar c ON c.name = k.release WHERE c.opened_ms IS NOT NULL GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import week_start_ms
 from archivepulse.operators.filters import kept_uploads, named_condition, require_components
 from archivepulse.policy import DEFAULT_POLICY, Policy
@@ -139,3 +140,40 @@ def approx_weekly_upload_quantiles(
     return agg.select(
         "component", "weeks", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)]
     )
+
+
+# Reference SQL (DuckDB) stating what the weekly jobs return.
+_WEEK = sqltext.week_ms("date")
+WEEKLY_BY_COMPONENT_SQL = f"""
+SELECT {_WEEK} AS bucket_ms, component, count(*) AS uploads
+FROM uploads WHERE {sqltext.KEPT} GROUP BY 1, 2
+"""
+COMPONENT_TOTALS_SQL = f"""
+SELECT c.component, CAST(count(u.component) AS BIGINT) AS uploads
+FROM (VALUES ('main'), ('universe'), ('multiverse'), ('restricted'), ('N/A')) AS c(component)
+LEFT JOIN (SELECT component FROM uploads WHERE {sqltext.KEPT}) u ON u.component = c.component
+GROUP BY 1
+"""
+WEEK_SPINE_SQL = f"SELECT DISTINCT {_WEEK} AS bucket_ms FROM uploads WHERE {sqltext.KEPT} AND date IS NOT NULL"
+DENSE_WEEKLY_BY_COMPONENT_SQL = f"""
+WITH w AS (SELECT {_WEEK} AS bucket_ms, component FROM uploads WHERE {sqltext.KEPT} AND date IS NOT NULL)
+SELECT s.bucket_ms, c.component, CAST(count(w.component) AS BIGINT) AS uploads
+FROM (SELECT DISTINCT bucket_ms FROM w) s
+CROSS JOIN (VALUES ('main'), ('universe'), ('multiverse'), ('restricted'), ('N/A')) AS c(component)
+LEFT JOIN w ON w.bucket_ms = s.bucket_ms AND w.component = c.component
+GROUP BY 1, 2
+"""
+NESTED_COMPONENT_SERIES_SQL = f"""
+WITH w AS (SELECT {_WEEK} AS bucket_ms, component, count(*) AS uploads
+           FROM uploads WHERE {sqltext.KEPT} GROUP BY 1, 2)
+SELECT c.component,
+       coalesce(list({{'bucket_ms': w.bucket_ms, 'uploads': w.uploads}} ORDER BY w.bucket_ms ASC NULLS LAST)
+                FILTER (WHERE w.component IS NOT NULL), []) AS series
+FROM (VALUES ('main'), ('universe'), ('multiverse'), ('restricted'), ('N/A')) AS c(component)
+LEFT JOIN w ON w.component = c.component
+GROUP BY 1
+"""
+UNIQUE_UPLOADERS_WEEKLY_SQL = f"""
+SELECT {_WEEK} AS bucket_ms, count(DISTINCT changed_by_name) AS uploaders, count(*) AS uploads
+FROM uploads WHERE {sqltext.NAMED} AND date IS NOT NULL GROUP BY 1
+"""
