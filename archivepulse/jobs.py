@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivepulse.functions.columns import epoch_ms, gmt_text, is_valid_address
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
+from archivepulse.operators import quality
 from archivepulse.operators.ordering import global_rank
+from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY
 from archivepulse.session import fresh_location, prepare
-from archivepulse.sources import store
-from archivepulse.sources.tables import Directory, load_inputs, read_table
+from archivepulse.sources import ingest, store
+from archivepulse.sources.tables import Directory, load_inputs, read_table, table_path
 
 POLICY = DEFAULT_POLICY
 
@@ -385,14 +386,77 @@ def approx_heavy_uploaders(spark: SparkSession, root: str) -> DataFrame:
 # --- freshness ----------------------------------------------------------------------------
 
 
-def _last_load(load_log: DataFrame) -> DataFrame:
-    matching = load_log.filter(
-        (F.col("source") == F.lit(POLICY.load_source)) & (F.col("command") == F.lit(POLICY.load_command))
+def last_upload_load(spark: SparkSession, root: str) -> DataFrame:
+    """When the upload history was last loaded, and how many such runs there were."""
+    prepare(spark)
+    return report_plan.last_load(read_table(spark, root, "load_log"), POLICY)
+
+
+def data_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Last upload-history load and people-table write, as epoch ms and UTC text.
+
+    The people table is classified and stored first, as the report does.
+    """
+    location = fresh_location(spark, "people")
+    stored = store.load_or_classify(spark, location, lambda: _people(spark, root))
+    return report_plan.freshness(read_table(spark, root, "load_log"), stored, POLICY)
+
+
+# --- ingest and stores ------------------------------------------------------------------
+
+
+def upload_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Raw upload files read with the declared schema into the typed uploads table."""
+    prepare(spark)
+    return ingest.ingest_uploads(spark, table_path(root, "uploads"), fresh_location(spark, "uploads"))
+
+
+def load_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The loader's run log read with its declared schema into a typed table."""
+    prepare(spark)
+    return ingest.ingest_load_log(spark, table_path(root, "load_log"), fresh_location(spark, "load-log"))
+
+
+def directory_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The people directory consolidated into one row per account, stored and returned."""
+    prepare(spark)
+    table = ingest.directory_accounts(_directory(spark, root))
+    location = fresh_location(spark, "accounts")
+    table.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def upload_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
+    """The upload log stored partitioned by release and month, read back whole."""
+    location = fresh_location(spark, "uploads-by-release")
+    ingest.store_partitioned_uploads(_uploads(spark, root), location)
+    return ingest.read_partitioned_uploads(spark, location).select(
+        "source", "version", "date", "distribution", "component", "changed_by_name", "changed_by_email", "release", "month"
     )
-    return matching.agg(epoch_ms(F.max("start_time")).alias("last_load_ms"), F.count(F.lit(1)).alias("runs"))
 
 
-def last_upload_load(spark: SparkSession, root: str) -> DataFrame:
-    """When the upload history was last loaded, and how many such runs there were."""
+def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the upload log failing each data check."""
+    return quality.upload_quality_report(_uploads(spark, root), POLICY)
+
+
+# --- report and dashboard ---------------------------------------------------------------
+
+
+def _report(spark: SparkSession, root: str, location: str) -> report_plan.Report:
     prepare(spark)
-    return _last_load(read_table(spark, root, "load_log"))
+    return report_plan.build_report(load_inputs(spark, root), f"{location}/people", POLICY)
+
+
+def activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the whole report, writes it as one JSON document and returns it."""
+    location = fresh_location(spark, "report")
+    document = report_plan.report_document(_report(spark, root, location), POLICY)
+    report_plan.write_report(document, f"{location}/data.json")
+    return spark.read.text(f"{location}/data.json").select(F.col("value").alias("report"))
+
+
+def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the chart-ready tables and returns one row per table with its size."""
+    location = fresh_location(spark, "dashboard")
+    return report_plan.dashboard_tables(_report(spark, root, location), f"{location}/tables", POLICY)
