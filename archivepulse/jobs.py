@@ -18,7 +18,9 @@ from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY
 from archivepulse.session import fresh_location, prepare
+from archivepulse.functions.columns import week_start_ms
 from archivepulse.sources import ingest, store
+from archivepulse.streaming import refresh
 from archivepulse.sources.tables import Directory, load_inputs, read_table, table_path
 
 POLICY = DEFAULT_POLICY
@@ -460,3 +462,68 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     """Writes the chart-ready tables and returns one row per table with its size."""
     location = fresh_location(spark, "dashboard")
     return report_plan.dashboard_tables(_report(spark, root, location), f"{location}/tables", POLICY)
+
+
+# --- incremental jobs -------------------------------------------------------------------
+# The upload table below ``root`` is the stream's source folder (one file, so one batch
+# per run); a fresh state folder means the run starts from nothing.
+
+
+def _stream(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return refresh.upload_stream(spark, root, glob="uploads.parquet")
+
+
+def weekly_component_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly component counts kept current from the upload stream."""
+    return refresh.refresh_weekly_components(_stream(spark, root), fresh_location(spark, "weekly-refresh"), POLICY).table
+
+
+def unique_uploaders_weekly_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct uploaders per week kept current from the upload stream."""
+    location = fresh_location(spark, "unique-weekly")
+    return refresh.refresh_unique_uploaders_weekly(_stream(spark, root), location, POLICY).table
+
+
+def uploader_counts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Per-release uploader counts kept current from the upload stream."""
+    location = fresh_location(spark, "uploader-counts")
+    return refresh.refresh_uploader_counts(_stream(spark, root), location, POLICY).table
+
+
+def weekly_affiliation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sponsor/community counts from the stream against the stored people table."""
+    location = fresh_location(spark, "affiliation-refresh")
+    stored = store.load_or_classify(spark, f"{location}/people", lambda: _people(spark, root))
+    return refresh.refresh_weekly_affiliation(_stream(spark, root), stored, location, POLICY).table
+
+
+def new_uploader_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each uploader's first upload and the batch that first held them."""
+    location = fresh_location(spark, "newcomers")
+    return refresh.refresh_newcomers(_stream(spark, root), location, POLICY).table
+
+
+def people_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The people table kept equal to a full classification as uploads arrive."""
+    location = fresh_location(spark, "people-upsert")
+    return refresh.upsert_people(
+        _stream(spark, root), _directory(spark, root), read_table(spark, root, "manual_names"), location, POLICY
+    ).table
+
+
+def weekly_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly component counts with each batch of upload files added once."""
+    location = fresh_location(spark, "weekly-upsert")
+    return refresh.upsert_weekly_counts(_stream(spark, root), location, POLICY).table
+
+
+def weekly_component_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Recounts the stored weekly component table over the log's whole span of weeks."""
+    uploads = _uploads(spark, root)
+    kept = filters.kept_uploads(uploads, POLICY).filter(F.col("date").isNotNull())
+    span = kept.agg(F.min(week_start_ms("date")).alias("lo"), F.max(week_start_ms("date")).alias("hi")).first()
+    location = fresh_location(spark, "weekly-backfill")
+    if span is None or span["lo"] is None:
+        return spark.createDataFrame([], refresh.WEEKLY_COMPONENT_SCHEMA)
+    return refresh.backfill_weekly_components(uploads, location, int(span["lo"]), int(span["hi"]), POLICY)
