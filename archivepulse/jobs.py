@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
-from archivepulse.operators import quality
+from archivepulse.operators import clusters, quality
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY
@@ -527,3 +527,20 @@ def weekly_component_backfill(spark: SparkSession, root: str) -> DataFrame:
     if span is None or span["lo"] is None:
         return spark.createDataFrame([], refresh.WEEKLY_COMPONENT_SCHEMA)
     return refresh.backfill_weekly_components(uploads, location, int(span["lo"]), int(span["hi"]), POLICY)
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Uploader names linked through shared addresses, any number of hops apart."""
+    return clusters.identity_clusters(_uploads(spark, root), POLICY)
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the dashboard tables if the upload log or load log changed since the last run."""
+    prepare(spark)
+    location = fresh_location(spark, "dashboard-refresh")
+
+    def build(target: str) -> DataFrame:
+        return report_plan.dashboard_tables(_report(spark, root, target), f"{target}/tables", POLICY)
+
+    sources = [table_path(root, "uploads"), table_path(root, "load_log")]
+    return report_plan.refresh_dashboard(spark, sources, location, build)

@@ -219,3 +219,49 @@ LAST_UPLOAD_LOAD_SQL = f"""
 SELECT {sqltext.whole_second_ms("max(start_time)")} AS last_load_ms, count(*) AS runs
 FROM load_log WHERE source = 'upload-history' AND command = 'run'
 """
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
+    """(files, hash) over the listed files' paths, sizes and modification times.
+
+    The binary-file source lists files without reading their contents, so
+    this costs one listing, and the result is two numbers.
+    """
+    listing = None
+    for p in paths:
+        files = spark.read.format("binaryFile").load(p).select("path", "length", "modificationTime")
+        listing = files if listing is None else listing.unionByName(files)
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum(F.xxhash64("path", "length", "modificationTime")), F.lit(0)).alias("hash"),
+    ).first()
+    return int(row["files"]), int(row["hash"])
+
+
+def refresh_dashboard(
+    spark: SparkSession, sources: list[str], location: str, build
+) -> DataFrame:
+    """Rebuilds the dashboard only when a source file changed since the last run.
+
+    ``build(target)`` writes the tables below ``target`` and returns their
+    summary.  The fingerprint of the sources is stored with each build; an
+    unchanged fingerprint reports no change and leaves the tables alone.
+    Returns one row: changed, version, files, fingerprint.
+    """
+    from archivepulse.sources.store import VersionedTable
+
+    state = VersionedTable(spark, f"{location}/state")
+    files, fingerprint = source_fingerprint(spark, sources)
+    latest = state.latest_version()
+    previous = None if latest is None else state.read(latest).first()
+    changed = previous is None or (previous["files"], previous["fingerprint"]) != (files, fingerprint)
+    version = latest if not changed else (0 if latest is None else latest + 1)
+    if changed:
+        build(f"{location}/tables/v={version}")
+        state.write(
+            spark.createDataFrame([(files, fingerprint)], "files bigint, fingerprint bigint"), version
+        )
+    return spark.createDataFrame(
+        [(changed, version, files, fingerprint, f"{location}/tables/v={version}")],
+        "changed boolean, version bigint, files bigint, fingerprint bigint, tables string",
+    )
