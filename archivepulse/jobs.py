@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
-from archivepulse.operators import clusters, quality
+from archivepulse.operators import clusters, model, quality
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY
@@ -544,3 +544,16 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     sources = [table_path(root, "uploads"), table_path(root, "load_log")]
     return report_plan.refresh_dashboard(spark, sources, location, build)
+
+
+def affiliation_model(spark: SparkSession, root: str) -> DataFrame:
+    """Guesses the affiliation of people the rules leave unknown, learnt from the others."""
+    uploads = _uploads(spark, root)
+    directory = _directory(spark, root)
+    people_df = people.classify_people(uploads, directory, read_table(spark, root, "manual_names"), POLICY)
+    stored = fresh_location(spark, "people")
+    store.write_people(people_df, stored)
+    classified = store.read_people(spark, stored)
+    feats = model.person_features(uploads, directory, POLICY).checkpoint(eager=True)
+    fitted = model.fit_affiliation_model(feats, classified, POLICY)
+    return model.predict_unknown(fitted, feats, classified, POLICY)
