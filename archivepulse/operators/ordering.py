@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from archivepulse.session import shared_root
 
-_PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition id above bit 33
+# monotonically_increasing_id puts the partition id above the lower 33 bits.
+_PARTITION_BITS = 33
+_PARTITION_SHIFT = 1 << _PARTITION_BITS
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -22,7 +24,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     shared_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     with_pos = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    with_pos = with_pos.withColumn("_part", F.floor(F.col("_mid") / F.lit(_PARTITION_SHIFT)).cast("bigint"))
+    with_pos = with_pos.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_BITS))
     sizes = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a running sum over it is tiny.
     offsets = sizes.select(

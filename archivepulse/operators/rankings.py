@@ -135,7 +135,7 @@ def first_time_uploaders(uploads: DataFrame, release_series: DataFrame, policy:
 def returning_uploaders(uploads: DataFrame, release_series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per listed release: uploaders, the previous release, and names seen in both.
 
-    The previous release is the one at the next larger list position.  The
+    The previous release is the one at list position + 1.  The
     self-join is on (name, position), over distinct pairs only.
     """
     pairs = _listed_pairs(uploads, release_series, policy).select("release", "name", "position")
@@ -148,10 +148,10 @@ def returning_uploaders(uploads: DataFrame, release_series: DataFrame, policy: P
         .agg(F.count(F.lit(1)).alias("_returning"))
     )
     uploaders = pairs.groupBy("release").agg(F.count(F.lit(1)).alias("_uploaders"))
-    following = Window.orderBy(F.col("position").desc())
-    listed = release_series.select(
-        "position", F.col("name").alias("release"), F.lag("name").over(following).alias("previous")
+    before = release_series.select(
+        (F.col("position") - F.lit(1)).alias("position"), F.col("name").alias("previous")
     )
+    listed = release_series.select("position", F.col("name").alias("release")).join(before, "position", "left")
     return (
         listed.join(uploaders, "release", "left")
         .join(returned, "release", "left")
@@ -293,7 +293,8 @@ FROM release_series s
 """
 RETURNING_UPLOADERS_SQL = f"""
 WITH {_PAIRS},
-prev AS (SELECT position, name, lag(name) OVER (ORDER BY position DESC) AS previous FROM release_series)
+prev AS (SELECT s.position, s.name, b.name AS previous
+         FROM release_series s LEFT JOIN release_series b ON b.position = s.position + 1)
 SELECT p.position, p.name AS release, p.previous,
        (SELECT count(*) FROM listed l WHERE l.release = p.name) AS uploaders,
        CASE WHEN p.previous IS NOT NULL THEN
