@@ -249,6 +249,11 @@ def release_affiliation_counts(spark: SparkSession, root: str) -> DataFrame:
     return aff.release_affiliation_counts(_uploads(spark, root), _people(spark, root), POLICY)
 
 
+def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sponsor and community uploaders active each week."""
+    return aff.weekly_uploaders_by_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+
+
 def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:
     """Each week's fraction of kept uploads from sponsor people."""
     return aff.weekly_sponsor_share(_uploads(spark, root), _people(spark, root), POLICY)

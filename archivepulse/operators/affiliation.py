@@ -88,6 +88,26 @@ def weekly_sponsor_share(uploads: DataFrame, people: DataFrame, policy: Policy =
     return per_week.withColumn("sponsor_share", F.col("sponsor_uploads") / F.col("uploads"))
 
 
+def weekly_uploaders_by_affiliation(
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Distinct named uploaders and their uploads per week and label (NULL dates left out).
+
+    The people-count counterpart of the weekly affiliation series: how many
+    sponsor and community people were active each week.
+    """
+    rows = kept_uploads(uploads, policy).filter(
+        F.col("date").isNotNull() & F.col("changed_by_name").isNotNull() & (F.col("changed_by_name") != F.lit(""))
+    )
+    per_name = rows.groupBy(week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    joined = per_name.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
+    return joined.groupBy("bucket_ms", _label(policy).alias("affiliation")).agg(
+        F.count(F.lit(1)).alias("uploaders"), F.sum("_n").cast("bigint").alias("uploads")
+    )
+
+
 def uploads_with_affiliation(
     uploads: DataFrame,
     people: DataFrame,
@@ -147,3 +167,8 @@ SELECT {_WEEK} AS bucket_ms, count(*) AS uploads, count(*) FILTER (WHERE affilia
        (count(*) FILTER (WHERE affiliation = 'sponsor'))::DOUBLE / count(*) AS sponsor_share
 FROM labelled WHERE date IS NOT NULL GROUP BY 1
 """
+WEEKLY_UPLOADERS_BY_AFFILIATION_SQL = f"""
+WITH {sqltext.PEOPLE_CTES}
+SELECT {_WEEK} AS bucket_ms, affiliation, count(DISTINCT changed_by_name) AS uploaders, count(*) AS uploads
+FROM labelled WHERE date IS NOT NULL AND changed_by_name IS NOT NULL AND changed_by_name <> '' GROUP BY 1, 2
+"""

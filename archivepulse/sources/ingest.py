@@ -85,15 +85,16 @@ def store_partitioned_uploads(uploads: DataFrame, target: str) -> None:
 
     ``release_key`` is the release with a '=' prefix, so '' and NULL land in
     different partitions (NULL uses Spark's default partition).  Months are
-    'YYYY-MM'.  Rows are clustered by the partition columns first, so each task
-    writes few files.
+    'YYYY-MM'.  The rebalance hint clusters rows by the partition columns, so
+    each task writes few files, and lets adaptive execution split a busy
+    release-month into several tasks and merge quiet ones.
     """
     rows = uploads.withColumn("release", release_of("distribution")).withColumn(
         "month", F.date_format("date", "yyyy-MM")
     )
     rows = rows.withColumn("release_key", partition_key())
     (
-        rows.repartition("release_key", "month")
+        rows.hint("rebalance", "release_key", "month")
         .write.mode("overwrite")
         .partitionBy("release_key", "month")
         .parquet(target)

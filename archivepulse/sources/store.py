@@ -25,6 +25,7 @@ PEOPLE_SCHEMA = T.StructType(
 )
 
 _COMMIT = "_COMMITTED"
+_LATEST = "_LATEST"
 
 
 class VersionedTable:
@@ -38,6 +39,24 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def latest_version(self) -> int | None:
+        """The newest committed version, read from a pointer file (listing only as a fallback)."""
+        pointer = read_marker(self.spark, f"{self.root}/{_LATEST}")
+        if pointer is not None and pointer.strip().isdigit() and self.has(int(pointer)):
+            newer = int(pointer) + 1
+            if not self.has(newer):
+                return int(pointer)
+        v = self.versions()
+        return v[-1] if v else None
+
+    def version_before(self, version: int) -> int | None:
+        """The newest committed version older than ``version``."""
+        latest = self.latest_version()
+        if latest is not None and latest < version:
+            return latest
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
     def versions(self) -> list[int]:
         found = []
         for child in list_children(self.spark, self.root):
@@ -45,10 +64,6 @@ class VersionedTable:
                 found.append(int(child[2:]))
         return sorted(found)
 
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
         if version is None:
@@ -73,6 +88,9 @@ class VersionedTable:
         """Writes ``df`` as ``version`` (replacing an uncommitted attempt) and commits it."""
         df.write.mode("overwrite").parquet(self._dir(version))
         write_marker(self.spark, f"{self._dir(version)}/{_COMMIT}", note)
+        latest = read_marker(self.spark, f"{self.root}/{_LATEST}")
+        if latest is None or not latest.strip().isdigit() or int(latest) < version:
+            write_marker(self.spark, f"{self.root}/{_LATEST}", str(version))
 
     def note(self, version: int) -> str | None:
         return read_marker(self.spark, f"{self._dir(version)}/{_COMMIT}")

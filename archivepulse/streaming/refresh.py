@@ -218,8 +218,8 @@ NEWCOMER_SCHEMA = T.StructType(
 
 
 def _previous(table: VersionedTable, batch_id: int) -> DataFrame:
-    older = [v for v in table.versions() if v < batch_id]
-    return table.read(older[-1]) if older else table.spark.createDataFrame([], table.schema)
+    older = table.version_before(batch_id)
+    return table.read(older) if older is not None else table.spark.createDataFrame([], table.schema)
 
 
 def _first_upload(rows: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ CASES = {
     ),
     "release_affiliation_counts": (jobs.release_affiliation_counts, affiliation.RELEASE_AFFILIATION_COUNTS_SQL),
     "weekly_sponsor_share": (jobs.weekly_sponsor_share, affiliation.WEEKLY_SPONSOR_SHARE_SQL),
+    "weekly_uploaders_by_affiliation": (
+        jobs.weekly_uploaders_by_affiliation,
+        affiliation.WEEKLY_UPLOADERS_BY_AFFILIATION_SQL,
+    ),
     "release_list_ingest": (jobs.release_list_ingest, releases.RELEASE_LIST_SQL),
     "release_calendar": (jobs.release_calendar, releases.RELEASE_CALENDAR_SQL),
     "release_markers": (jobs.release_markers, releases.RELEASE_MARKERS_SQL),
