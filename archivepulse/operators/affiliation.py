@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import release_of, week_start_ms
 from archivepulse.operators.filters import kept_uploads, require_components
-from archivepulse.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from archivepulse.operators.joins import DEFAULT_BROADCAST_ROWS, sized_for_broadcast
 from archivepulse.policy import DEFAULT_POLICY, Policy
 
 
@@ -113,18 +113,46 @@ def uploads_with_affiliation(
     people: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = 64,
 ) -> DataFrame:
     """Every kept upload with its label; the row count never changes.
 
     The sponsor names are stored once and counted: up to ``broadcast_rows`` they
     are broadcast, so the log is never shuffled; beyond that the join shuffles
-    and adaptive execution splits the partition of a heavy uploader.  Names are
-    unique in the people table, so no upload can be doubled.
+    with each name salted into ``salts`` buckets, so a heavy uploader is spread
+    over many tasks.  Names are unique in the people table, so no upload can be
+    doubled.
     """
-    sponsors = bounded_broadcast(sponsor_names(people, policy).distinct(), broadcast_rows)
     kept = kept_uploads(uploads, policy)
-    joined = kept.join(sponsors, F.col("changed_by_name") == F.col("_sponsor_name"), "left")
-    return joined.select(*kept.columns, _label(policy).alias("affiliation"))
+    name = F.col("changed_by_name")
+    has_name = name.isNotNull() & (name != F.lit(""))
+    # Nameless uploads can match no person; they skip the join rather than share one key.
+    nameless = kept.filter(~has_name).select(*kept.columns, F.lit(policy.community_label).alias("affiliation"))
+    named = kept.filter(has_name)
+    sponsors, small = sized_for_broadcast(sponsor_names(people, policy).distinct(), broadcast_rows)
+    if small:
+        joined = named.join(F.broadcast(sponsors), name == F.col("_sponsor_name"), "left")
+    else:
+        joined = _salted_lookup(named, sponsors, salts)
+    labelled = joined.select(*kept.columns, _label(policy).alias("affiliation"))
+    return labelled.unionByName(nameless)
+
+
+def _salted_lookup(named: DataFrame, sponsors: DataFrame, salts: int) -> DataFrame:
+    """Left join on the name with the fact side spread over ``salts`` buckets per name.
+
+    Each upload gets a deterministic bucket from a hash of its columns, and each
+    sponsor name is repeated once per bucket, so a name holding a third of the
+    log is joined by ``salts`` tasks instead of one.
+    """
+    salted = named.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in named.columns]), F.lit(salts)).cast("int")
+    )
+    spread = sponsors.select("_sponsor_name", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_sponsor_salt"))
+    joined = salted.join(
+        spread, (F.col("changed_by_name") == F.col("_sponsor_name")) & (F.col("_salt") == F.col("_sponsor_salt")), "left"
+    )
+    return joined.drop("_salt", "_sponsor_salt")
 
 
 # Reference SQL (DuckDB): uploads labelled through the people table of sqltext.PEOPLE_CTES.

@@ -11,16 +11,25 @@ from archivepulse.session import shared_root
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
-    """Returns ``df`` hinted for broadcast if it holds at most ``max_rows`` rows.
+def sized_for_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True
+) -> tuple[DataFrame, bool]:
+    """Returns ``df`` (stored if ``materialize``) and whether it holds at most ``max_rows`` rows.
 
     The table is first written to the shared checkpoint folder, so counting it
     and joining it later read the same stored rows instead of recomputing them.
-    Beyond the bound the plain table is returned: Spark then shuffles both
-    sides, and adaptive execution splits a skewed key's partition.
     """
     if materialize:
         shared_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df, df.count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """Returns ``df`` hinted for broadcast if it holds at most ``max_rows`` rows.
+
+    Beyond the bound the plain table is returned: Spark then shuffles both
+    sides, and adaptive execution splits a skewed key's partition.
+    """
+    df, small = sized_for_broadcast(df, max_rows, materialize)
+    return F.broadcast(df) if small else df

@@ -307,3 +307,14 @@ def test_all_sums_agree(spark, data_dir):
     a2 = aff.weekly_by_affiliation(inputs.uploads, people).agg(F.sum("uploads")).first()[0]
     rows = aff.uploads_with_affiliation(inputs.uploads, people).count()
     assert total == a1 == a2 == rows
+
+
+def test_salted_affiliation_join_matches_broadcast(spark, data_dir):
+    from archivepulse.operators import affiliation as aff
+    from archivepulse.sources.tables import load_inputs
+
+    inputs = load_inputs(spark, f"{data_dir}/odd")
+    people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
+    shipped = aff.uploads_with_affiliation(inputs.uploads, people)
+    salted = aff.uploads_with_affiliation(inputs.uploads, people, broadcast_rows=0, salts=5)
+    assert sorted(map(tuple, shipped.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
