@@ -170,28 +170,24 @@ def classify_identities(
 ) -> DataFrame:
     """Runs the four rules over (name, email, uploads) identities.
 
-    Plan: valid identities join the lookup table on the address, hits join
-    per-account facts on the account id; one aggregation by name then
-    evaluates all rules at once.  The staff list is a small fixed list joined
-    last.
+    Plan: the directory is reduced first to one row per lookup address with
+    its account's facts (a directory-sized join); the identities then take one
+    left join on the address and one aggregation by name evaluates all rules
+    at once.  The staff list is a small fixed list joined last.
+
+    Only valid addresses may match: validity is part of the join condition, not
+    a filter, so invalid addresses stay spread by their own value across the
+    shuffle (instead of sharing one NULL key) and the identities are computed
+    once rather than once per branch.
     """
     flagged = identities.withColumn("is_valid", is_valid_address("email"))
-    # Only valid addresses are looked up, and only hits carry account facts.  Invalid
-    # addresses and misses bypass the joins instead of sharing one NULL or '' key,
-    # which would put all of them into a single shuffle partition.
-    lookup = directory.accounts.select(F.col("email").alias("lookup_email"), "account_id")
-    looked_up = flagged.filter(F.col("is_valid")).join(lookup, F.col("email") == F.col("lookup_email"), "left")
     facts = _account_facts(directory, policy)
-    hits = looked_up.filter(F.col("account_id").isNotNull()).join(facts, "account_id", "left")
-    no_facts = [F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in ("sponsor_email", "first_team")]
-    misses = looked_up.filter(F.col("account_id").isNull()).select(*looked_up.columns, *no_facts)
-    unfit = flagged.filter(~F.col("is_valid")).select(
-        *flagged.columns,
-        F.lit(None).cast("string").alias("lookup_email"),
-        F.lit(None).cast("bigint").alias("account_id"),
-        *no_facts,
+    lookup = directory.accounts.select(F.col("email").alias("lookup_email"), "account_id").join(
+        facts, "account_id", "left"
+    )
+    with_facts = flagged.join(
+        lookup, (F.col("email") == F.col("lookup_email")) & F.col("is_valid"), "left"
     )
-    with_facts = hits.unionByName(misses).unionByName(unfit)
     per_person = with_facts.groupBy("name").agg(
         F.array_sort(F.collect_set("email")).alias("emails"),
         F.sum("uploads").cast("bigint").alias("uploads"),

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from archivepulse.session import modification_ms
+
 UPLOADS_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -102,15 +104,39 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# File schemas already checked in this process, keyed by (path, format, modification time).
+_FILE_SCHEMAS: dict[tuple[str, str, int | None], T.StructType] = {}
+
+# Formats whose files carry their own schema; others are read with the declared one.
+SELF_DESCRIBING = ("parquet", "orc")
+
+
+def _file_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+    """The schema the files at ``path`` declare themselves, read once per file state.
+
+    Inferring a Parquet schema is a Spark job over the footers, so the result is
+    kept and reused until the path's modification time changes.
+    """
+    key = (path, fmt, modification_ms(spark, path))
+    found = _FILE_SCHEMAS.get(key)
+    if found is None:
+        found = spark.read.format(fmt).load(path).schema
+        _FILE_SCHEMAS[key] = found
+    return found
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Reads ``path`` with ``schema`` after checking the files' own schema against it.
 
-    The check reads only file footers.  Timestamps stored without a zone are
-    taken as UTC instants.
+    The check reads only file footers, once per file state.  Timestamps stored
+    without a zone are taken as UTC instants.  Text formats carry no schema of
+    their own and are parsed with the declared one, failing on malformed rows.
     """
-    found = spark.read.format(fmt).load(path).schema
+    if fmt not in SELF_DESCRIBING:
+        return spark.read.schema(schema).option("mode", "FAILFAST").format(fmt).load(path)
+    found = _file_schema(spark, path, fmt)
     check_schema(found, schema, path)
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.schema(found).format(fmt).load(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
