@@ -4,10 +4,11 @@ The report answers the six questions of the project: weekly uploads per
 component, sponsor staff, weekly uploads by affiliation, each release's top
 uploaders, the release calendar and data freshness.
 
-All weekly and per-release counts come from one pre-aggregate of the upload
-log, ``(week, component, release, name) -> uploads``, stored once in the
-checkpoint folder: the log is scanned a single time however many series are
-derived, and each series is then a small aggregate of that table.
+All weekly and per-release counts, and the people classification, come from
+one pre-aggregate of the upload log, ``(week, component, release, name,
+email) -> uploads``, stored once in the checkpoint folder: the log is scanned
+a single time however many series are derived, and each series is then a
+small aggregate of that table.
 """
 
 from __future__ import annotations
@@ -57,15 +58,26 @@ def freshness(load_log: DataFrame, stored_people: DataFrame | None, policy: Poli
 
 
 def upload_cube(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Kept uploads per (week, component, release, name): the one scan every series shares."""
+    """Kept uploads per (week, component, release, name, email): the one scan everything shares.
+
+    The address is kept so that people can be classified from this table too;
+    a name rarely has more than a few addresses, so it adds few rows.
+    """
     return kept_uploads(uploads, policy).groupBy(
         week_start_ms("date").alias("bucket_ms"),
         "component",
         release_of("distribution").alias("release"),
         F.col("changed_by_name").alias("name"),
+        F.col("changed_by_email").alias("email"),
     ).agg(F.count(F.lit(1)).alias("uploads"))
 
 
+def cube_identities(cube: DataFrame) -> DataFrame:
+    """Named uploads per exact (name, email), summed from the cube instead of the log."""
+    named = cube.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
+    return named.groupBy("name", "email").agg(F.sum("uploads").cast("bigint").alias("uploads"))
+
+
 @dataclass(frozen=True)
 class Report:
     """The report's parts as long-form DataFrames."""
@@ -79,16 +91,20 @@ class Report:
 
 
 def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLICY, refresh_people: bool = False) -> Report:
-    """Composes the report from stored or freshly classified people and one upload pre-aggregate."""
+    """Composes the report from one stored upload pre-aggregate and stored or freshly classified people.
+
+    The log is scanned once: the pre-aggregate is written to the checkpoint
+    folder and both the people classification and every series read it.
+    """
     spark = inputs.uploads.sparkSession
+    shared_root(spark)
+    cube = upload_cube(inputs.uploads, policy).checkpoint(eager=True)
     people = store.load_or_classify(
         spark,
         people_path,
-        lambda: ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names, policy),
+        lambda: ppl.classify_identities(cube_identities(cube), inputs.directory, inputs.manual_names, policy),
         refresh=refresh_people,
     )
-    shared_root(spark)
-    cube = upload_cube(inputs.uploads, policy).checkpoint(eager=True)
     by_component = require_components(
         cube.groupBy("bucket_ms", "component").agg(F.sum("uploads").cast("bigint").alias("uploads")),
         policy.components,

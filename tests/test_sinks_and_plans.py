@@ -203,3 +203,21 @@ def test_counts_do_not_depend_on_partitioning(spark, data_dir):
     a = weekly.weekly_by_component(inputs.uploads)
     b = weekly.weekly_by_component(inputs.uploads.repartition(13, "changed_by_name"))
     assert diff(rows_of_spark(a), rows_of_spark(b)) == ""
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
+def test_report_people_equal_a_classification_of_the_log(spark, data_dir, tmp_path, table_set):
+    inputs = load_inputs(spark, f"{data_dir}/{table_set}")
+    rep = report_plan.build_report(inputs, str(tmp_path / "people"))
+    direct = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
+    cols = ["name", "emails", "uploads", "affiliation", "reason"]
+    problem = diff(rows_of_spark(rep.people.select(cols)), rows_of_spark(direct.select(cols)))
+    assert not problem, problem
+
+
+def test_classification_scans_the_log_once(spark, data_dir):
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
+    plan = people._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "changed_by_email" in line]
+    assert len(scans) == 1, scans
