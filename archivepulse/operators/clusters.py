@@ -29,9 +29,12 @@ def identity_edges(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
 
 def connected_names(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(name, cluster): the least name reachable from each name through shared addresses."""
+    """(name, cluster): the least name reachable from each name through shared addresses.
+
+    ``edges`` is read every round, so pass a stored table (a checkpoint).
+    """
     shared_root(edges.sparkSession)
-    links = edges.select("name", "email").checkpoint(eager=True)
+    links = edges.select("name", "email")
     labels = links.select("name").distinct().withColumn("cluster", F.col("name")).checkpoint(eager=True)
     for _ in range(max_rounds):
         by_email = links.join(labels, "name").groupBy("email").agg(F.min("cluster").alias("via"))
@@ -50,7 +53,9 @@ def connected_names(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 def identity_clusters(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """name, cluster, cluster_size (names reachable, itself included) and the name's own uploads."""
-    edges = identity_edges(uploads, policy)
+    # Stored once: the label rounds and the per-name upload totals both read it.
+    shared_root(uploads.sparkSession)
+    edges = identity_edges(uploads, policy).checkpoint(eager=True)
     labels = connected_names(edges)
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     own = edges.groupBy("name").agg(F.sum("uploads").cast("bigint").alias("uploads"))
