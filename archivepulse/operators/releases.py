@@ -40,7 +40,8 @@ def release_list(release_series: DataFrame, freeze_dates: DataFrame) -> DataFram
     freezes = parse_freezes(freeze_dates).select(
         "name", F.timestamp_seconds(F.unix_date("freeze_day").cast("bigint") * F.lit(86_400)).alias("freeze_at")
     )
-    return release_series.join(F.broadcast(freezes), "name", "left").select(
+    # Both sides are release-list sized; Spark broadcasts by measured size, no hint needed.
+    return release_series.join(freezes, "name", "left").select(
         "position", "name", "version", "status", "datereleased", "freeze_at"
     )
 
@@ -57,7 +58,7 @@ def release_calendar(release_series: DataFrame, freeze_dates: DataFrame) -> Data
         F.lag(released).over(following).alias("opened_ms"),
         released.alias("released_ms"),
     )
-    return cal.join(F.broadcast(freezes), "name", "left").select(
+    return cal.join(freezes, "name", "left").select(
         "position", "name", "opened_ms", "released_ms", "freeze_ms"
     )
 

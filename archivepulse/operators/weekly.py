@@ -72,7 +72,7 @@ def dense_weekly_by_component(weekly: DataFrame, policy: Policy = DEFAULT_POLICY
 
 def dense_weekly_by_affiliation(weekly: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Both labels for every non-NULL week, restricted to labels seen anywhere in ``weekly``."""
-    seen = weekly.select("affiliation").distinct()
+    seen = weekly.select("affiliation").distinct()  # at most the two labels: safe to broadcast
     dense = _dense(weekly, "affiliation", (policy.sponsor_label, policy.community_label))
     return dense.join(F.broadcast(seen), "affiliation", "left_semi").select("bucket_ms", "affiliation", "uploads")
 
