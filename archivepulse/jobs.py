@@ -17,7 +17,7 @@ from archivepulse.operators import clusters, model, quality
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY
-from archivepulse.session import fresh_location, prepare
+from archivepulse.session import fresh_location, prepare, shared_root
 from archivepulse.functions.columns import week_start_ms
 from archivepulse.sources import ingest, store
 from archivepulse.streaming import refresh
@@ -46,6 +46,21 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _counts_and_people(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The log's upload counts, stored once, and the people classified from them.
+
+    Affiliation series need the people first and the log's counts after; both
+    come from this one stored pre-aggregate, so the log is scanned once.
+    """
+    prepare(spark)
+    shared_root(spark)
+    counts = aff.upload_counts(read_table(spark, root, "uploads"), POLICY).checkpoint(eager=True)
+    classified = people.classify_identities(
+        report_plan.cube_identities(counts), _directory(spark, root), read_table(spark, root, "manual_names"), POLICY
+    )
+    return counts, classified
+
+
 # --- filters -------------------------------------------------------------------------
 
 
@@ -224,29 +239,34 @@ def uploads_with_affiliation(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week split into sponsor and community."""
-    return aff.weekly_by_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    return aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def dense_weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """The affiliation series gap-filled over the weeks that occur."""
-    series = aff.weekly_by_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
     return weekly.dense_weekly_by_affiliation(series, POLICY)
 
 
 def nested_affiliation_series(spark: SparkSession, root: str) -> DataFrame:
     """One ordered (week, uploads) list and total per label seen."""
-    series = aff.weekly_by_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
     return weekly.nest_series(series, "affiliation", with_total=True)
 
 
 def weekly_by_component_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week, component and label."""
-    return aff.weekly_by_component_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    return aff.weekly_by_component_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def release_affiliation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per release and label."""
-    return aff.release_affiliation_counts(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    return aff.release_affiliation_counts(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +276,8 @@ def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame
 
 def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:
     """Each week's fraction of kept uploads from sponsor people."""
-    return aff.weekly_sponsor_share(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root)
+    return aff.weekly_sponsor_share(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 # --- releases and rankings ---------------------------------------------------------------

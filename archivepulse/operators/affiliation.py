@@ -33,52 +33,90 @@ def _label(policy: Policy) -> Column:
     )
 
 
+# Group keys of the labelled series and their expressions over the upload log.
+GROUP_KEYS = {
+    "bucket_ms": lambda: week_start_ms("date"),
+    "component": lambda: F.col("component"),
+    "release": lambda: release_of("distribution"),
+}
+
+
+def upload_counts(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Kept uploads per (bucket_ms, component, release, name, email).
+
+    One pass over the log gives everything the labelled series and the people
+    classification need; callers running several of them store it once and
+    pass it as ``counts``.  A name rarely has more than a few addresses, so the
+    address adds few rows.
+    """
+    return kept_uploads(uploads, policy).groupBy(
+        *[expr().alias(key) for key, expr in GROUP_KEYS.items()],
+        F.col("changed_by_name").alias("name"),
+        F.col("changed_by_email").alias("email"),
+    ).agg(F.count(F.lit(1)).alias("uploads"))
+
+
 def labelled_counts(
     uploads: DataFrame,
     people: DataFrame,
-    groups: Sequence[Column],
+    keys: Sequence[str],
     policy: Policy = DEFAULT_POLICY,
     rows: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Kept uploads counted per ``groups`` and affiliation label.
+    """Kept uploads counted per ``keys`` (names of :data:`GROUP_KEYS`) and affiliation label.
 
-    ``rows`` replaces the default kept uploads when a caller has filtered further.
+    ``rows`` replaces the default kept uploads when a caller has filtered further;
+    ``counts``, an :func:`upload_counts` table, replaces the log altogether.
     """
-    kept = rows if rows is not None else kept_uploads(uploads, policy)
-    pre = kept.groupBy(*groups, F.col("changed_by_name").alias("_name")).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is not None:
+        pre = counts.groupBy(*keys, F.col("name").alias("_name")).agg(F.sum("uploads").alias("_n"))
+    else:
+        kept = rows if rows is not None else kept_uploads(uploads, policy)
+        pre = kept.groupBy(
+            *[GROUP_KEYS[k]().alias(k) for k in keys], F.col("changed_by_name").alias("_name")
+        ).agg(F.count(F.lit(1)).alias("_n"))
     joined = pre.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
-    names = [c for c in pre.columns if c not in ("_name", "_n")]
-    return joined.groupBy(*names, _label(policy).alias("affiliation")).agg(F.sum("_n").cast("bigint").alias("uploads"))
+    return joined.groupBy(*keys, _label(policy).alias("affiliation")).agg(F.sum("_n").cast("bigint").alias("uploads"))
 
 
-def weekly_by_affiliation(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def weekly_by_affiliation(
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
+) -> DataFrame:
     """Kept uploads per Monday-UTC week and label; NULL dates form a NULL bucket."""
-    return labelled_counts(uploads, people, [week_start_ms("date").alias("bucket_ms")], policy).select(
+    return labelled_counts(uploads, people, ["bucket_ms"], policy, counts=counts).select(
         "bucket_ms", "affiliation", "uploads"
     )
 
 
 def weekly_by_component_affiliation(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
 ) -> DataFrame:
     """Kept uploads per week, component and label; fails on an unknown component."""
-    counted = labelled_counts(
-        uploads, people, [week_start_ms("date").alias("bucket_ms"), F.col("component")], policy
-    )
+    counted = labelled_counts(uploads, people, ["bucket_ms", "component"], policy, counts=counts)
     return require_components(counted, policy.components).select("bucket_ms", "component", "affiliation", "uploads")
 
 
-def release_affiliation_counts(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def release_affiliation_counts(
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
+) -> DataFrame:
     """Kept uploads per release (distribution before its first hyphen) and label."""
-    return labelled_counts(uploads, people, [release_of("distribution").alias("release")], policy).select(
+    return labelled_counts(uploads, people, ["release"], policy, counts=counts).select(
         "release", "affiliation", "uploads"
     )
 
 
-def weekly_sponsor_share(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def weekly_sponsor_share(
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
+) -> DataFrame:
     """Per week (NULL dates left out): kept uploads, the sponsor part and its fraction."""
-    rows = kept_uploads(uploads, policy).filter(F.col("date").isNotNull())
-    counted = labelled_counts(uploads, people, [week_start_ms("date").alias("bucket_ms")], policy, rows=rows)
+    if counts is not None:
+        counted = labelled_counts(
+            uploads, people, ["bucket_ms"], policy, counts=counts.filter(F.col("bucket_ms").isNotNull())
+        )
+    else:
+        rows = kept_uploads(uploads, policy).filter(F.col("date").isNotNull())
+        counted = labelled_counts(uploads, people, ["bucket_ms"], policy, rows=rows)
     per_week = counted.groupBy("bucket_ms").agg(
         F.sum("uploads").cast("bigint").alias("uploads"),
         F.sum(F.when(F.col("affiliation") == F.lit(policy.sponsor_label), F.col("uploads")).otherwise(0))

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivepulse.functions import sqltext
-from archivepulse.functions.columns import epoch_ms, gmt_text, release_of, week_start_ms
+from archivepulse.functions.columns import epoch_ms, gmt_text
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, releases, weekly
-from archivepulse.operators.filters import kept_uploads, min_uploads, require_components
+from archivepulse.operators.filters import min_uploads, require_components
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.session import shared_root
 from archivepulse.sources import store
@@ -57,23 +57,8 @@ def freshness(load_log: DataFrame, stored_people: DataFrame | None, policy: Poli
     )
 
 
-def upload_cube(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Kept uploads per (week, component, release, name, email): the one scan everything shares.
-
-    The address is kept so that people can be classified from this table too;
-    a name rarely has more than a few addresses, so it adds few rows.
-    """
-    return kept_uploads(uploads, policy).groupBy(
-        week_start_ms("date").alias("bucket_ms"),
-        "component",
-        release_of("distribution").alias("release"),
-        F.col("changed_by_name").alias("name"),
-        F.col("changed_by_email").alias("email"),
-    ).agg(F.count(F.lit(1)).alias("uploads"))
-
-
 def cube_identities(cube: DataFrame) -> DataFrame:
-    """Named uploads per exact (name, email), summed from the cube instead of the log."""
+    """Named uploads per exact (name, email), summed from an upload-counts table instead of the log."""
     named = cube.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
     return named.groupBy("name", "email").agg(F.sum("uploads").cast("bigint").alias("uploads"))
 
@@ -98,7 +83,7 @@ def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLI
     """
     spark = inputs.uploads.sparkSession
     shared_root(spark)
-    cube = upload_cube(inputs.uploads, policy).checkpoint(eager=True)
+    cube = aff.upload_counts(inputs.uploads, policy).checkpoint(eager=True)
     people = store.load_or_classify(
         spark,
         people_path,
@@ -109,19 +94,7 @@ def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLI
         cube.groupBy("bucket_ms", "component").agg(F.sum("uploads").cast("bigint").alias("uploads")),
         policy.components,
     )
-    # The cube already holds one row per (week, ..., name): label those rows and sum.
-    by_name_week = cube.groupBy("bucket_ms", F.col("name").alias("changed_by_name")).agg(
-        F.sum("uploads").alias("_n")
-    )
-    labelled = by_name_week.join(
-        aff.sponsor_names(people, policy), F.col("changed_by_name") == F.col("_sponsor_name"), "left"
-    )
-    label = F.when(F.col("_sponsor_name").isNotNull(), F.lit(policy.sponsor_label)).otherwise(
-        F.lit(policy.community_label)
-    )
-    by_affiliation = labelled.groupBy("bucket_ms", label.alias("affiliation")).agg(
-        F.sum("_n").cast("bigint").alias("uploads")
-    )
+    by_affiliation = aff.weekly_by_affiliation(inputs.uploads, people, policy, counts=cube)
     named = cube.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
     counts = min_uploads(
         named.groupBy("release", "name").agg(F.sum("uploads").cast("bigint").alias("uploads")), policy.min_uploads

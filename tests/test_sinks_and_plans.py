@@ -221,3 +221,20 @@ def test_classification_scans_the_log_once(spark, data_dir):
     plan = people._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in plan.splitlines() if "Relation" in line and "changed_by_email" in line]
     assert len(scans) == 1, scans
+
+
+@pytest.mark.parametrize(
+    "series",
+    [
+        aff.weekly_by_affiliation,
+        aff.weekly_by_component_affiliation,
+        aff.release_affiliation_counts,
+        aff.weekly_sponsor_share,
+    ],
+)
+def test_labelled_series_from_the_log_equal_those_from_stored_counts(spark, data_dir, series):
+    inputs = load_inputs(spark, f"{data_dir}/odd")
+    people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
+    counts = aff.upload_counts(inputs.uploads)
+    problem = diff(rows_of_spark(series(inputs.uploads, people)), rows_of_spark(series(inputs.uploads, people, counts=counts)))
+    assert not problem, problem
