@@ -46,15 +46,15 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _counts_and_people(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The log's upload counts, stored once, and the people classified from them.
+def _counts_and_people(spark: SparkSession, root: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The log's upload counts per ``keys``, name and email, stored once, and the people classified from them.
 
     Affiliation series need the people first and the log's counts after; both
     come from this one stored pre-aggregate, so the log is scanned once.
     """
     prepare(spark)
     shared_root(spark)
-    counts = aff.upload_counts(read_table(spark, root, "uploads"), POLICY).checkpoint(eager=True)
+    counts = aff.upload_counts(read_table(spark, root, "uploads"), POLICY, keys).checkpoint(eager=True)
     classified = people.classify_identities(
         report_plan.cube_identities(counts), _directory(spark, root), read_table(spark, root, "manual_names"), POLICY
     )
@@ -239,33 +239,33 @@ def uploads_with_affiliation(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week split into sponsor and community."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
     return aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def dense_weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """The affiliation series gap-filled over the weeks that occur."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
     series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
     return weekly.dense_weekly_by_affiliation(series, POLICY)
 
 
 def nested_affiliation_series(spark: SparkSession, root: str) -> DataFrame:
     """One ordered (week, uploads) list and total per label seen."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
     series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
     return weekly.nest_series(series, "affiliation", with_total=True)
 
 
 def weekly_by_component_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week, component and label."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms", "component"])
     return aff.weekly_by_component_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def release_affiliation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per release and label."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["release"])
     return aff.release_affiliation_counts(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
@@ -276,7 +276,7 @@ def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame
 
 def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:
     """Each week's fraction of kept uploads from sponsor people."""
-    counts, classified = _counts_and_people(spark, root)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
     return aff.weekly_sponsor_share(_uploads(spark, root), classified, POLICY, counts=counts)
 
 

@@ -41,16 +41,18 @@ GROUP_KEYS = {
 }
 
 
-def upload_counts(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Kept uploads per (bucket_ms, component, release, name, email).
+def upload_counts(
+    uploads: DataFrame, policy: Policy = DEFAULT_POLICY, keys: Sequence[str] = tuple(GROUP_KEYS)
+) -> DataFrame:
+    """Kept uploads per ``keys`` (names of :data:`GROUP_KEYS`), name and email.
 
-    One pass over the log gives everything the labelled series and the people
-    classification need; callers running several of them store it once and
-    pass it as ``counts``.  A name rarely has more than a few addresses, so the
-    address adds few rows.
+    One pass over the log gives everything the labelled series over ``keys``
+    and the people classification need; callers store it once and pass it as
+    ``counts``.  Only the columns behind ``keys`` are read, and a name rarely
+    has more than a few addresses, so the address adds few rows.
     """
     return kept_uploads(uploads, policy).groupBy(
-        *[expr().alias(key) for key, expr in GROUP_KEYS.items()],
+        *[GROUP_KEYS[k]().alias(k) for k in keys],
         F.col("changed_by_name").alias("name"),
         F.col("changed_by_email").alias("email"),
     ).agg(F.count(F.lit(1)).alias("uploads"))
