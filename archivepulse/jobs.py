@@ -271,7 +271,8 @@ def release_affiliation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sponsor and community uploaders active each week."""
-    return aff.weekly_uploaders_by_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
+    return aff.weekly_uploaders_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
 
 
 def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:

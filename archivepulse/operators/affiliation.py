@@ -129,19 +129,28 @@ def weekly_sponsor_share(
 
 
 def weekly_uploaders_by_affiliation(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
 ) -> DataFrame:
     """Distinct named uploaders and their uploads per week and label (NULL dates left out).
 
     The people-count counterpart of the weekly affiliation series: how many
-    sponsor and community people were active each week.
+    sponsor and community people were active each week.  ``counts``, an
+    :func:`upload_counts` table with ``bucket_ms``, replaces the log.
     """
-    rows = kept_uploads(uploads, policy).filter(
-        F.col("date").isNotNull() & F.col("changed_by_name").isNotNull() & (F.col("changed_by_name") != F.lit(""))
-    )
-    per_name = rows.groupBy(week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    if counts is not None:
+        name = F.col("name")
+        per_name = (
+            counts.filter(F.col("bucket_ms").isNotNull() & name.isNotNull() & (name != F.lit("")))
+            .groupBy("bucket_ms", name.alias("_name"))
+            .agg(F.sum("uploads").alias("_n"))
+        )
+    else:
+        rows = kept_uploads(uploads, policy).filter(
+            F.col("date").isNotNull() & F.col("changed_by_name").isNotNull() & (F.col("changed_by_name") != F.lit(""))
+        )
+        per_name = rows.groupBy(
+            week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")
+        ).agg(F.count(F.lit(1)).alias("_n"))
     joined = per_name.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
     return joined.groupBy("bucket_ms", _label(policy).alias("affiliation")).agg(
         F.count(F.lit(1)).alias("uploaders"), F.sum("_n").cast("bigint").alias("uploads")

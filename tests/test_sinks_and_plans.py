@@ -230,6 +230,7 @@ def test_classification_scans_the_log_once(spark, data_dir):
         aff.weekly_by_component_affiliation,
         aff.release_affiliation_counts,
         aff.weekly_sponsor_share,
+        aff.weekly_uploaders_by_affiliation,
     ],
 )
 def test_labelled_series_from_the_log_equal_those_from_stored_counts(spark, data_dir, series):
