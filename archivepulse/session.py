@@ -41,9 +41,24 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Folders handed out by fresh_location in this process.
+_MADE: set[str] = set()
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared root for one job's tables."""
-    return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that fresh_location named in this process, and no other."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this process")
+    fs, p = _jvm_path(spark, path)
+    fs.delete(p, True)
+    _MADE.discard(path)
 
 
 def _jvm_path(spark: SparkSession, path: str):
