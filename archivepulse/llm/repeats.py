@@ -7,9 +7,10 @@ string's suffix, re-sorts by that symbol alone and carries the common prefixes o
 neighbours over.
 
 To spread the work, texts are first cut where equal strings cut alike: every string of
-``length`` bytes holds one anchor, the short gram with the smallest hash, and strings with
-one anchor travel together.  Lined up at their anchors, equal strings start in the same
-column, so each round's suffixes only need comparing with each other.
+``length`` bytes holds one anchor, the short gram with the smallest hash.  Anchors that
+stand in one document only cannot hold a repeat, so their strings stay where they are; the
+others travel to their anchor's group.  Lined up at their anchors, equal strings start in
+the same column, so each round's suffixes only need comparing with each other.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ from archivepulse.llm.common import pieces, ready, run_hashes, table, texts
 LENGTH = 50
 GRAM = 16
 #: Bytes of text cut at a time, and bytes of cut strings sorted in one group.
-CUT_BYTES = 4 << 20
+CUT_BYTES = 2 << 20
 GROUP_BYTES = 24 << 20
-#: Bytes of documents mended in one group.
-MEND_BYTES = 8 << 20
+#: Bytes of documents handled in one group.
+PART_BYTES = 4 << 20
 #: Stands for a null doc_id, which counts as later than any other.
 _LAST = np.iinfo(np.int64).max
 
+
 #: Columns of packed cut strings and of packed finds.
 _CUTS = [("id", "<i8"), ("tag", "<u2"), ("first", "<u4"), ("starts", "u1"), ("left", "u1"), ("known", "?")]
 _FINDS = [("id", "<i8"), ("tag", "<u2"), ("first", "<u4"), ("bits", "<u8")]
@@ -78,25 +80,120 @@ def _copies(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
 
 
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of all runs end to end, a stretch of runs at a time to keep the indexes small."""
+    step = 1 << 14
+    parts = [data[_copies(starts[k : k + step], sizes[k : k + step])] for k in range(0, len(starts), step)]
+    return np.concatenate([data[:0], *parts])
+
+
+def _anchored(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The texts' bytes and row limits, and the strings they are cut into.
+
+    Strings are given by the row, the first start, the number of starts, the place of the
+    anchor and the anchor's hash.
+    """
+    data, rows = texts(batch.column("text"))
+    firsts = _copies(rows[:-1], np.maximum(np.diff(rows) - length + 1, 0))
+    if not len(firsts):
+        return data, rows, *[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64)
+    hashes = _gram_hashes(data)
+    # The high half of the hash decides; among equal grams the leftmost is the anchor.
+    ranks = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    anchors = (_sliding_min(ranks, length - GRAM + 1)[firsts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    begins = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    starts = np.diff(np.r_[begins, len(firsts)])
+    first, anchor = firsts[begins], anchors[begins]
+    return data, rows, np.searchsorted(rows, first, "right") - 1, first, starts, anchor, hashes[anchor]
+
+
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("doc_id").fill_null(_LAST).to_numpy(zero_copy_only=False)
+
+
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """48-bit names of anchors; two with one name only cost time.
+
+    Anchors have small hashes, so these are mixed again to spread evenly.
+    """
+    return (hashes * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(16)
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending numbers as steps, byte plane by byte plane, which leaves little to store."""
+    steps = np.diff(values, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack_sorted(blob: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
+def _list_anchors(length: int, ranges: int) -> Callable:
+    """The anchors of one part's documents by hash range, those of several documents apart."""
+
+    def run(docs: pa.Table) -> pa.Table:
+        part, names, owners = docs.column("part")[0].as_py(), [], []
+        for batch in pieces(iter(docs.to_batches()), "text", CUT_BYTES):
+            _, _, row, _, _, _, hashes = _anchored(batch, length)
+            names.append(_names(hashes))
+            owners.append(_ids(batch)[row])
+        names, owners = np.concatenate(names), np.concatenate(owners)
+        order = np.argsort(names, kind="stable")
+        names, owners = names[order], owners[order]
+        begins = np.flatnonzero(np.r_[True, names[1:] != names[:-1]]) if len(names) else np.zeros(0, np.int64)
+        several = np.zeros(0, bool)
+        if len(begins):
+            several = np.minimum.reduceat(owners, begins) < np.maximum.reduceat(owners, begins)
+        rows = []
+        for flag in (False, True):
+            own = names[begins[several == flag]]
+            at = (own >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32)
+            edges = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
+            rows += [
+                (k, part, flag, _pack_sorted(own[low:high]))
+                for k, (low, high) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
+                if high > low
+            ]
+        kinds = {"range": pa.int64(), "part": pa.int64(), "several": pa.bool_(), "anchors": pa.binary()}
+        return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(kinds.items())})
+
+    return run
+
+
+def _shared_anchors(lists: pa.Table) -> pa.Table:
+    """For each part, its anchors that stand in more than one document of the corpus."""
+    unpacked = [_unpack_sorted(b.as_py()) for b in lists.column("anchors")]
+    sizes = [len(x) for x in unpacked]
+    names = np.concatenate(unpacked)
+    part = np.repeat(lists.column("part").to_numpy(), sizes)
+    several = np.repeat(lists.column("several").to_numpy(), sizes)
+    order = np.argsort(names, kind="stable")
+    begins = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]])
+    counts = np.diff(np.r_[begins, len(names)])
+    shared = order[np.repeat((counts > 1) | np.logical_or.reduceat(several[order], begins), counts)]
+    shared = shared[np.argsort(part[shared], kind="stable")]
+    edges = np.flatnonzero(np.r_[True, part[shared][1:] != part[shared][:-1], True]) if len(shared) else np.zeros(1, int)
+    blobs = [_pack_sorted(names[shared[low:high]]) for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table({"part": pa.array(part[shared[edges[:-1]]], pa.int64()), "anchors": pa.array(blobs, pa.binary())})
+
+
 def _cut(length: int, groups: int) -> Callable:
-    """Cuts texts at their anchors and packs the strings by anchor group."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", CUT_BYTES):
-            data, rows = texts(batch.column("text"))
-            sizes = np.diff(rows)
-            firsts = _copies(rows[:-1], np.maximum(sizes - length + 1, 0))
-            if not len(firsts):
+    """Cuts one part's texts at their shared anchors and packs the strings by anchor group."""
+
+    def run(docs: pa.Table, lists: pa.Table) -> pa.Table:
+        shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_unpack_sorted(b.as_py()) for b in lists.column("anchors"))]))
+        found, blobs = [], []
+        for batch in pieces(iter(docs.to_batches()), "text", CUT_BYTES):
+            data, rows, row, first, starts, anchor, hashes = _anchored(batch, length)
+            names = _names(hashes)
+            at = np.minimum(np.searchsorted(shared, names), max(len(shared) - 1, 0))
+            held = np.flatnonzero(shared[at] == names) if len(shared) else at[:0]
+            if not len(held):
                 continue
-            hashes = _gram_hashes(data)
-            # The high half of the hash decides; among equal grams the leftmost is the anchor.
-            ranks = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-            anchors = (_sliding_min(ranks, length - GRAM + 1)[firsts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            begins = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-            starts = np.diff(np.r_[begins, len(firsts)])
-            first, anchor = firsts[begins], anchors[begins]
-            row = np.searchsorted(rows, first, "right") - 1
-            ids = batch.column("doc_id").fill_null(_LAST).to_numpy(zero_copy_only=False)[row]
+            row, first, starts, anchor, hashes = (x[held] for x in (row, first, starts, anchor, hashes))
+            ids = _ids(batch)[row]
             tag = batch.column("tag").to_numpy(zero_copy_only=False)[row]
             # A string that a smaller document of this batch holds whole is a repeat already.
             # Its bytes stay here, so a passage in very many documents leaves each task once.
@@ -106,19 +203,18 @@ def _cut(length: int, groups: int) -> Callable:
             least = np.repeat(ids[order][leads], np.diff(np.r_[leads, len(order)]))
             known = np.zeros(len(first), bool)
             known[order] = ids[order] > least
-            group = (hashes[anchor] % np.uint64(groups)).astype(np.int64)
+            group = (hashes % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True])
             columns = [ids, tag, first - rows[row], starts, anchor - first, known]
-            blobs = []
+            found.append(group[order[edges[:-1]]])
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 own = order[low:high]
                 sent = own[~known[own]]
-                body = data[_copies(first[sent], starts[sent] + length - 1)]
+                body = _gather(data, first[sent], starts[sent] + length - 1)
                 blobs.append(_pack([*(c[own].astype(k) for c, (_, k) in zip(columns, _CUTS, strict=True)), body]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group[order[edges[:-1]]]), pa.array(blobs, pa.binary())], ["part", "cuts"]
-            )
+        numbers = np.concatenate([np.zeros(0, np.int64), *found])
+        return pa.table({"part": pa.array(numbers), "cuts": pa.array(blobs, pa.binary())})
 
     return run
 
@@ -155,7 +251,7 @@ def repeated_starts(ids: np.ndarray, left: np.ndarray, sizes: np.ndarray, data:
     offsets = np.r_[0, np.cumsum(sizes)]
     with tempfile.TemporaryFile() as file:
         # One stretch of the file per column: a round reads the next stretch and no other.
-        step = 1 << 16
+        step = 1 << 14
         file.truncate(width * n)
         for low in range(0, n, step):
             high = min(low + step, n)
@@ -203,7 +299,7 @@ def _sort_group(length: int, parts: int) -> Callable:
             mixed = np.minimum.reduceat(own, runs) < np.maximum.reduceat(own, runs)
             kept = np.sort(order[np.repeat(mixed, np.diff(np.r_[runs, len(order)]))])
             if len(kept):
-                body = data[_copies(offsets[kept], sizes[kept])]
+                body = _gather(data, offsets[kept], sizes[kept])
                 at = sent[kept]
                 bits[at] = repeated_starts(ids[at], left[at], sizes[kept], body, length)
         found = np.flatnonzero(bits)
@@ -289,21 +385,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("tag", tag)
     total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     # Strings overlap where they are cut, which makes about four bytes of each.
-    groups, parts = 1 + 4 * total // GROUP_BYTES, 1 + total // MEND_BYTES
+    groups, parts, ranges = 1 + 4 * total // GROUP_BYTES, 1 + total // PART_BYTES, 1 + total // GROUP_BYTES
+    # Spark deals the documents out once; all three steps that read texts use the same shuffle.
+    dealt = rows.withColumn("part", F.pmod(F.coalesce("doc_id", F.lit(int(_LAST))), F.lit(parts))).groupBy("part")
+    shared = (
+        dealt.applyInArrow(_list_anchors(length, ranges), "range long, part long, several boolean, anchors binary")
+        .groupBy("range")
+        .applyInArrow(_shared_anchors, "part long, anchors binary")
+    )
     finds = (
-        rows.mapInArrow(_cut(length, groups), "part long, cuts binary")
+        dealt.cogroup(shared.groupBy("part"))
+        .applyInArrow(_cut(length, groups), "part long, cuts binary")
         .groupBy("part")
         .applyInArrow(_sort_group(length, parts), "part long, finds binary")
     )
-    part = F.pmod(F.coalesce("doc_id", F.lit(int(_LAST))), F.lit(parts))
-    return (
-        rows.withColumn("part", part)
-        .groupBy("part")
-        .cogroup(finds.groupBy("part"))
-        .applyInArrow(
-            _mend(length), "doc_id long, n_bytes long, removed array<struct<first:long,last:long>>, kept binary"
-        )
-    )
+    kind = "doc_id long, n_bytes long, removed array<struct<first:long,last:long>>, kept binary"
+    return dealt.cogroup(finds.groupBy("part")).applyInArrow(_mend(length), kind)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

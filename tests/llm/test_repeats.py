@@ -30,7 +30,7 @@ def by_hand(rows, length):
 @pytest.mark.parametrize("length", [24, 50])
 def test_equals_search_over_all_strings(spark, length, monkeypatch):
     monkeypatch.setattr("archivepulse.llm.repeats.GROUP_BYTES", 20_000)
-    monkeypatch.setattr("archivepulse.llm.repeats.MEND_BYTES", 30_000)
+    monkeypatch.setattr("archivepulse.llm.repeats.PART_BYTES", 30_000)
     docs = odd_documents(spark)
     got = [(r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeats(docs, length).collect()]
     assert sorted(got, key=repr) == by_hand([(r.doc_id, r.text) for r in docs.collect()], length)
