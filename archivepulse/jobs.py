@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
 from archivepulse.operators import clusters, model, quality
+from archivepulse.operators.cache_diff import people_diff
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
-from archivepulse.policy import DEFAULT_POLICY
-from archivepulse.session import fresh_location, prepare, shared_root
+from archivepulse.policy import DEFAULT_POLICY, Policy
+from archivepulse.session import fresh_location, prepare
 from archivepulse.functions.columns import week_start_ms
 from archivepulse.sources import ingest, store
 from archivepulse.streaming import refresh
@@ -39,26 +40,16 @@ def _directory(spark: SparkSession, root: str) -> Directory:
     )
 
 
-def _people(spark: SparkSession, root: str) -> DataFrame:
+def _people(spark: SparkSession, root: str, policy: Policy = POLICY) -> DataFrame:
     prepare(spark)
     return people.classify_people(
-        read_table(spark, root, "uploads"), _directory(spark, root), read_table(spark, root, "manual_names"), POLICY
+        read_table(spark, root, "uploads"), _directory(spark, root), read_table(spark, root, "manual_names"), policy
     )
 
 
-def _counts_and_people(spark: SparkSession, root: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The log's upload counts per ``keys``, name and email, stored once, and the people classified from them.
-
-    Affiliation series need the people first and the log's counts after; both
-    come from this one stored pre-aggregate, so the log is scanned once.
-    """
-    prepare(spark)
-    shared_root(spark)
-    counts = aff.upload_counts(read_table(spark, root, "uploads"), POLICY, keys).checkpoint(eager=True)
-    classified = people.classify_identities(
-        report_plan.cube_identities(counts), _directory(spark, root), read_table(spark, root, "manual_names"), POLICY
-    )
-    return counts, classified
+def _stored_people(spark: SparkSession, root: str) -> DataFrame:
+    """The people, classified once and stored; small beside the log, whatever its size."""
+    return store.load_or_classify(spark, fresh_location(spark, "people"), lambda: _people(spark, root))
 
 
 # --- filters -------------------------------------------------------------------------
@@ -219,14 +210,24 @@ def affiliation_export(spark: SparkSession, root: str) -> DataFrame:
 def people_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Writes the people as one name-keyed JSON document and reads it back."""
     location = fresh_location(spark, "people-json")
-    store.write_name_keyed_json(_people(spark, root), location)
+    store.write_name_keyed_json(_stored_people(spark, root), location)
     return store.read_name_keyed_json(spark, location)
 
 
-def people_cache_reuse(spark: SparkSession, root: str) -> DataFrame:
-    """Reuses a stored people table or classifies and stores one (first run here)."""
-    location = fresh_location(spark, "people-cache")
-    return store.load_or_classify(spark, location, lambda: _people(spark, root))
+def people_cache_reuse(
+    spark: SparkSession, root: str, location: str | None = None, refresh: bool = False, policy: Policy = POLICY
+) -> DataFrame:
+    """The people table stored at ``location``, classified and stored there if missing or to be refreshed.
+
+    Without a location a new one is begun, as on a first run.
+    """
+    location = location or fresh_location(spark, "people-cache")
+    return store.load_or_classify(spark, location, lambda: _people(spark, root, policy), refresh)
+
+
+def people_cache_diff(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """People who are new, gone or relabelled since the people table ``stored`` was written."""
+    return people_diff(stored, _people(spark, root))
 
 
 # --- affiliation series ---------------------------------------------------------------
@@ -234,51 +235,44 @@ def people_cache_reuse(spark: SparkSession, root: str) -> DataFrame:
 
 def uploads_with_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Every kept upload with its uploader's sponsor or community label."""
-    return aff.uploads_with_affiliation(_uploads(spark, root), _people(spark, root), POLICY)
+    return aff.uploads_with_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 def weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week split into sponsor and community."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
-    return aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
+    return aff.weekly_by_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 def dense_weekly_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """The affiliation series gap-filled over the weeks that occur."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
-    series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
+    series = aff.weekly_by_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
     return weekly.dense_weekly_by_affiliation(series, POLICY)
 
 
 def nested_affiliation_series(spark: SparkSession, root: str) -> DataFrame:
     """One ordered (week, uploads) list and total per label seen."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
-    series = aff.weekly_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
+    series = aff.weekly_by_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
     return weekly.nest_series(series, "affiliation", with_total=True)
 
 
 def weekly_by_component_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per week, component and label."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms", "component"])
-    return aff.weekly_by_component_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
+    return aff.weekly_by_component_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 def release_affiliation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per release and label."""
-    counts, classified = _counts_and_people(spark, root, ["release"])
-    return aff.release_affiliation_counts(_uploads(spark, root), classified, POLICY, counts=counts)
+    return aff.release_affiliation_counts(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 def weekly_uploaders_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sponsor and community uploaders active each week."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
-    return aff.weekly_uploaders_by_affiliation(_uploads(spark, root), classified, POLICY, counts=counts)
+    return aff.weekly_uploaders_by_affiliation(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:
     """Each week's fraction of kept uploads from sponsor people."""
-    counts, classified = _counts_and_people(spark, root, ["bucket_ms"])
-    return aff.weekly_sponsor_share(_uploads(spark, root), classified, POLICY, counts=counts)
+    return aff.weekly_sponsor_share(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
 # --- releases and rankings ---------------------------------------------------------------
@@ -421,13 +415,15 @@ def last_upload_load(spark: SparkSession, root: str) -> DataFrame:
     return report_plan.last_load(read_table(spark, root, "load_log"), POLICY)
 
 
-def data_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Last upload-history load and people-table write, as epoch ms and UTC text.
+def data_freshness(spark: SparkSession, root: str, people_location: str | None = None) -> DataFrame:
+    """Last upload-history load and last write of the people table, as epoch ms and UTC text.
 
-    The people table is classified and stored first, as the report does.
+    Reads only the load log and the files at ``people_location``; the second time is
+    NULL if no people table is stored there.
     """
-    location = fresh_location(spark, "people")
-    stored = store.load_or_classify(spark, location, lambda: _people(spark, root))
+    prepare(spark)
+    found = people_location and store.people_exist(spark, people_location)
+    stored = store.read_people(spark, people_location) if found else None
     return report_plan.freshness(read_table(spark, root, "load_log"), stored, POLICY)
 
 
@@ -492,8 +488,8 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- incremental jobs -------------------------------------------------------------------
-# The upload table below ``root`` is the stream's source folder (one file, so one batch
-# per run); a fresh state folder means the run starts from nothing.
+# The upload table below ``root`` is the stream's source.  With a ``location`` of its own a
+# job resumes where its last run ended; without one it starts from nothing.
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
@@ -501,48 +497,64 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     return refresh.upload_stream(spark, root, glob="uploads.parquet")
 
 
-def weekly_component_refresh(spark: SparkSession, root: str) -> DataFrame:
+def weekly_component_refresh(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Weekly component counts kept current from the upload stream."""
-    return refresh.refresh_weekly_components(_stream(spark, root), fresh_location(spark, "weekly-refresh"), POLICY).table
+    return refresh.refresh_weekly_components(
+        _stream(spark, root), location or fresh_location(spark, "weekly-refresh"), policy
+    ).table
 
 
-def unique_uploaders_weekly_stream(spark: SparkSession, root: str) -> DataFrame:
+def unique_uploaders_weekly_stream(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Distinct uploaders per week kept current from the upload stream."""
-    location = fresh_location(spark, "unique-weekly")
-    return refresh.refresh_unique_uploaders_weekly(_stream(spark, root), location, POLICY).table
+    location = location or fresh_location(spark, "unique-weekly")
+    return refresh.refresh_unique_uploaders_weekly(_stream(spark, root), location, policy).table
 
 
-def uploader_counts_refresh(spark: SparkSession, root: str) -> DataFrame:
+def uploader_counts_refresh(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Per-release uploader counts kept current from the upload stream."""
-    location = fresh_location(spark, "uploader-counts")
-    return refresh.refresh_uploader_counts(_stream(spark, root), location, POLICY).table
+    location = location or fresh_location(spark, "uploader-counts")
+    return refresh.refresh_uploader_counts(_stream(spark, root), location, policy).table
 
 
-def weekly_affiliation_refresh(spark: SparkSession, root: str) -> DataFrame:
+def weekly_affiliation_refresh(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Weekly sponsor/community counts from the stream against the stored people table."""
-    location = fresh_location(spark, "affiliation-refresh")
-    stored = store.load_or_classify(spark, f"{location}/people", lambda: _people(spark, root))
-    return refresh.refresh_weekly_affiliation(_stream(spark, root), stored, location, POLICY).table
+    location = location or fresh_location(spark, "affiliation-refresh")
+    stored = store.load_or_classify(spark, f"{location}/people", lambda: _people(spark, root, policy))
+    return refresh.refresh_weekly_affiliation(_stream(spark, root), stored, location, policy).table
 
 
-def new_uploader_stream(spark: SparkSession, root: str) -> DataFrame:
+def new_uploader_stream(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Each uploader's first upload and the batch that first held them."""
-    location = fresh_location(spark, "newcomers")
-    return refresh.refresh_newcomers(_stream(spark, root), location, POLICY).table
+    location = location or fresh_location(spark, "newcomers")
+    return refresh.refresh_newcomers(_stream(spark, root), location, policy).table
 
 
-def people_upsert(spark: SparkSession, root: str) -> DataFrame:
+def people_upsert(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """The people table kept equal to a full classification as uploads arrive."""
-    location = fresh_location(spark, "people-upsert")
+    location = location or fresh_location(spark, "people-upsert")
     return refresh.upsert_people(
-        _stream(spark, root), _directory(spark, root), read_table(spark, root, "manual_names"), location, POLICY
+        _stream(spark, root), _directory(spark, root), read_table(spark, root, "manual_names"), location, policy
     ).table
 
 
-def weekly_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
+def weekly_counts_upsert(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
     """Weekly component counts with each batch of upload files added once."""
-    location = fresh_location(spark, "weekly-upsert")
-    return refresh.upsert_weekly_counts(_stream(spark, root), location, POLICY).table
+    location = location or fresh_location(spark, "weekly-upsert")
+    return refresh.upsert_weekly_counts(_stream(spark, root), location, policy).table
 
 
 def weekly_component_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -561,10 +573,10 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.identity_clusters(_uploads(spark, root), POLICY)
 
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuilds the dashboard tables if the upload log or load log changed since the last run."""
+def dashboard_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuilds the dashboard tables at ``location`` if the upload log or load log changed since the last run."""
     prepare(spark)
-    location = fresh_location(spark, "dashboard-refresh")
+    location = location or fresh_location(spark, "dashboard-refresh")
 
     def build(target: str) -> DataFrame:
         return report_plan.dashboard_tables(_report(spark, root, target), f"{target}/tables", POLICY)
@@ -575,12 +587,8 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def affiliation_model(spark: SparkSession, root: str) -> DataFrame:
     """Guesses the affiliation of people the rules leave unknown, learnt from the others."""
-    uploads = _uploads(spark, root)
-    directory = _directory(spark, root)
-    people_df = people.classify_people(uploads, directory, read_table(spark, root, "manual_names"), POLICY)
-    stored = fresh_location(spark, "people")
-    store.write_people(people_df, stored)
-    classified = store.read_people(spark, stored)
-    feats = model.person_features(uploads, directory, POLICY).checkpoint(eager=True)
+    classified = _stored_people(spark, root)
+    activity = spark.read.parquet(table_path(root, "account_activity"))
+    feats = model.person_features(_uploads(spark, root), _directory(spark, root), activity, POLICY).checkpoint()
     fitted = model.fit_affiliation_model(feats, classified, POLICY)
     return model.predict_unknown(fitted, feats, classified, POLICY)

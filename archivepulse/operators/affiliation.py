@@ -2,9 +2,8 @@
 
 An upload is 'sponsor' when its name is the name of a person classified as
 sponsor; everything else, including NULL and empty names and unknown people, is
-'community'.  Counting queries aggregate uploads by (group, name) first and
-attach the label to those partial counts: a name holding a third of all uploads
-then reaches the join as one row per group, never as a third of the log.
+'community'.  The people table is small beside the log, so counts label the
+log's few needed columns as they are read and group by week and label at once.
 """
 
 from __future__ import annotations
@@ -16,15 +15,14 @@ from pyspark.sql import functions as F
 
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import release_of, week_start_ms
-from archivepulse.operators.filters import kept_uploads, require_components
-from archivepulse.operators.joins import DEFAULT_BROADCAST_ROWS, sized_for_broadcast
+from archivepulse.operators.filters import kept_uploads, named_uploads, require_components
 from archivepulse.policy import DEFAULT_POLICY, Policy
 
 
 def sponsor_names(people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return people.filter(F.col("affiliation") == F.lit(policy.sponsor_label)).select(
-        F.col("name").alias("_sponsor_name")
-    )
+    """Each sponsor name once, so that a repeated person cannot double an upload."""
+    sponsors = people.filter(F.col("affiliation") == F.lit(policy.sponsor_label))
+    return sponsors.select(F.col("name").alias("_sponsor_name")).distinct()
 
 
 def _label(policy: Policy) -> Column:
@@ -33,6 +31,17 @@ def _label(policy: Policy) -> Column:
     )
 
 
+def uploads_with_affiliation(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every kept upload with its label; the row count never changes.
+
+    One left join without a hint: Spark ships the sponsor names to every task while
+    they are few, and else splits a heavy uploader's partition.
+    """
+    kept = kept_uploads(uploads, policy)
+    joined = kept.join(sponsor_names(people, policy), F.col("changed_by_name") == F.col("_sponsor_name"), "left")
+    return joined.select(*kept.columns, _label(policy).alias("affiliation"))
+
+
 # Group keys of the labelled series and their expressions over the upload log.
 GROUP_KEYS = {
     "bucket_ms": lambda: week_start_ms("date"),
@@ -41,84 +50,37 @@ GROUP_KEYS = {
 }
 
 
-def upload_counts(
-    uploads: DataFrame, policy: Policy = DEFAULT_POLICY, keys: Sequence[str] = tuple(GROUP_KEYS)
-) -> DataFrame:
-    """Kept uploads per ``keys`` (names of :data:`GROUP_KEYS`), name and email.
-
-    One pass over the log gives everything the labelled series over ``keys``
-    and the people classification need; callers store it once and pass it as
-    ``counts``.  Only the columns behind ``keys`` are read, and a name rarely
-    has more than a few addresses, so the address adds few rows.
-    """
-    return kept_uploads(uploads, policy).groupBy(
-        *[GROUP_KEYS[k]().alias(k) for k in keys],
-        F.col("changed_by_name").alias("name"),
-        F.col("changed_by_email").alias("email"),
-    ).agg(F.count(F.lit(1)).alias("uploads"))
-
-
 def labelled_counts(
-    uploads: DataFrame,
-    people: DataFrame,
-    keys: Sequence[str],
-    policy: Policy = DEFAULT_POLICY,
-    rows: DataFrame | None = None,
-    counts: DataFrame | None = None,
+    uploads: DataFrame, people: DataFrame, keys: Sequence[str], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Kept uploads counted per ``keys`` (names of :data:`GROUP_KEYS`) and affiliation label.
+    """Kept uploads counted per ``keys`` (names of :data:`GROUP_KEYS`) and affiliation label."""
+    labelled = uploads_with_affiliation(uploads, people, policy)
+    return labelled.groupBy(*[GROUP_KEYS[k]().alias(k) for k in keys], "affiliation").agg(
+        F.count(F.lit(1)).alias("uploads")
+    )
 
-    ``rows`` replaces the default kept uploads when a caller has filtered further;
-    ``counts``, an :func:`upload_counts` table, replaces the log altogether.
-    """
-    if counts is not None:
-        pre = counts.groupBy(*keys, F.col("name").alias("_name")).agg(F.sum("uploads").alias("_n"))
-    else:
-        kept = rows if rows is not None else kept_uploads(uploads, policy)
-        pre = kept.groupBy(
-            *[GROUP_KEYS[k]().alias(k) for k in keys], F.col("changed_by_name").alias("_name")
-        ).agg(F.count(F.lit(1)).alias("_n"))
-    joined = pre.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
-    return joined.groupBy(*keys, _label(policy).alias("affiliation")).agg(F.sum("_n").cast("bigint").alias("uploads"))
-
-
-def weekly_by_affiliation(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
-) -> DataFrame:
+
+def weekly_by_affiliation(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Kept uploads per Monday-UTC week and label; NULL dates form a NULL bucket."""
-    return labelled_counts(uploads, people, ["bucket_ms"], policy, counts=counts).select(
-        "bucket_ms", "affiliation", "uploads"
-    )
+    return labelled_counts(uploads, people, ["bucket_ms"], policy)
 
 
 def weekly_by_component_affiliation(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Kept uploads per week, component and label; fails on an unknown component."""
-    counted = labelled_counts(uploads, people, ["bucket_ms", "component"], policy, counts=counts)
-    return require_components(counted, policy.components).select("bucket_ms", "component", "affiliation", "uploads")
+    counted = labelled_counts(uploads, people, ["bucket_ms", "component"], policy)
+    return require_components(counted, policy.components)
 
 
-def release_affiliation_counts(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
-) -> DataFrame:
+def release_affiliation_counts(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Kept uploads per release (distribution before its first hyphen) and label."""
-    return labelled_counts(uploads, people, ["release"], policy, counts=counts).select(
-        "release", "affiliation", "uploads"
-    )
+    return labelled_counts(uploads, people, ["release"], policy)
 
 
-def weekly_sponsor_share(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
-) -> DataFrame:
+def weekly_sponsor_share(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per week (NULL dates left out): kept uploads, the sponsor part and its fraction."""
-    if counts is not None:
-        counted = labelled_counts(
-            uploads, people, ["bucket_ms"], policy, counts=counts.filter(F.col("bucket_ms").isNotNull())
-        )
-    else:
-        rows = kept_uploads(uploads, policy).filter(F.col("date").isNotNull())
-        counted = labelled_counts(uploads, people, ["bucket_ms"], policy, rows=rows)
+    counted = labelled_counts(uploads.filter(F.col("date").isNotNull()), people, ["bucket_ms"], policy)
     per_week = counted.groupBy("bucket_ms").agg(
         F.sum("uploads").cast("bigint").alias("uploads"),
         F.sum(F.when(F.col("affiliation") == F.lit(policy.sponsor_label), F.col("uploads")).otherwise(0))
@@ -129,81 +91,23 @@ def weekly_sponsor_share(
 
 
 def weekly_uploaders_by_affiliation(
-    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY, counts: DataFrame | None = None
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Distinct named uploaders and their uploads per week and label (NULL dates left out).
 
     The people-count counterpart of the weekly affiliation series: how many
-    sponsor and community people were active each week.  ``counts``, an
-    :func:`upload_counts` table with ``bucket_ms``, replaces the log.
+    sponsor and community people were active each week.
     """
-    if counts is not None:
-        name = F.col("name")
-        per_name = (
-            counts.filter(F.col("bucket_ms").isNotNull() & name.isNotNull() & (name != F.lit("")))
-            .groupBy("bucket_ms", name.alias("_name"))
-            .agg(F.sum("uploads").alias("_n"))
-        )
-    else:
-        rows = kept_uploads(uploads, policy).filter(
-            F.col("date").isNotNull() & F.col("changed_by_name").isNotNull() & (F.col("changed_by_name") != F.lit(""))
-        )
-        per_name = rows.groupBy(
-            week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")
-        ).agg(F.count(F.lit(1)).alias("_n"))
+    rows = named_uploads(uploads, policy).filter(F.col("date").isNotNull())
+    per_name = rows.groupBy(week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     joined = per_name.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
     return joined.groupBy("bucket_ms", _label(policy).alias("affiliation")).agg(
         F.count(F.lit(1)).alias("uploaders"), F.sum("_n").cast("bigint").alias("uploads")
     )
 
 
-def uploads_with_affiliation(
-    uploads: DataFrame,
-    people: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salts: int = 64,
-) -> DataFrame:
-    """Every kept upload with its label; the row count never changes.
-
-    The sponsor names are stored once and counted: up to ``broadcast_rows`` they
-    are broadcast, so the log is never shuffled; beyond that the join shuffles
-    with each name salted into ``salts`` buckets, so a heavy uploader is spread
-    over many tasks.  Names are unique in the people table, so no upload can be
-    doubled.
-    """
-    kept = kept_uploads(uploads, policy)
-    name = F.col("changed_by_name")
-    has_name = name.isNotNull() & (name != F.lit(""))
-    # Nameless uploads can match no person; they skip the join rather than share one key.
-    nameless = kept.filter(~has_name).select(*kept.columns, F.lit(policy.community_label).alias("affiliation"))
-    named = kept.filter(has_name)
-    sponsors, small = sized_for_broadcast(sponsor_names(people, policy).distinct(), broadcast_rows)
-    if small:
-        joined = named.join(F.broadcast(sponsors), name == F.col("_sponsor_name"), "left")
-    else:
-        joined = _salted_lookup(named, sponsors, salts)
-    labelled = joined.select(*kept.columns, _label(policy).alias("affiliation"))
-    return labelled.unionByName(nameless)
-
-
-def _salted_lookup(named: DataFrame, sponsors: DataFrame, salts: int) -> DataFrame:
-    """Left join on the name with the fact side spread over ``salts`` buckets per name.
-
-    Each upload gets a deterministic bucket from a hash of its columns, and each
-    sponsor name is repeated once per bucket, so a name holding a third of the
-    log is joined by ``salts`` tasks instead of one.
-    """
-    salted = named.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in named.columns]), F.lit(salts)).cast("int")
-    )
-    spread = sponsors.select("_sponsor_name", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_sponsor_salt"))
-    joined = salted.join(
-        spread, (F.col("changed_by_name") == F.col("_sponsor_name")) & (F.col("_salt") == F.col("_sponsor_salt")), "left"
-    )
-    return joined.drop("_salt", "_sponsor_salt")
-
-
 # Reference SQL (DuckDB): uploads labelled through the people table of sqltext.PEOPLE_CTES.
 _WEEK = sqltext.week_ms("date")
 UPLOADS_WITH_AFFILIATION_SQL = f"""

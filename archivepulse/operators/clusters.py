@@ -1,13 +1,8 @@
 """Candidate contributors: uploader names linked through shared addresses.
 
 The graph has a node per exact name and per exact address and an edge for each
-address a name used.  Connected components are found by iterative minimum-label
-propagation: every round, each address takes the least label of its names and
-each name the least label of its addresses.  A round is a pair of joins and
-group-bys over the distinct edge table, and it stops when no label changes (the
-number of rounds follows the graph's diameter, not its size).  Labels are
-stored in the checkpoint folder each round, which keeps plans short and lets a
-lost executor recompute from the last round instead of from the start.
+address a name used.  A cluster is a connected component of that graph, named
+after its least uploader name.
 """
 
 from __future__ import annotations
@@ -15,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from archivepulse.operators.components import connected_components
 from archivepulse.operators.filters import named_uploads
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.session import shared_root
@@ -28,35 +24,15 @@ def identity_edges(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     )
 
 
-def connected_names(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(name, cluster): the least name reachable from each name through shared addresses.
-
-    ``edges`` is read every round, so pass a stored table (a checkpoint).
-    """
-    shared_root(edges.sparkSession)
-    links = edges.select("name", "email")
-    labels = links.select("name").distinct().withColumn("cluster", F.col("name")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_email = links.join(labels, "name").groupBy("email").agg(F.min("cluster").alias("via"))
-        by_name = links.join(by_email, "email").groupBy("name").agg(F.min("via").alias("via"))
-        updated = labels.join(by_name, "name", "left").select(
-            "name", F.least(F.col("cluster"), F.coalesce(F.col("via"), F.col("cluster"))).alias("cluster")
-        ).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("cluster", "_old"), "name").filter(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-
-
 def identity_clusters(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """name, cluster, cluster_size (names reachable, itself included) and the name's own uploads."""
-    # Stored once: the label rounds and the per-name upload totals both read it.
+    # Stored once: the components and the per-name upload totals both read it.
     shared_root(uploads.sparkSession)
     edges = identity_edges(uploads, policy).checkpoint(eager=True)
-    labels = connected_names(edges)
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # A letter in front keeps a name apart from an address that is spelt alike.
+    links = edges.select(F.concat(F.lit("n"), "name").alias("a"), F.concat(F.lit("e"), "email").alias("b"))
+    parts = connected_components(links).filter(F.col("node").startswith("n"))
+    names = parts.select(F.expr("substring(node, 2)").alias("name"), "component")
+    clusters = names.groupBy("component").agg(F.min("name").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
     own = edges.groupBy("name").agg(F.sum("uploads").cast("bigint").alias("uploads"))
-    return labels.join(sizes, "cluster").join(own, "name").select("name", "cluster", "cluster_size", "uploads")
+    return names.join(clusters, "component").join(own, "name").select("name", "cluster", "cluster_size", "uploads")

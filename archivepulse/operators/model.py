@@ -3,9 +3,8 @@
 People the rules classify are the training set (sponsor = 1, known community
 = 0).  Each person is described by features computed with Spark aggregations:
 how much and when they upload (weekday and office-hour shares, component
-mix, releases touched), and tokens from their addresses and directory entries
-(address domains, teams of every account their valid addresses resolve to,
-and domains of those accounts' confirmed addresses).  A logistic regression
+mix, releases touched) and when their directory accounts are active.  What the
+rules themselves read, addresses and teams, is left out.  A logistic regression
 from Spark MLlib, trained and applied on the cluster, scores the unknown
 people.  The guesses are estimates and are kept apart from the rule-based
 affiliation.
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,72 +26,64 @@ from archivepulse.operators.filters import named_uploads
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.sources.tables import Directory
 
-NUMERIC = [
-    "log_uploads",
-    "weekday_share",
-    "office_share",
-    "releases",
-    "addresses",
-] + [f"share_{i}" for i in range(5)]
+ACCOUNT_HOURS = ("account_office", "account_evening", "account_weekend", "account_known")
+
+
+def numeric_columns(policy: Policy = DEFAULT_POLICY) -> list[str]:
+    """The numeric features, with one share per declared component."""
+    shares = [f"share_{i}" for i in range(len(policy.components))]
+    return ["log_uploads", "weekday_share", "office_share", "releases", "addresses", *ACCOUNT_HOURS, *shares]
 
 
 def person_features(
-    uploads: DataFrame, directory: Directory, policy: Policy = DEFAULT_POLICY
+    uploads: DataFrame, directory: Directory, activity: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per exact name: numeric activity features and a list of tokens."""
+    """One row per exact name: numeric features of what they do and when.
+
+    ``activity`` says how many actions each directory account has in and out of office hours.
+    """
     rows = named_uploads(uploads, policy)
     name = F.col("changed_by_name")
     dow = F.dayofweek("date")  # 1 = Sunday ... 7 = Saturday, in the session zone (UTC)
     hour = F.hour("date")
     comps = list(policy.components)
-    activity = rows.groupBy(name.alias("name")).agg(
+    counted = rows.groupBy(name.alias("name")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(dow.between(2, 6)).alias("_weekday"),
         F.count_if(hour.between(8, 17)).alias("_office"),
         F.count_if(F.col("date").isNotNull()).alias("_dated"),
         F.countDistinct(release_of("distribution")).alias("releases"),
-        *[F.count_if(F.col("component") == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(comps[:5])],
+        *[F.count_if(F.col("component") == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(comps)],
     )
     dated = F.greatest(F.col("_dated"), F.lit(1))
-    numeric = activity.select(
+    numeric = counted.select(
         "name",
         F.log1p("_n").alias("log_uploads"),
         (F.col("_weekday") / dated).alias("weekday_share"),
         (F.col("_office") / dated).alias("office_share"),
         F.col("releases").cast("double").alias("releases"),
-        *[(F.col(f"_c{i}") / F.col("_n")).alias(f"share_{i}") for i in range(len(comps[:5]))],
+        *[(F.col(f"_c{i}") / F.col("_n")).alias(f"share_{i}") for i in range(len(comps))],
     )
-    for i in range(len(comps[:5]), 5):
-        numeric = numeric.withColumn(f"share_{i}", F.lit(0.0))
 
     ids = rows.select(name.alias("name"), F.col("changed_by_email").alias("email")).distinct()
-    domain_tokens = ids.select("name", F.concat(F.lit("dom:"), F.coalesce(address_domain("email"), F.lit("?"))).alias("token"))
-    resolved = ids.filter(is_valid_address("email")).join(directory.accounts, "email")
-    team_tokens = resolved.join(directory.memberships, "account_id").select(
-        "name", F.concat(F.lit("team:"), F.col("team")).alias("token")
-    )
-    confirmed = resolved.join(
-        directory.account_emails.withColumnRenamed("email", "confirmed"), "account_id"
-    ).select("name", F.concat(F.lit("cdom:"), F.coalesce(address_domain("confirmed"), F.lit("?"))).alias("token"))
-    tokens = (
-        domain_tokens.unionByName(team_tokens)
-        .unionByName(confirmed)
-        .groupBy("name")
-        .agg(F.collect_set("token").alias("tokens"), F.count_if(F.col("token").startswith("dom:")).alias("_a"))
-    )
-    joined = numeric.join(tokens, "name", "left")
+    addresses = ids.groupBy("name").agg(F.count(F.lit(1)).alias("_a"))
+    resolved = ids.filter(is_valid_address("email")).join(directory.accounts, "email").select("name", "account_id")
+    actions = [F.sum(f"{when}_actions").alias(f"_{when}") for when in ("office", "evening", "weekend")]
+    hours = resolved.distinct().join(activity, "account_id").groupBy("name").agg(*actions)
+    total = F.greatest(F.col("_office") + F.col("_evening") + F.col("_weekend"), F.lit(1))
+    joined = numeric.join(addresses, "name", "left").join(hours, "name", "left")
     return joined.select(
-        *[c for c in numeric.columns],
+        *numeric.columns,
         F.coalesce("_a", F.lit(0)).cast("double").alias("addresses"),
-        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"),
+        *[F.coalesce(F.col(f"_{w}") / total, F.lit(0.0)).alias(f"account_{w}") for w in ("office", "evening", "weekend")],
+        F.col("_office").isNotNull().cast("double").alias("account_known"),
     )
 
 
-def _pipeline() -> Pipeline:
-    hashed = HashingTF(inputCol="tokens", outputCol="token_vec", numFeatures=1 << 12, binary=True)
-    assembled = VectorAssembler(inputCols=NUMERIC + ["token_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[hashed, assembled, model])
+def _pipeline(policy: Policy) -> Pipeline:
+    assembled = VectorAssembler(inputCols=numeric_columns(policy), outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=1.0)
+    return Pipeline(stages=[assembled, model])
 
 
 def labelled_features(features: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -104,7 +95,7 @@ def labelled_features(features: DataFrame, people: DataFrame, policy: Policy = D
 
 def fit_affiliation_model(features: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> PipelineModel:
     """Trains on the people the rules classify."""
-    return _pipeline().fit(labelled_features(features, people, policy))
+    return _pipeline(policy).fit(labelled_features(features, people, policy))
 
 
 @dataclass(frozen=True)
@@ -120,7 +111,7 @@ def evaluate_affiliation_model(
     """Held-out accuracy on a 25% split of the rule-classified people."""
     data = labelled_features(features, people, policy)
     train, test = data.randomSplit([0.75, 0.25], seed=seed)
-    scored = _pipeline().fit(train).transform(test)
+    scored = _pipeline(policy).fit(train).transform(test)
     row = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),

@@ -23,13 +23,14 @@ CHECKS = (
 def upload_quality_report(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows failing each of the eight checks; a row may fail several.
 
-    One group-by over all columns finds repeated rows (NULLs compare equal) and
-    also carries each distinct row's multiplicity, so every other check is a
-    weighted count over the grouped rows: one scan, one shuffle, with partial
-    aggregation absorbing repeats map-side.
+    Seven checks are counted as the log is read.  Repeated rows (NULLs compare equal)
+    are looked for by a 64-bit hash; only rows whose hash repeats are read again and
+    compared in full, so the count is exact and the log is never shuffled whole.
     """
-    cols = uploads.columns
-    grouped = uploads.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    row_hash = F.xxhash64(*uploads.columns)
+    repeated = uploads.groupBy(row_hash.alias("_h")).count().filter(F.col("count") > 1).select("_h")
+    again = uploads.withColumn("_h", row_hash).join(repeated, "_h", "left_semi")
+    copies = again.groupBy(*uploads.columns).agg((F.count(F.lit(1)) - F.lit(1)).alias("_more"))
     email, name, comp = F.col("changed_by_email"), F.col("changed_by_name"), F.col("component")
     bots = list(policy.bot_emails)
     is_bot = email.isin(bots) if bots else F.lit(False)
@@ -43,11 +44,11 @@ def upload_quality_report(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -
         "null_distribution": F.col("distribution").isNull(),
     }
     sums = [
-        F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n")).otherwise(0)).alias(key)
+        F.count_if(F.coalesce(cond, F.lit(False))).alias(key)
         for key, cond in conditions.items()
     ]
-    sums.append(F.sum(F.col("_n") - F.lit(1)).alias("repeated_row"))
-    totals = grouped.agg(*sums)
+    more = copies.select(F.sum("_more")).scalar()
+    totals = uploads.agg(*sums).withColumn("repeated_row", more)
     entries = F.array(*[F.struct(F.lit(k).alias("check"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("rows")) for k in CHECKS])
     return totals.select(F.explode(entries).alias("e")).select("e.check", "e.rows")
 

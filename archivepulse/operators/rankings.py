@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import address_domain, release_of
 from archivepulse.operators.filters import kept_uploads, min_uploads, named_uploads
-from archivepulse.operators.joins import bounded_broadcast
-from archivepulse.operators.releases import RELEASE_LIST_BROADCAST_ROWS
 from archivepulse.policy import DEFAULT_POLICY, Policy
+from archivepulse.session import shared_root
 
 
 def release_name_counts(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -34,8 +33,7 @@ def uploader_counts(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def _listed(release_series: DataFrame) -> DataFrame:
-    listed = release_series.select(F.col("name").alias("release"), "position")
-    return bounded_broadcast(listed, RELEASE_LIST_BROADCAST_ROWS, materialize=False)
+    return release_series.select(F.col("name").alias("release"), "position")
 
 
 def known_release_counts(counts: DataFrame, release_series: DataFrame) -> DataFrame:
@@ -203,12 +201,12 @@ def uploader_tenure(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 def lapsed_uploaders(
     uploads: DataFrame, policy: Policy = DEFAULT_POLICY, min_count: int = 50, gap_days: int = 365
 ) -> DataFrame:
-    """Names with at least ``min_count`` uploads whose last one is over ``gap_days`` before the log's latest."""
-    rows = named_uploads(uploads, policy)
-    latest = kept_uploads(uploads, policy).select(F.max("date")).scalar()
-    per_name = rows.groupBy(F.col("changed_by_name").alias("name")).agg(
+    """Names with at least ``min_count`` uploads whose last one is over ``gap_days`` before the latest named upload."""
+    shared_root(uploads.sparkSession)
+    per_name = named_uploads(uploads, policy).groupBy(F.col("changed_by_name").alias("name")).agg(
         F.count(F.lit(1)).alias("uploads"), F.max("date").alias("last_at")
-    )
+    ).checkpoint()
+    latest = per_name.select(F.max("last_at")).scalar()
     gap_us = F.unix_micros(latest) - F.unix_micros(F.col("last_at"))
     day_us = F.lit(86_400_000_000)
     days = F.floor(gap_us / day_us).cast("bigint")
@@ -234,12 +232,13 @@ def heavy_uploaders(uploads: DataFrame, policy: Policy = DEFAULT_POLICY, fractio
     """Names holding at least ``fraction`` of all kept named uploads, with their counts.
 
     Counts come from one partially aggregated group-by, which is cheaper in
-    Spark than a sketch and exact, so well inside any stated error.  The total
-    is a scalar subquery computed once.
+    Spark than a sketch and exact, so well inside any stated error.  They are
+    stored, so the total comes from them and not from a second read of the log.
     """
-    rows = named_uploads(uploads, policy)
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(F.col("changed_by_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    shared_root(uploads.sparkSession)
+    names = named_uploads(uploads, policy).groupBy(F.col("changed_by_name").alias("name"))
+    counts = names.agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.select(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= total * F.lit(fraction)).select(
         "name", F.col("n").cast("double").alias("uploads_estimate")
     )
@@ -319,7 +318,7 @@ FROM uploads WHERE {sqltext.NAMED} GROUP BY 1
 """
 LAPSED_UPLOADERS_SQL = f"""
 WITH k AS (SELECT * FROM uploads WHERE {sqltext.NAMED}),
-latest AS (SELECT max(date) AS latest FROM uploads WHERE {sqltext.KEPT}),
+latest AS (SELECT max(date) AS latest FROM k),
 per AS (SELECT changed_by_name AS name, count(*) AS uploads, max(date) AS last_at FROM k GROUP BY 1)
 SELECT name, uploads, last_at, CAST(floor((epoch_us(latest) - epoch_us(last_at)) / 86400000000) AS BIGINT) AS days_since
 FROM per, latest

@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import WEEK_MS, day_start_ms, epoch_ms, release_of, week_start_ms
 from archivepulse.operators.filters import kept_uploads
-from archivepulse.operators.joins import bounded_broadcast
 from archivepulse.policy import DEFAULT_POLICY, Policy
 
-# A release list longer than this is not broadcast to the upload scans.
-RELEASE_LIST_BROADCAST_ROWS = 100_000
-
 
 def parse_freezes(freeze_dates: DataFrame) -> DataFrame:
     """Adds ``freeze_day`` (a DATE); fails on any text that is not a real YYYY-MM-DD date."""
@@ -94,11 +90,14 @@ def uploads_around_freeze(
     frozen = release_list(release_series, freeze_dates).filter(F.col("freeze_at").isNotNull()).select(
         F.col("name").alias("release"), "freeze_at"
     )
-    frozen = bounded_broadcast(frozen, RELEASE_LIST_BROADCAST_ROWS)
-    kept = kept_uploads(uploads, policy).select(release_of("distribution").alias("release"), "date")
-    counted = kept.join(frozen, "release").groupBy("release").agg(
-        F.count_if(F.col("date") < F.col("freeze_at")).alias("before_freeze"),
-        F.count_if(F.col("date") >= F.col("freeze_at")).alias("after_freeze"),
+    # A freeze is a midnight, so whole days decide; the log shrinks to them before the join.
+    days = kept_uploads(uploads, policy).groupBy(
+        release_of("distribution").alias("release"), day_start_ms(F.to_date("date")).alias("_day")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.col("_day") < F.unix_millis("freeze_at")
+    counted = days.join(frozen, "release").groupBy("release").agg(
+        F.sum(F.when(before, F.col("_n"))).alias("before_freeze"),
+        F.sum(F.when(~before, F.col("_n"))).alias("after_freeze"),
     )
     return frozen.join(counted, "release", "left").select(
         "release",
@@ -115,12 +114,11 @@ def release_weekly_progress(
         F.col("name").alias("release"),
         (F.col("opened_ms") - F.pmod(F.col("opened_ms") + F.lit(3 * 86_400_000), F.lit(WEEK_MS))).alias("_open_week"),
     )
-    opened = bounded_broadcast(opened, RELEASE_LIST_BROADCAST_ROWS)
     kept = kept_uploads(uploads, policy).filter(F.col("date").isNotNull())
-    rows = kept.select(release_of("distribution").alias("release"), week_start_ms("date").alias("_week"))
-    joined = rows.join(opened, "release")
+    weeks = kept.groupBy(release_of("distribution").alias("release"), week_start_ms("date").alias("_week"))
+    joined = weeks.agg(F.count(F.lit(1)).alias("_n")).join(opened, "release")
     week = ((F.col("_week") - F.col("_open_week")) / F.lit(WEEK_MS)).cast("int")
-    return joined.groupBy("release", week.alias("week")).agg(F.count(F.lit(1)).alias("uploads"))
+    return joined.groupBy("release", week.alias("week")).agg(F.sum("_n").cast("bigint").alias("uploads"))
 
 
 # Reference SQL (DuckDB) for the calendar jobs; see sqltext.CALENDAR_CTES.

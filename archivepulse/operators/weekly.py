@@ -32,10 +32,11 @@ def component_totals(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     """Upload total of each of the declared components, zeros included; fails on others."""
     counted = kept_uploads(uploads, policy).groupBy("component").agg(F.count(F.lit(1)).alias("uploads"))
     counted = require_components(counted, policy.components)
-    declared = F.explode(F.array(*[F.lit(c) for c in policy.components]))
-    keys = counted.sparkSession.range(1).select(declared.alias("component"))
-    return keys.join(counted, "component", "left").select(
-        "component", F.coalesce(F.col("uploads"), F.lit(0)).cast("bigint").alias("uploads")
+    # Few rows, so one map holds them; a join would let Spark drop a NULL key before the check.
+    totals = counted.agg(F.map_from_entries(F.collect_list(F.struct("component", "uploads"))).alias("_totals"))
+    keys = totals.select("_totals", F.explode(F.array(*[F.lit(c) for c in policy.components])).alias("component"))
+    return keys.select(
+        "component", F.coalesce(F.element_at("_totals", F.col("component")), F.lit(0)).cast("bigint").alias("uploads")
     )
 
 
@@ -99,9 +100,11 @@ def nest_series(
     nested = weekly.groupBy(key).agg(*aggs)
     if keys is None:
         return nested
-    declared = weekly.sparkSession.range(1).select(F.explode(F.array(*[F.lit(k) for k in keys])).alias(key))
+    # One entry per key.  A join would let Spark drop a NULL key before the caller's check.
+    found = nested.agg(F.map_from_entries(F.collect_list(F.struct(key, "series"))).alias("_found"))
+    declared = found.select("_found", F.explode(F.array(*[F.lit(k) for k in keys])).alias(key))
     empty = F.array().cast("array<struct<bucket_ms:bigint,uploads:bigint>>")
-    return declared.join(nested, key, "left").select(key, F.coalesce(F.col("series"), empty).alias("series"))
+    return declared.select(key, F.coalesce(F.element_at("_found", F.col(key)), empty).alias("series"))
 
 
 def unique_uploaders_weekly(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

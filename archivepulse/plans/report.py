@@ -4,15 +4,13 @@ The report answers the six questions of the project: weekly uploads per
 component, sponsor staff, weekly uploads by affiliation, each release's top
 uploaders, the release calendar and data freshness.
 
-All weekly and per-release counts, and the people classification, come from
-one pre-aggregate of the upload log, ``(week, component, release, name,
-email) -> uploads``, stored once in the checkpoint folder: the log is scanned
-a single time however many series are derived, and each series is then a
-small aggregate of that table.
+Only the people table is stored on the way.  Each series reads the few columns of
+the log that it needs and aggregates them where they are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +21,7 @@ from archivepulse.functions.columns import epoch_ms, gmt_text
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, releases, weekly
-from archivepulse.operators.filters import min_uploads, require_components
 from archivepulse.policy import DEFAULT_POLICY, Policy
-from archivepulse.session import shared_root
 from archivepulse.sources import store
 from archivepulse.sources.tables import Inputs
 
@@ -57,12 +53,6 @@ def freshness(load_log: DataFrame, stored_people: DataFrame | None, policy: Poli
     )
 
 
-def cube_identities(cube: DataFrame) -> DataFrame:
-    """Named uploads per exact (name, email), summed from an upload-counts table instead of the log."""
-    named = cube.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
-    return named.groupBy("name", "email").agg(F.sum("uploads").cast("bigint").alias("uploads"))
-
-
 @dataclass(frozen=True)
 class Report:
     """The report's parts as long-form DataFrames."""
@@ -76,37 +66,25 @@ class Report:
 
 
 def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLICY, refresh_people: bool = False) -> Report:
-    """Composes the report from one stored upload pre-aggregate and stored or freshly classified people.
-
-    The log is scanned once: the pre-aggregate is written to the checkpoint
-    folder and both the people classification and every series read it.
-    """
+    """Composes the report from the upload log and stored or freshly classified people."""
     spark = inputs.uploads.sparkSession
-    shared_root(spark)
-    cube = aff.upload_counts(inputs.uploads, policy).checkpoint(eager=True)
     people = store.load_or_classify(
         spark,
         people_path,
-        lambda: ppl.classify_identities(cube_identities(cube), inputs.directory, inputs.manual_names, policy),
+        lambda: ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names, policy),
         refresh=refresh_people,
     )
-    by_component = require_components(
-        cube.groupBy("bucket_ms", "component").agg(F.sum("uploads").cast("bigint").alias("uploads")),
-        policy.components,
-    )
-    by_affiliation = aff.weekly_by_affiliation(inputs.uploads, people, policy, counts=cube)
-    named = cube.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
-    counts = min_uploads(
-        named.groupBy("release", "name").agg(F.sum("uploads").cast("bigint").alias("uploads")), policy.min_uploads
-    )
+    by_component = weekly.weekly_by_component(inputs.uploads, policy)
+    by_affiliation = aff.weekly_by_affiliation(inputs.uploads, people, policy)
+    counts = rankings.uploader_counts(inputs.uploads, policy)
     calendar = releases.release_calendar(inputs.release_series, inputs.freeze_dates)
     fresh = freshness(inputs.load_log, store.read_people(spark, people_path), policy)
     return Report(people, by_component, by_affiliation, counts, calendar, fresh)
 
 
-def _pair_series(weekly_df: DataFrame, key: str) -> DataFrame:
-    """key -> [[ms, count], ...] sorted by week, NULL week last."""
-    nested = weekly.nest_series(weekly_df, key)
+def _pair_series(weekly_df: DataFrame, key: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """key -> [[ms, count], ...] sorted by week, NULL week last; declared ``keys`` all get a row."""
+    nested = weekly.nest_series(weekly_df, key, keys)
     return nested.select(
         key, F.transform("series", lambda e: F.array(e["bucket_ms"], e["uploads"])).alias("pairs")
     )
@@ -121,11 +99,7 @@ def report_document(report: Report, policy: Policy = DEFAULT_POLICY) -> DataFram
     file format; the long-form tables are the scalable way to consume results.
     """
     spark = report.people.sparkSession
-    comp = _pair_series(report.by_component, "component")
-    declared = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in policy.components])).alias("component"))
-    comp = declared.join(comp, "component", "left").select(
-        "component", F.coalesce("pairs", F.array().cast("array<array<bigint>>")).alias("pairs")
-    )
+    comp = _pair_series(report.by_component, "component", policy.components)
     by_component = comp.select(F.map_from_entries(F.collect_list(F.struct("component", "pairs")))).scalar()
     affil = _pair_series(report.by_affiliation, "affiliation")
     by_affiliation = affil.select(
@@ -163,7 +137,7 @@ def report_document(report: Report, policy: Policy = DEFAULT_POLICY) -> DataFram
         F.transform(F.array_sort(F.collect_list("e"), lambda a, b: F.when(a["position"] > b["position"], -1).when(a["position"] < b["position"], 1).otherwise(0)), lambda x: x["r"])
     ).scalar()
     meta = report.freshness.select(
-        F.struct(F.col("upload_history_ms").alias("udd_updated"), F.col("affiliations_ms").alias("affiliations_updated"))
+        F.struct(F.col("upload_history_ms").alias("uploads_updated"), F.col("affiliations_ms").alias("affiliations_updated"))
     ).scalar()
     doc = F.struct(
         meta.alias("meta"),
@@ -222,7 +196,7 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> tuple[int, int]
         listing = files if listing is None else listing.unionByName(files)
     row = listing.agg(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum(F.xxhash64("path", "length", "modificationTime")), F.lit(0)).alias("hash"),
+        F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)).alias("hash"),
     ).first()
     return int(row["files"]), int(row["hash"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str, glob: str = "*") -> list[str]:
+    """All files at or below ``path`` that Spark's readers take, in order.
+
+    ``glob`` picks entries directly below ``path``; marker files are left out.
+    """
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found, todo = [], [fs.getFileStatus(p)]
+    while todo:
+        status = todo.pop()
+        if not status.isDirectory():
+            found.append(status.getPath().toString())
+            continue
+        top = status.getPath().equals(fs.getFileStatus(p).getPath())
+        for child in fs.listStatus(status.getPath()):
+            name = child.getPath().getName()
+            if not name.startswith(("_", ".")) and (not top or fnmatch(name, glob)):
+                todo.append(child)
+    return sorted(found)
+
+
 def modification_ms(spark: SparkSession, path: str) -> int | None:
     """Latest modification time in epoch ms of a file or of the files in a folder."""
     fs, p = _jvm_path(spark, path)

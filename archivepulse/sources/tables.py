@@ -7,12 +7,13 @@ turning into a column of NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from archivepulse.session import modification_ms
+from archivepulse.session import data_files, modification_ms
 
 UPLOADS_SCHEMA = T.StructType(
     [
@@ -80,6 +81,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# File footers read at the same time.
+FOOTER_READERS = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored file lacks a declared column or holds it with another type."""
 
@@ -104,6 +109,29 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_parquet_files(spark: SparkSession, path: str, declared: T.StructType, glob: str = "*") -> None:
+    """Fails, naming the file, if any Parquet file below ``path`` differs from ``declared``.
+
+    Only footers are read, many at a time.  Files written alike share one layout, and
+    each layout is checked once.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def layout(name: str) -> str:
+        file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(name), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+        try:
+            return reader.getFooter().getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    names = data_files(spark, path, glob)
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        samples = {text: name for name, text in zip(names, pool.map(layout, names), strict=True)}
+    for name in samples.values():
+        check_schema(spark.read.parquet(name).schema, declared, name)
+
+
 # File schemas already checked in this process, keyed by (path, format, modification time).
 _FILE_SCHEMAS: dict[tuple[str, str, int | None], T.StructType] = {}
 
@@ -111,7 +139,7 @@ _FILE_SCHEMAS: dict[tuple[str, str, int | None], T.StructType] = {}
 SELF_DESCRIBING = ("parquet", "orc")
 
 
-def _file_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+def _file_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str) -> T.StructType:
     """The schema the files at ``path`` declare themselves, read once per file state.
 
     Inferring a Parquet schema is a Spark job over the footers, so the result is
@@ -120,13 +148,15 @@ def _file_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
     key = (path, fmt, modification_ms(spark, path))
     found = _FILE_SCHEMAS.get(key)
     if found is None:
+        if fmt == "parquet":
+            check_parquet_files(spark, path, declared)
         found = spark.read.format(fmt).load(path).schema
         _FILE_SCHEMAS[key] = found
     return found
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Reads ``path`` with ``schema`` after checking the files' own schema against it.
+    """Reads ``path`` with ``schema`` after checking every file's own schema against it.
 
     The check reads only file footers, once per file state.  Timestamps stored
     without a zone are taken as UTC instants.  Text formats carry no schema of
@@ -134,7 +164,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     """
     if fmt not in SELF_DESCRIBING:
         return spark.read.schema(schema).option("mode", "FAILFAST").format(fmt).load(path)
-    found = _file_schema(spark, path, fmt)
+    found = _file_schema(spark, path, schema, fmt)
     check_schema(found, schema, path)
     df = spark.read.schema(found).format(fmt).load(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -17,12 +17,14 @@ Two shapes are used:
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import WEEK_MS, release_of, week_start_ms
@@ -31,7 +33,7 @@ from archivepulse.operators.filters import kept_condition, named_condition, requ
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.session import shared_root
 from archivepulse.sources.store import PEOPLE_SCHEMA, VersionedTable
-from archivepulse.sources.tables import UPLOADS_SCHEMA, Directory
+from archivepulse.sources.tables import UPLOADS_SCHEMA, Directory, check_parquet_files
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class RunResult:
 def upload_stream(
     spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The upload files below ``source`` as a stream with the declared schema."""
+    """The upload files below ``source`` as a stream; fails if one of them has another schema."""
+    check_parquet_files(spark, source, UPLOADS_SCHEMA, glob or "*")
     reader = spark.readStream.schema(UPLOADS_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -56,8 +59,40 @@ def upload_stream(
     return reader.parquet(source)
 
 
+class _RowCount(StreamingQueryListener):
+    """Adds up one query's input rows and batches over all of its progress reports."""
+
+    def __init__(self) -> None:
+        self.ended: set[str] = set()
+        self.reports: list[tuple[str, int]] = []
+        self.changed = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.reports.append((str(event.progress.runId), event.progress.numInputRows))
+
+    def onQueryTerminated(self, event) -> None:
+        with self.changed:
+            self.ended.add(str(event.runId))
+            self.changed.notify_all()
+
+    def totals(self, run: str) -> tuple[int, int]:
+        """(rows, batches with rows) of a query that has ended, once its last report is in."""
+        with self.changed:
+            self.changed.wait_for(lambda: run in self.ended, timeout=60)
+        found = [n for r, n in self.reports if r == run and n > 0]
+        return sum(found), len(found)
+
+
 def _run(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], checkpoint: str) -> tuple[int, int]:
     """Processes everything available now, then stops; returns (input rows, batches)."""
+    spark, counter = stream.sparkSession, _RowCount()
+    spark.streams.addListener(counter)
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle)
@@ -65,11 +100,11 @@ def _run(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None],
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    progress = query.recentProgress
-    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-    batches = len([p for p in progress if int(p.get("numInputRows", 0)) > 0])
-    return rows, batches
+    try:
+        query.awaitTermination()
+        return counter.totals(str(query.runId))
+    finally:
+        spark.streams.removeListener(counter)
 
 
 def _counting_job(
@@ -286,10 +321,16 @@ def upsert_people(
     rows = uploads.filter(kept_condition(policy) & named_condition())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch shrinks to its identities once; both steps below read those.
+        batch = batch.groupBy("changed_by_name", "changed_by_email").agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         if not identities.has(batch_id):
-            added = batch.groupBy(F.col("changed_by_name").alias("name"), F.col("changed_by_email").alias("email")).agg(
-                F.count(F.lit(1)).alias("uploads")
-            )
+            added = batch.toDF(*IDENTITY_SCHEMA.fieldNames())
             merged = _previous(identities, batch_id).unionByName(added).groupBy("name", "email").agg(
                 F.sum("uploads").cast("bigint").alias("uploads")
             )

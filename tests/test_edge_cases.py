@@ -13,10 +13,12 @@ from archivepulse.functions.columns import (
     strip_outer_space,
     week_start_ms,
 )
+from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, releases, weekly
 from archivepulse.operators.filters import kept_uploads, named_uploads
-from archivepulse.sources.tables import FREEZE_DATES_SCHEMA, RELEASE_SERIES_SCHEMA
+from archivepulse.policy import DEFAULT_POLICY
+from archivepulse.sources.tables import FREEZE_DATES_SCHEMA, RELEASE_SERIES_SCHEMA, load_inputs
 from tests.helpers import directory, names, ts, uploads
 
 
@@ -297,9 +299,6 @@ def test_lapsed_uploaders_measures_whole_days(spark):
 
 
 def test_all_sums_agree(spark, data_dir):
-    from archivepulse.operators import affiliation as aff
-    from archivepulse.sources.tables import load_inputs
-
     inputs = load_inputs(spark, f"{data_dir}/odd")
     people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
     total = kept_uploads(inputs.uploads).count()
@@ -309,12 +308,33 @@ def test_all_sums_agree(spark, data_dir):
     assert total == a1 == a2 == rows
 
 
-def test_salted_affiliation_join_matches_broadcast(spark, data_dir):
-    from archivepulse.operators import affiliation as aff
-    from archivepulse.sources.tables import load_inputs
+def test_repeated_sponsor_name_doubles_no_upload(spark):
+    people = spark.createDataFrame([("Ann", "sponsor"), ("Ann", "sponsor"), ("Bob", None)], "name string, affiliation string")
+    rows = [("2021-01-04 10:00:00", "r1", "main", n, "a@x.org") for n in ("Ann", "Bob", None, "")]
+    got = {(r.affiliation, r.uploads) for r in aff.weekly_by_affiliation(uploads(spark, rows), people).collect()}
+    assert got == {("sponsor", 1), ("community", 3)}
 
-    inputs = load_inputs(spark, f"{data_dir}/odd")
-    people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
-    shipped = aff.uploads_with_affiliation(inputs.uploads, people)
-    salted = aff.uploads_with_affiliation(inputs.uploads, people, broadcast_rows=0, salts=5)
-    assert sorted(map(tuple, shipped.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
+
+def test_null_component_fails_every_component_result(spark):
+    log = uploads(spark, [("2021-01-04 10:00:00", "r1", c, "A", "a@x.org") for c in ("main", None)])
+    with pytest.raises(Exception, match="unknown archive component"):
+        weekly.component_totals(log).collect()
+    with pytest.raises(Exception, match="unknown archive component"):
+        weekly.nest_series(weekly.weekly_by_component(log), "component", DEFAULT_POLICY.components).collect()
+
+
+def test_nameless_latest_upload_lapses_nobody(spark):
+    rows = [("2020-01-01 00:00:00", "r1", "main", "Old", "o@x.org")] * 50 + [("2022-01-01 00:00:00", "r1", "main", None, "n@x.org")]
+    assert rankings.lapsed_uploaders(uploads(spark, rows)).count() == 0
+
+
+def test_approximate_results_stay_within_their_bounds(spark, data_dir):
+    log = load_inputs(spark, f"{data_dir}/sf0.001").uploads
+    exact = {r.bucket_ms: r.uploaders for r in weekly.unique_uploaders_weekly(log).collect()}
+    near = {r[0]: r[1] for r in weekly.approx_unique_uploaders_weekly(log).collect()}
+    assert set(near) == set(exact) and all(abs(near[k] - n) <= max(1, 0.1 * n) for k, n in exact.items())
+    counts = {}
+    for r in kept_uploads(log).where("changed_by_name <> ''").select("changed_by_name").collect():
+        counts[r[0]] = counts.get(r[0], 0) + 1
+    heavy = {r.name: r.uploads_estimate for r in rankings.heavy_uploaders(log).collect()}
+    assert heavy == {n: c for n, c in counts.items() if c >= 0.01 * sum(counts.values())}

@@ -6,12 +6,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from archivepulse import jobs
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import clusters, people as ppl, weekly
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
 from archivepulse.sources import ingest, store
 from archivepulse.sources.tables import SchemaMismatch, UPLOADS_SCHEMA, load_inputs, read_declared
+from archivepulse.streaming import refresh
 from tests.compare import diff, rows_of_spark
 from tests.helpers import uploads
 
@@ -147,10 +149,10 @@ def test_identity_clusters_match_union_find(spark, data_dir):
 
 def test_identity_clusters_follow_long_chains(spark):
     # A chain of names linked pairwise by made-up shared addresses.
-    rows = [("2021-01-04 10:00:00", "r1", "main", f"N{i}", f"s{i}@x.org") for i in range(12)]
-    rows += [("2021-01-04 10:00:00", "r1", "main", f"N{i + 1}", f"s{i}@x.org") for i in range(11)]
+    rows = [("2021-01-04 10:00:00", "r1", "main", f"N{i}", f"s{i}@x.org") for i in range(1500)]
+    rows += [("2021-01-04 10:00:00", "r1", "main", f"N{i + 1}", f"s{i}@x.org") for i in range(1499)]
     got = clusters.identity_clusters(uploads(spark, rows)).collect()
-    assert {r.cluster for r in got} == {"N0"} and {r.cluster_size for r in got} == {12}
+    assert {r.cluster for r in got} == {"N0"} and {r.cluster_size for r in got} == {1500}
 
 
 def test_report_document_shape(spark, data_dir, tmp_path):
@@ -223,19 +225,45 @@ def test_classification_scans_the_log_once(spark, data_dir):
     assert len(scans) == 1, scans
 
 
-@pytest.mark.parametrize(
-    "series",
-    [
-        aff.weekly_by_affiliation,
-        aff.weekly_by_component_affiliation,
-        aff.release_affiliation_counts,
-        aff.weekly_sponsor_share,
-        aff.weekly_uploaders_by_affiliation,
-    ],
-)
-def test_labelled_series_from_the_log_equal_those_from_stored_counts(spark, data_dir, series):
-    inputs = load_inputs(spark, f"{data_dir}/odd")
-    people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
-    counts = aff.upload_counts(inputs.uploads)
-    problem = diff(rows_of_spark(series(inputs.uploads, people)), rows_of_spark(series(inputs.uploads, people, counts=counts)))
-    assert not problem, problem
+def test_one_bad_file_among_many_is_named(spark, tmp_path):
+    good = spark.createDataFrame([], UPLOADS_SCHEMA)
+    for k in range(3):
+        good.coalesce(1).write.parquet(f"{tmp_path}/log/part={k}")
+    good.drop("changed_by_email").write.parquet(f"{tmp_path}/log/part=9")
+    with pytest.raises(SchemaMismatch, match="part=9.*missing column changed_by_email"):
+        read_declared(spark, f"{tmp_path}/log", UPLOADS_SCHEMA)
+    with pytest.raises(SchemaMismatch, match="part=9"):
+        refresh.upload_stream(spark, f"{tmp_path}/log")
+
+
+def test_fingerprint_of_many_files_sees_one_change(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for k in range(300):
+        (folder / f"f{k}").write_text("x")
+    first = report_plan.source_fingerprint(spark, [str(folder)])
+    assert first == report_plan.source_fingerprint(spark, [str(folder)])
+    (folder / "f7").write_text("longer")
+    assert report_plan.source_fingerprint(spark, [str(folder)]) != first
+
+
+def test_people_are_stored_once_and_their_age_is_reported(spark, data_dir, tmp_path):
+    root, place = f"{data_dir}/sf0.001", str(tmp_path / "people")
+    assert jobs.data_freshness(spark, root, place).first().affiliations_ms is None
+    first = jobs.people_cache_reuse(spark, root, place)
+    files = sorted(first.inputFiles())
+    written = jobs.data_freshness(spark, root, place).first().affiliations_ms
+    assert written is not None and sorted(jobs.people_cache_reuse(spark, root, place).inputFiles()) == files
+    assert sorted(jobs.people_cache_reuse(spark, root, place, refresh=True).inputFiles()) != files
+
+
+def test_dashboard_tables_hold_the_report(spark, data_dir, tmp_path):
+    report = report_plan.build_report(load_inputs(spark, f"{data_dir}/odd"), str(tmp_path / "people"))
+    paths = {r.table: r.path for r in report_plan.dashboard_tables(report, str(tmp_path / "tables")).collect()}
+    dated = report.by_component.where("bucket_ms is not null")
+    series = spark.read.parquet(paths["component_series"])
+    assert series.count() == 5 * dated.select("bucket_ms").distinct().count()
+    assert rows_of_spark(series.where("uploads > 0")) == rows_of_spark(dated)
+    top = spark.read.parquet(paths["top_uploaders"])
+    shares = [r[0] for r in top.groupBy("release").agg(F.sum("share")).select("sum(share)").collect()]
+    assert shares and all(abs(x - 1) < 1e-9 for x in shares)

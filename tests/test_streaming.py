@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, weekly
-from archivepulse.sources.tables import load_inputs
+from archivepulse.functions.columns import WEEK_MS
+from archivepulse.sources.store import VersionedTable
+from archivepulse.sources.tables import UPLOADS_SCHEMA, load_inputs
 from archivepulse.streaming import refresh
 from tests.compare import diff, rows_of_spark
 
@@ -104,3 +106,25 @@ def test_backfill_replaces_only_the_range(spark, inputs, tmp_path):
     want = full.filter(F.col("bucket_ms").between(lo, hi))
     assert diff(rows_of_spark(first), rows_of_spark(want)) == ""
     assert diff(rows_of_spark(again), rows_of_spark(want)) == ""
+
+
+def test_backfill_keeps_rows_outside_the_range(spark, inputs, tmp_path):
+    location = str(tmp_path / "store")
+    lo, hi = 1262563200000, 1293408000000  # Mondays 2010-01-04 and 2010-12-27
+    # Made-up counts: those inside the range are wrong and must go, the others must stay.
+    old = [(lo - WEEK_MS, "main", 7), (lo, "main", 99_999), (hi + WEEK_MS, "universe", 8), (None, "main", 9)]
+    table = VersionedTable(spark, f"{location}/table", refresh.WEEKLY_COMPONENT_SCHEMA)
+    table.write(spark.createDataFrame(old, refresh.WEEKLY_COMPONENT_SCHEMA), 0)
+    recount = refresh.backfill_weekly_components(inputs.uploads, location, lo, hi)
+    outside = table.read().exceptAll(recount)
+    assert sorted(map(tuple, outside.collect()), key=repr) == sorted([old[0], old[2], old[3]], key=repr)
+
+
+def test_a_run_counts_all_its_batches(spark, tmp_path):
+    one = spark.createDataFrame([], UPLOADS_SCHEMA)
+    row = spark.createDataFrame([("p", "1", None, "r", "main", "A", "a@x.org")], UPLOADS_SCHEMA)
+    one.union(row.crossJoin(spark.range(120)).drop("id")).repartition(120).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/log")
+    stream = refresh.upload_stream(spark, f"{tmp_path}/log", max_files_per_trigger=1)
+    result = refresh.upsert_weekly_counts(stream, f"{tmp_path}/state")
+    assert (result.input_rows, result.batches) == (120, 120)
+    assert result.table.first().uploads == 120
