@@ -85,9 +85,10 @@ def mix_sources(
     # A uniform number in (0, 1) from the doc_id, then Pareto's ranking variable.
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     rank = (u / (1 - u)) / (chance / (1 - chance))
+    # Within a source the rank rises with u, so even ranges of u hold even shares of its documents.
     ranked = joined.select(
-        "*", copies.alias("copies"), rest.alias("rest"), rank.alias("rank")
-    ).withColumn("range", F.least(F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES), F.lit(RANGES - 1)))
+        "*", copies.alias("copies"), rest.alias("rest"), rank.alias("rank"), F.floor(u * RANGES).alias("range")
+    )
 
     per_range = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
