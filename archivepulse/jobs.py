@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
-from archivepulse.operators import clusters, model, quality
+from archivepulse.operators import clusters, model, packages, quality, retention, spellings
 from archivepulse.operators.cache_diff import people_diff
 from archivepulse.operators.ordering import global_rank
+from archivepulse.plans import ordered_tables
 from archivepulse.plans import report as report_plan
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.session import fresh_location, prepare
 from archivepulse.functions.columns import week_start_ms
 from archivepulse.sources import ingest, store
 from archivepulse.streaming import refresh
-from archivepulse.sources.tables import Directory, load_inputs, read_table, table_path
+from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, Directory, load_inputs, read_table, table_path
 
 POLICY = DEFAULT_POLICY
 
@@ -179,6 +180,18 @@ def affiliation_summary(spark: SparkSession, root: str) -> DataFrame:
     return people.affiliation_summary(_people(spark, root), POLICY)
 
 
+def affiliation_rule_impact(spark: SparkSession, root: str, policy: Policy = POLICY) -> DataFrame:
+    """How the affiliation figures change when one of the four rules is left out."""
+    identities = people.identity_counts(_uploads(spark, root), policy)
+    verdicts = people.rule_verdicts(identities, _directory(spark, root), read_table(spark, root, "manual_names"), policy)
+    return people.affiliation_rule_impact(verdicts, policy)
+
+
+def name_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Names counted as several people because they are written in different ways."""
+    return spellings.name_spellings(_uploads(spark, root), POLICY)
+
+
 def affiliation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Sponsor and community name lists (unknown counts as community)."""
     return people.affiliation_groups(_people(spark, root), POLICY)
@@ -376,6 +389,21 @@ def returning_uploaders(spark: SparkSession, root: str) -> DataFrame:
     return rankings.returning_uploaders(_uploads(spark, root), read_table(spark, root, "release_series"), POLICY)
 
 
+def uploader_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each release's first-time uploaders are active in each later release."""
+    return retention.uploader_retention(_uploads(spark, root), read_table(spark, root, "release_series"), POLICY)
+
+
+def rebuild_adjusted_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each release's top uploaders with and without no-change rebuilds."""
+    return rankings.rebuild_adjusted_ranking(_uploads(spark, root), read_table(spark, root, "release_series"), POLICY)
+
+
+def package_dependence(spark: SparkSession, root: str) -> DataFrame:
+    """How many people each source package's uploads rest on."""
+    return packages.package_dependence(_uploads(spark, root), POLICY)
+
+
 def pocket_counts(spark: SparkSession, root: str) -> DataFrame:
     """Kept uploads per release and pocket."""
     return rankings.pocket_counts(_uploads(spark, root), POLICY)
@@ -481,6 +509,12 @@ def activity_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(f"{location}/data.json").select(F.col("value").alias("report"))
 
 
+def ordered_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the weekly series and the uploader counts as tables in reading order."""
+    location = fresh_location(spark, "ordered-tables")
+    return ordered_tables.ordered_report_tables(_uploads(spark, root), _stored_people(spark, root), location, POLICY)
+
+
 def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     """Writes the chart-ready tables and returns one row per table with its size."""
     location = fresh_location(spark, "dashboard")
@@ -557,6 +591,13 @@ def weekly_counts_upsert(
     return refresh.upsert_weekly_counts(_stream(spark, root), location, policy).table
 
 
+def upload_changes_merge(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The uploads as the source's change feed left them, corrections and withdrawals applied."""
+    prepare(spark)
+    changes = refresh.upload_stream(spark, root, glob="upload_changes.parquet", schema=UPLOAD_CHANGES_SCHEMA)
+    return refresh.merge_upload_changes(changes, location or fresh_location(spark, "upload-changes")).table
+
+
 def weekly_component_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Recounts the stored weekly component table over the log's whole span of weeks."""
     uploads = _uploads(spark, root)

@@ -25,7 +25,7 @@ def sponsor_names(people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return sponsors.select(F.col("name").alias("_sponsor_name")).distinct()
 
 
-def _label(policy: Policy) -> Column:
+def affiliation_label(policy: Policy) -> Column:
     return F.when(F.col("_sponsor_name").isNotNull(), F.lit(policy.sponsor_label)).otherwise(
         F.lit(policy.community_label)
     )
@@ -39,7 +39,7 @@ def uploads_with_affiliation(uploads: DataFrame, people: DataFrame, policy: Poli
     """
     kept = kept_uploads(uploads, policy)
     joined = kept.join(sponsor_names(people, policy), F.col("changed_by_name") == F.col("_sponsor_name"), "left")
-    return joined.select(*kept.columns, _label(policy).alias("affiliation"))
+    return joined.select(*kept.columns, affiliation_label(policy).alias("affiliation"))
 
 
 # Group keys of the labelled series and their expressions over the upload log.
@@ -103,7 +103,7 @@ def weekly_uploaders_by_affiliation(
         F.count(F.lit(1)).alias("_n")
     )
     joined = per_name.join(sponsor_names(people, policy), F.col("_name") == F.col("_sponsor_name"), "left")
-    return joined.groupBy("bucket_ms", _label(policy).alias("affiliation")).agg(
+    return joined.groupBy("bucket_ms", affiliation_label(policy).alias("affiliation")).agg(
         F.count(F.lit(1)).alias("uploaders"), F.sum("_n").cast("bigint").alias("uploads")
     )
 

@@ -31,12 +31,13 @@ def package_dependence(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     )
     # Twice the uploads still missing for half, over twice what each person here made, rounded up.
     half = F.expr("people_before + (total - 2 * made_before + 2 * each - 1) div (2 * each)")
+    reaches_half = (2 * F.col("made_before") < F.col("total")) & (2 * (F.col("made_before") + made) >= F.col("total"))
     per_package = placed.groupBy("source").agg(
         F.sum(made).cast("bigint").alias("uploads"),
         F.sum("people").cast("bigint").alias("uploaders"),
         F.max_by("first", "each").alias("main_uploader"),
         F.max("each").alias("_most"),
-        F.min(F.when(2 * (F.col("made_before") + made) >= F.col("total"), half)).cast("bigint").alias("half_uploaders"),
+        F.max(F.when(reaches_half, half)).cast("bigint").alias("half_uploaders"),
     )
     return per_package.select(
         "source", "uploads", "uploaders", "main_uploader", (F.col("_most") / F.col("uploads")).alias("main_share"), "half_uploaders"

@@ -32,6 +32,8 @@ REASON_UPLOAD_EMAIL = "upload_email"
 REASON_DIRECTORY_EMAIL = "directory_email"
 REASON_TEAM = "team"
 REASON_MANUAL = "manual"
+#: The rules in the order in which they decide.
+RULES = (REASON_UPLOAD_EMAIL, REASON_DIRECTORY_EMAIL, REASON_TEAM, REASON_MANUAL)
 
 
 def identity_counts(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -162,13 +164,13 @@ def _account_facts(directory: Directory, policy: Policy) -> DataFrame:
     )
 
 
-def classify_identities(
+def rule_verdicts(
     identities: DataFrame,
     directory: Directory,
     manual_names: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Runs the four rules over (name, email, uploads) identities.
+    """Per person, the label each of :data:`RULES` would give on its own, or NULL.
 
     Plan: the directory is reduced first to one row per lookup address with
     its account's facts (a directory-sized join); the identities then take one
@@ -188,37 +190,60 @@ def classify_identities(
     with_facts = flagged.join(
         lookup, (F.col("email") == F.col("lookup_email")) & F.col("is_valid"), "left"
     )
+    sponsor = F.lit(policy.sponsor_label)
     per_person = with_facts.groupBy("name").agg(
         F.array_sort(F.collect_set("email")).alias("emails"),
         F.sum("uploads").cast("bigint").alias("uploads"),
-        F.max(F.col("email").endswith(policy.sponsor_suffix)).alias("rule_upload_email"),
-        F.max(F.col("is_valid") & F.coalesce(F.col("sponsor_email"), F.lit(False))).alias("rule_directory_email"),
+        F.max(F.when(F.col("email").endswith(policy.sponsor_suffix), sponsor)).alias(REASON_UPLOAD_EMAIL),
+        F.max(F.when(F.col("is_valid") & F.col("sponsor_email"), sponsor)).alias(REASON_DIRECTORY_EMAIL),
         F.max(
             F.when(F.col("is_valid"), F.struct("email", F.col("first_team.verdict").alias("verdict")))
         ).alias("last_valid"),
     )
-    staff = manual_name_list(manual_names).select("name", F.lit(True).alias("rule_manual"))
-    joined = per_person.join(staff, "name", "left")
-    sponsor = F.lit(policy.sponsor_label)
-    team = F.col("last_valid.verdict")
-    manual = F.coalesce(F.col("rule_manual"), F.lit(False))
-    affiliation = (
-        F.when(F.col("rule_upload_email"), sponsor)
-        .when(F.col("rule_directory_email"), sponsor)
-        .when(team.isNotNull(), team)
-        .when(manual, sponsor)
-    )
-    reason = (
-        F.when(F.col("rule_upload_email"), F.lit(REASON_UPLOAD_EMAIL))
-        .when(F.col("rule_directory_email"), F.lit(REASON_DIRECTORY_EMAIL))
-        .when(team.isNotNull(), F.lit(REASON_TEAM))
-        .when(manual, F.lit(REASON_MANUAL))
+    staff = manual_name_list(manual_names).select("name", sponsor.alias(REASON_MANUAL))
+    return per_person.join(staff, "name", "left").select(
+        "name", "emails", "uploads", REASON_UPLOAD_EMAIL, REASON_DIRECTORY_EMAIL,
+        F.col("last_valid.verdict").alias(REASON_TEAM), REASON_MANUAL,
     )
-    return joined.select(
-        "name", "emails", "uploads", affiliation.alias("affiliation"), reason.alias("reason")
+
+
+def classify_identities(
+    identities: DataFrame,
+    directory: Directory,
+    manual_names: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Runs the four rules over (name, email, uploads) identities; the first that decides counts."""
+    reasons = [F.when(F.col(rule).isNotNull(), F.lit(rule)) for rule in RULES]
+    return rule_verdicts(identities, directory, manual_names, policy).select(
+        "name", "emails", "uploads", F.coalesce(*RULES).alias("affiliation"), F.coalesce(*reasons).alias("reason")
     )
 
 
+def affiliation_rule_impact(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The affiliation figures with all rules, then with each one left out: always five rows.
+
+    ``verdicts`` comes from :func:`rule_verdicts`, so everyone is judged once and all rows are
+    counted in the same pass.
+    """
+    usual = F.coalesce(*RULES)
+
+    def figures(left_out: str) -> Column:
+        label = F.coalesce(*[rule for rule in RULES if rule != left_out])
+        sponsor = label == F.lit(policy.sponsor_label)
+        return F.struct(
+            F.lit(left_out).alias("left_out"),
+            F.count_if(sponsor).alias("sponsor_people"),
+            F.count_if(label == F.lit(policy.community_label)).alias("community_people"),
+            F.count_if(label.isNull()).alias("unknown_people"),
+            F.coalesce(F.sum(F.when(sponsor, F.col("uploads"))), F.lit(0)).cast("bigint").alias("sponsor_uploads"),
+            F.count_if(~label.eqNullSafe(usual)).alias("changed_people"),
+        )
+
+    rows = verdicts.agg(F.array(*[figures(rule) for rule in ("none", *RULES)]).alias("rows"))
+    return rows.select(F.inline("rows"))
+
+
 def classify_people(
     uploads: DataFrame,
     directory: Directory,
@@ -339,3 +364,22 @@ SELECT CAST(row_number() OVER (ORDER BY uploads DESC, name) AS INTEGER) AS rank,
 FROM people
 """
 PEOPLE_JSON_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, emails, uploads, affiliation FROM people"
+AFFILIATION_RULE_IMPACT_SQL = f"""
+WITH {sqltext.PEOPLE_CTES},
+cases AS (
+  SELECT v.left_out, p.uploads, p.affiliation AS usual,
+         CASE WHEN r1.name IS NOT NULL AND left_out <> 'upload_email' THEN 'sponsor'
+              WHEN r2.name IS NOT NULL AND left_out <> 'directory_email' THEN 'sponsor'
+              WHEN r3.verdict IS NOT NULL AND left_out <> 'team' THEN r3.verdict
+              WHEN staff.name IS NOT NULL AND left_out <> 'manual' THEN 'sponsor' END AS affiliation
+  FROM people p
+  CROSS JOIN (VALUES ('none'), ('upload_email'), ('directory_email'), ('team'), ('manual')) AS v(left_out)
+  LEFT JOIN r1 ON r1.name = p.name LEFT JOIN r2 ON r2.name = p.name
+  LEFT JOIN r3 ON r3.name = p.name LEFT JOIN staff ON staff.name = p.name)
+SELECT left_out, count(*) FILTER (WHERE affiliation = 'sponsor') AS sponsor_people,
+       count(*) FILTER (WHERE affiliation = 'community') AS community_people,
+       count(*) FILTER (WHERE affiliation IS NULL) AS unknown_people,
+       CAST(coalesce(sum(uploads) FILTER (WHERE affiliation = 'sponsor'), 0) AS BIGINT) AS sponsor_uploads,
+       count(*) FILTER (WHERE affiliation IS DISTINCT FROM usual) AS changed_people
+FROM cases GROUP BY 1
+"""

@@ -52,6 +52,33 @@ def top_uploaders(known: DataFrame, k: int = DEFAULT_POLICY.top_k) -> DataFrame:
     return ranked.filter(F.col("rank") <= F.lit(k)).select("position", "release", "rank", "name", "uploads")
 
 
+def rebuild_adjusted_ranking(
+    uploads: DataFrame, release_series: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each release's top uploaders with and without no-change rebuilds, whose versions end in 'build' and digits.
+
+    The counts are stored, so both rankings come from one read of the log.
+    """
+    shared_root(uploads.sparkSession)
+    rebuilt = F.col("version").rlike(r"build[0-9]+\z")
+    counts = named_uploads(uploads, policy).groupBy(
+        release_of("distribution").alias("release"), F.col("changed_by_name").alias("name")
+    ).agg(F.count(F.lit(1)).alias("uploads"), F.count_if(rebuilt).alias("rebuilds"))
+    known = min_uploads(counts, policy.min_uploads).join(_listed(release_series), "release").checkpoint()
+    others = known.withColumn("uploads", F.col("uploads") - F.col("rebuilds"))
+    no_rank = F.lit(None).cast("int")
+    everything = top_uploaders(known, policy.top_k).select("release", "name", "rank", no_rank.alias("rank_without"))
+    without = top_uploaders(min_uploads(others, policy.min_uploads), policy.top_k).select(
+        "release", "name", no_rank.alias("rank"), F.col("rank").alias("rank_without")
+    )
+    places = everything.unionByName(without).groupBy("release", "name").agg(
+        F.max("rank").alias("rank"), F.max("rank_without").alias("rank_without")
+    )
+    return known.join(places, ["release", "name"]).select(
+        "position", "release", "name", "uploads", "rebuilds", "rank", "rank_without"
+    )
+
+
 def uploader_share(top: DataFrame) -> DataFrame:
     """Each top uploader's fraction of the release's top-k uploads."""
     total = F.sum("uploads").over(Window.partitionBy("release"))
@@ -262,6 +289,22 @@ UPLOADER_SHARE_SQL = f"""
 WITH {_PAIRS}
 SELECT position, release, rank, name, uploads, uploads / sum(uploads) OVER (PARTITION BY release) AS share FROM top
 """
+REBUILD_ADJUSTED_RANKING_SQL = f"""
+WITH pairs AS (
+  SELECT s.position, s.name AS release, u.changed_by_name AS name, count(*) AS uploads,
+         count(*) FILTER (WHERE regexp_matches(u.version, 'build[0-9]+$')) AS rebuilds
+  FROM (SELECT * FROM uploads WHERE {sqltext.NAMED}) u JOIN release_series s ON s.name = {sqltext.release("u.distribution")}
+  GROUP BY 1, 2, 3),
+a AS (SELECT release, name, row_number() OVER (PARTITION BY release ORDER BY uploads DESC, name) AS place
+      FROM pairs WHERE uploads >= 10),
+b AS (SELECT release, name, row_number() OVER (PARTITION BY release ORDER BY uploads - rebuilds DESC, name) AS place
+      FROM pairs WHERE uploads - rebuilds >= 10)
+SELECT p.position, p.release, p.name, p.uploads, p.rebuilds, CAST(a.place AS INTEGER) AS rank, CAST(b.place AS INTEGER) AS rank_without
+FROM pairs p
+LEFT JOIN a ON a.release = p.release AND a.name = p.name AND a.place <= 50
+LEFT JOIN b ON b.release = p.release AND b.name = p.name AND b.place <= 50
+WHERE a.place IS NOT NULL OR b.place IS NOT NULL
+"""
 NESTED_UPLOADER_LISTS_SQL = f"""
 WITH {_PAIRS}
 SELECT release, list({{'name': name, 'uploads': uploads}} ORDER BY name) AS uploaders, count(*) AS uploader_total

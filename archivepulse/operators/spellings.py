@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from archivepulse.functions import sqltext
 from archivepulse.operators.filters import named_uploads
@@ -16,7 +17,7 @@ from archivepulse.policy import DEFAULT_POLICY, Policy
 _SPACE = r"[\t-\r \x{85}\p{Z}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _composed(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
 

@@ -8,11 +8,14 @@ committed state readable and a restarted job can simply write again.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from archivepulse.session import list_children, path_exists, read_marker, write_marker
+from archivepulse.session import list_children, new_run_id, path_exists, read_marker, write_marker
 
 PEOPLE_SCHEMA = T.StructType(
     [
@@ -96,6 +99,65 @@ class VersionedTable:
         return read_marker(self.spark, f"{self._dir(version)}/{_COMMIT}")
 
 
+#: So many parts of a merged table are brought together in a wider one.
+FAN_IN = 16
+
+
+class MergedTable:
+    """A Parquet table kept as parts that are merged when read, so a batch writes only its own rows.
+
+    ``merge`` brings rows with equal keys down to one.  It must give the same rows however
+    they are grouped before, as sums, minima and latest values do.  A part's folder is named
+    for the first and last batch in it.  Every 16 parts are merged into a wider one that is
+    read in their place, so few parts are read and a row is rewritten only a few times.
+    Parts count once Spark has marked them complete; each attempt has a folder of its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.merge = merge
+
+    def _parts(self) -> list[tuple[int, int, str]]:
+        """(first batch, last batch, folder) of complete parts that hold every batch once, widest first."""
+        names = [m for m in (re.fullmatch(r"(\d+)-(\d+)-\w+", n) for n in list_children(self.spark, self.root)) if m]
+        found: list[tuple[int, int, str]] = []
+        for first, last, name in sorted(
+            ((int(m[1]), int(m[2]), m[0]) for m in names), key=lambda part: (part[0], -part[1], part[2])
+        ):
+            folder = f"{self.root}/{name}"
+            if (not found or first > found[-1][1]) and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                found.append((first, last, folder))
+        return found
+
+    def newest(self) -> int | None:
+        """The last batch stored."""
+        parts = self._parts()
+        return parts[-1][1] if parts else None
+
+    def has(self, batch: int) -> bool:
+        return any(first <= batch <= last for first, last, _ in self._parts())
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The merged rows of all parts that begin with batch ``since`` or later."""
+        folders = [folder for first, _, folder in self._parts() if first >= since]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Stores the rows of a batch; a batch that is there already is left as it is."""
+        if self.has(batch):
+            return
+        self.merge(rows).write.parquet(f"{self.root}/{batch}-{batch}-{new_run_id()}")
+        width = FAN_IN
+        while (batch + 1) % width == 0:
+            first = batch + 1 - width
+            self.read(first).write.parquet(f"{self.root}/{first}-{batch}-{new_run_id()}")
+            width *= FAN_IN
+
+
 def write_people(people: DataFrame, path: str) -> None:
     """Stores the people table as Parquet; an unknown affiliation stays NULL."""
     people.select([F.col(f.name).cast(f.dataType) for f in PEOPLE_SCHEMA.fields]).write.mode("overwrite").parquet(path)

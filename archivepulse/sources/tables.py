@@ -27,6 +27,16 @@ UPLOADS_SCHEMA = T.StructType(
     ]
 )
 
+#: A feed of changes: the upload's columns hold its state after the change.
+UPLOAD_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        *UPLOADS_SCHEMA.fields,
+    ]
+)
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

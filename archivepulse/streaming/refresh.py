@@ -3,16 +3,12 @@
 Every job reads a folder of upload files with Structured Streaming and a
 checkpoint, so a restarted job resumes after the last committed batch.  No
 watermark is used: the report has no cut-off, so a late row always counts in
-its own week.  Each batch stores its result as a numbered version of a table
-(the batch id is the version), which makes a re-executed batch a no-op or a
-plain rewrite of the same version, never a second application.
+its own week.
 
-Two shapes are used:
-
-* counting jobs keep their counts in Spark's state store (complete output
-  mode) and store the whole, small result table after each batch;
-* merging jobs (newcomers, people, weekly upserts) merge each batch into the
-  previous version with an idempotent rule and store the merged table.
+A batch is stored as one part of a merged table, under its batch id: what it adds
+to the counts, first uploads or latest changes, and nothing else.  A re-executed
+batch finds its part and adds nothing.  Results of another shape than the parts
+are derived from them once per run and stored as a numbered version.
 """
 
 from __future__ import annotations
@@ -29,11 +25,11 @@ from pyspark.sql.streaming import StreamingQueryListener
 from archivepulse.functions import sqltext
 from archivepulse.functions.columns import WEEK_MS, release_of, week_start_ms
 from archivepulse.operators import people as ppl
-from archivepulse.operators.filters import kept_condition, named_condition, require_components
+from archivepulse.operators.affiliation import affiliation_label, sponsor_names
+from archivepulse.operators.filters import kept_condition, min_uploads, named_condition, require_components
 from archivepulse.policy import DEFAULT_POLICY, Policy
-from archivepulse.session import shared_root
-from archivepulse.sources.store import PEOPLE_SCHEMA, VersionedTable
-from archivepulse.sources.tables import UPLOADS_SCHEMA, Directory, check_parquet_files
+from archivepulse.sources.store import PEOPLE_SCHEMA, MergedTable, VersionedTable
+from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, Directory, check_parquet_files
 
 
 @dataclass(frozen=True)
@@ -47,11 +43,15 @@ class RunResult:
 
 
 def upload_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType = UPLOADS_SCHEMA,
 ) -> DataFrame:
-    """The upload files below ``source`` as a stream; fails if one of them has another schema."""
-    check_parquet_files(spark, source, UPLOADS_SCHEMA, glob or "*")
-    reader = spark.readStream.schema(UPLOADS_SCHEMA)
+    """The upload (or change) files below ``source`` as a stream; fails if one of them has another schema."""
+    check_parquet_files(spark, source, schema, glob or "*")
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -89,13 +89,12 @@ class _RowCount(StreamingQueryListener):
         return sum(found), len(found)
 
 
-def _run(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], checkpoint: str) -> tuple[int, int]:
+def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> tuple[int, int]:
     """Processes everything available now, then stops; returns (input rows, batches)."""
     spark, counter = stream.sparkSession, _RowCount()
     spark.streams.addListener(counter)
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -107,22 +106,36 @@ def _run(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None],
         spark.streams.removeListener(counter)
 
 
-def _counting_job(
+def _gather(
     stream: DataFrame,
     location: str,
-    publish: Callable[[DataFrame], DataFrame],
     schema: T.StructType,
-) -> RunResult:
-    """Complete-mode aggregation; each batch stores ``publish(full state)`` as a version."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, f"{location}/table", schema)
+    merge: Callable[[DataFrame], DataFrame],
+    rows_of: Callable[[DataFrame, int], DataFrame],
+) -> tuple[MergedTable, int, int]:
+    """Adds ``rows_of(batch, batch id)`` to a merged table; returns it with the run's input rows and batches."""
+    table = MergedTable(stream.sparkSession, f"{location}/table", schema, merge)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has(batch_id):
-            table.write(publish(batch), batch_id)
+        table.add(rows_of(batch, batch_id), batch_id)
+
+    return table, *_run(stream, handle, f"{location}/checkpoint")
+
 
-    rows, batches = _run(stream, "complete", handle, f"{location}/checkpoint")
-    return RunResult(rows > 0, rows, batches, table.read_or_empty())
+def _counted(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up ``uploads`` of rows with equal keys."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("uploads").cast("bigint").alias("uploads"))
+
+
+def _stored_result(
+    table: MergedTable, location: str, schema: T.StructType, result: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``result`` of the merged rows, stored once for the newest batch."""
+    stored = VersionedTable(table.spark, f"{location}/result", schema)
+    newest = table.newest()
+    if newest is not None and not stored.has(newest):
+        stored.write(result(table.read()), newest)
+    return stored.read_or_empty()
 
 
 WEEKLY_COMPONENT_SCHEMA = T.StructType(
@@ -134,23 +147,30 @@ WEEKLY_COMPONENT_SCHEMA = T.StructType(
 )
 
 
+def _weekly_components(rows: DataFrame, location: str, policy: Policy) -> RunResult:
+    def parts(batch: DataFrame, _: int) -> DataFrame:
+        counts = batch.groupBy(week_start_ms("date").alias("bucket_ms"), "component").agg(
+            F.count(F.lit(1)).alias("uploads")
+        )
+        return require_components(counts, policy.components)
+
+    table, n, batches = _gather(rows, location, WEEKLY_COMPONENT_SCHEMA, _counted("bucket_ms", "component"), parts)
+    return RunResult(n > 0, n, batches, table.read())
+
+
 def refresh_weekly_components(
     uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY
 ) -> RunResult:
     """Weekly kept uploads per component, kept current from the stream ``uploads``.
 
-    State is one row per (week, component).  Rows without a date are dropped;
-    an unknown component fails the batch.
+    Rows without a date are dropped; an unknown component fails the batch.
     """
-    rows = uploads.filter(kept_condition(policy) & F.col("date").isNotNull())
-    counts = rows.groupBy(week_start_ms("date").alias("bucket_ms"), "component").agg(
-        F.count(F.lit(1)).alias("uploads")
-    )
+    return _weekly_components(uploads.filter(kept_condition(policy) & F.col("date").isNotNull()), location, policy)
 
-    def publish(batch: DataFrame) -> DataFrame:
-        return require_components(batch, policy.components)
 
-    return _counting_job(counts, location, publish, WEEKLY_COMPONENT_SCHEMA)
+def upsert_weekly_counts(uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY) -> RunResult:
+    """As :func:`refresh_weekly_components`, with the uploads without a date as a NULL week."""
+    return _weekly_components(uploads.filter(kept_condition(policy)), location, policy)
 
 
 UNIQUE_WEEKLY_SCHEMA = T.StructType(
@@ -162,25 +182,38 @@ UNIQUE_WEEKLY_SCHEMA = T.StructType(
 )
 
 
+WEEKLY_NAME_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket_ms", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("uploads", T.LongType()),
+    ]
+)
+
+
+def _weekly_names(batch: DataFrame, _: int) -> DataFrame:
+    return batch.select(
+        week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("name"), F.lit(1).alias("uploads")
+    )
+
+
 def refresh_unique_uploaders_weekly(
     uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY
 ) -> RunResult:
     """Distinct uploader names and named uploads per week, from the stream.
 
-    The state holds one count per (week, name), so a name seen again in a later
-    batch adds no uploader; the per-week totals are derived from it.
+    Stored are counts per (week, name), so a name seen again in a later batch
+    adds no uploader; the per-week totals are derived from them.
     """
     rows = uploads.filter(kept_condition(policy) & named_condition() & F.col("date").isNotNull())
-    pairs = rows.groupBy(week_start_ms("date").alias("bucket_ms"), "changed_by_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    table, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _counted("bucket_ms", "name"), _weekly_names)
 
-    def publish(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("bucket_ms").agg(
-            F.count(F.lit(1)).alias("uploaders"), F.sum("n").cast("bigint").alias("uploads")
+    def per_week(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("bucket_ms").agg(
+            F.count(F.lit(1)).alias("uploaders"), F.sum("uploads").cast("bigint").alias("uploads")
         )
 
-    return _counting_job(pairs, location, publish, UNIQUE_WEEKLY_SCHEMA)
+    return RunResult(n > 0, n, batches, _stored_result(table, location, UNIQUE_WEEKLY_SCHEMA, per_week))
 
 
 UPLOADER_COUNTS_SCHEMA = T.StructType(
@@ -193,16 +226,15 @@ UPLOADER_COUNTS_SCHEMA = T.StructType(
 
 
 def refresh_uploader_counts(uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY) -> RunResult:
-    """Per (release, name) running totals; only pairs at or above the minimum are stored."""
-    rows = uploads.filter(kept_condition(policy) & named_condition())
-    counts = rows.groupBy(
-        release_of("distribution").alias("release"), F.col("changed_by_name").alias("name")
-    ).agg(F.count(F.lit(1)).alias("uploads"))
+    """Per (release, name) running totals; pairs below the minimum are kept but not returned."""
 
-    def publish(batch: DataFrame) -> DataFrame:
-        return batch.filter(F.col("uploads") >= F.lit(policy.min_uploads))
+    def parts(batch: DataFrame, _: int) -> DataFrame:
+        name = F.col("changed_by_name").alias("name")
+        return batch.select(release_of("distribution").alias("release"), name, F.lit(1).alias("uploads"))
 
-    return _counting_job(counts, location, publish, UPLOADER_COUNTS_SCHEMA)
+    rows = uploads.filter(kept_condition(policy) & named_condition())
+    table, n, batches = _gather(rows, location, UPLOADER_COUNTS_SCHEMA, _counted("release", "name"), parts)
+    return RunResult(n > 0, n, batches, min_uploads(table.read(), policy.min_uploads))
 
 
 WEEKLY_AFFILIATION_SCHEMA = T.StructType(
@@ -219,27 +251,19 @@ def refresh_weekly_affiliation(
 ) -> RunResult:
     """Weekly sponsor and community uploads from the stream, labelled by a stored people table.
 
-    The state counts uploads per (week, name).  The sponsor names are read from
-    ``people`` once per run, stored in the checkpoint folder, and applied to the
-    whole state at publication, so a newer people table relabels all history.
+    Stored are counts per (week, name).  The labels are applied to all of them after each
+    run that found uploads, so a newer people table relabels all history.
     """
-    shared_root(uploads.sparkSession)
-    sponsors = people.filter(F.col("affiliation") == F.lit(policy.sponsor_label)).select(
-        F.col("name").alias("_sponsor_name")
-    ).distinct().checkpoint(eager=True)
     rows = uploads.filter(kept_condition(policy) & F.col("date").isNotNull())
-    pairs = rows.groupBy(week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("_name")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    label = F.when(F.col("_sponsor_name").isNotNull(), F.lit(policy.sponsor_label)).otherwise(
-        F.lit(policy.community_label)
-    )
+    table, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _counted("bucket_ms", "name"), _weekly_names)
 
-    def publish(batch: DataFrame) -> DataFrame:
-        joined = batch.join(sponsors, F.col("_name") == F.col("_sponsor_name"), "left")
-        return joined.groupBy("bucket_ms", label.alias("affiliation")).agg(F.sum("n").cast("bigint").alias("uploads"))
+    def labelled(counts: DataFrame) -> DataFrame:
+        joined = counts.join(sponsor_names(people, policy), F.col("name") == F.col("_sponsor_name"), "left")
+        return joined.groupBy("bucket_ms", affiliation_label(policy).alias("affiliation")).agg(
+            F.sum("uploads").cast("bigint").alias("uploads")
+        )
 
-    return _counting_job(pairs, location, publish, WEEKLY_AFFILIATION_SCHEMA)
+    return RunResult(n > 0, n, batches, _stored_result(table, location, WEEKLY_AFFILIATION_SCHEMA, labelled))
 
 
 NEWCOMER_SCHEMA = T.StructType(
@@ -252,11 +276,6 @@ NEWCOMER_SCHEMA = T.StructType(
 )
 
 
-def _previous(table: VersionedTable, batch_id: int) -> DataFrame:
-    older = table.version_before(batch_id)
-    return table.read(older) if older is not None else table.spark.createDataFrame([], table.schema)
-
-
 def _first_upload(rows: DataFrame) -> DataFrame:
     """Per name: earliest (date, release) with NULL releases last, and the earliest batch."""
     pick = F.min(F.struct("first_at", F.col("first_release").isNull().alias("_null"), "first_release"))
@@ -272,23 +291,18 @@ def refresh_newcomers(uploads: DataFrame, location: str, policy: Policy = DEFAUL
     Merging keeps minima only, so applying a batch twice changes nothing, and an
     older row arriving late moves ``first_at`` back but not ``seen_in_batch``.
     """
-    spark = uploads.sparkSession
-    table = VersionedTable(spark, f"{location}/table", NEWCOMER_SCHEMA)
     rows = uploads.filter(kept_condition(policy) & named_condition() & F.col("date").isNotNull())
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        fresh = batch.select(
+    def parts(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.select(
             F.col("changed_by_name").alias("name"),
             F.col("date").alias("first_at"),
             release_of("distribution").alias("first_release"),
             F.lit(batch_id).cast("bigint").alias("seen_in_batch"),
         )
-        table.write(_first_upload(_previous(table, batch_id).unionByName(fresh)), batch_id)
 
-    n, batches = _run(rows, "append", handle, f"{location}/checkpoint")
-    return RunResult(n > 0, n, batches, table.read_or_empty())
+    table, n, batches = _gather(rows, location, NEWCOMER_SCHEMA, _first_upload, parts)
+    return RunResult(n > 0, n, batches, table.read())
 
 
 IDENTITY_SCHEMA = T.StructType(
@@ -300,6 +314,15 @@ IDENTITY_SCHEMA = T.StructType(
 )
 
 
+#: People as decided in a batch; the latest decision counts.
+_DECIDED_SCHEMA = T.StructType([*PEOPLE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
+
+def _latest_decision(rows: DataFrame) -> DataFrame:
+    decided = F.max_by(F.struct(*[c for c in _DECIDED_SCHEMA.fieldNames() if c != "name"]), "batch")
+    return rows.groupBy("name").agg(decided.alias("_decided")).select("name", "_decided.*")
+
+
 def upsert_people(
     uploads: DataFrame,
     directory: Directory,
@@ -311,65 +334,45 @@ def upsert_people(
 
     Each batch adds its identity counts to a stored identity table, then decides
     again only the names the batch touches, from all of their identities: a new
-    address can change which account rule 3 reads.  Other people's rows are
-    carried over unchanged.  Both tables are versioned by batch id, so a batch
-    re-executed after a crash resumes where it stopped instead of adding twice.
+    address can change which account rule 3 reads.  Only those people are written.
     """
     spark = uploads.sparkSession
-    identities = VersionedTable(spark, f"{location}/identities", IDENTITY_SCHEMA)
-    people_table = VersionedTable(spark, f"{location}/people", PEOPLE_SCHEMA)
+    identities = MergedTable(spark, f"{location}/identities", IDENTITY_SCHEMA, _counted("name", "email"))
+    people = MergedTable(spark, f"{location}/people", _DECIDED_SCHEMA, _latest_decision)
     rows = uploads.filter(kept_condition(policy) & named_condition())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch shrinks to its identities once; both steps below read those.
-        batch = batch.groupBy("changed_by_name", "changed_by_email").agg(F.count(F.lit(1)).alias("n")).persist()
+        found = batch.groupBy("changed_by_name", "changed_by_email").agg(F.count(F.lit(1)).alias("n"))
+        found = found.toDF(*IDENTITY_SCHEMA.fieldNames()).persist()
         try:
-            merge(batch, batch_id)
+            identities.add(found, batch_id)
+            touched = identities.read().join(found.select("name").distinct(), "name", "left_semi")
+            decided = ppl.classify_identities(touched, directory, manual_names, policy)
+            people.add(decided.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
         finally:
-            batch.unpersist()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not identities.has(batch_id):
-            added = batch.toDF(*IDENTITY_SCHEMA.fieldNames())
-            merged = _previous(identities, batch_id).unionByName(added).groupBy("name", "email").agg(
-                F.sum("uploads").cast("bigint").alias("uploads")
-            )
-            identities.write(merged, batch_id)
-        if people_table.has(batch_id):
-            return
-        current = identities.read(batch_id)
-        touched = batch.select(F.col("changed_by_name").alias("name")).distinct()
-        redo = ppl.classify_identities(current.join(touched, "name", "left_semi"), directory, manual_names, policy)
-        kept = _previous(people_table, batch_id).join(touched, "name", "left_anti")
-        people_table.write(kept.unionByName(redo.select(*PEOPLE_SCHEMA.fieldNames())), batch_id)
-
-    n, batches = _run(rows, "append", handle, f"{location}/checkpoint")
-    return RunResult(n > 0, n, batches, people_table.read_or_empty())
+            found.unpersist()
 
+    n, batches = _run(rows, handle, f"{location}/checkpoint")
+    return RunResult(n > 0, n, batches, people.read().select(*PEOPLE_SCHEMA.fieldNames()))
 
-def upsert_weekly_counts(uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY) -> RunResult:
-    """Adds each batch's weekly component counts to the stored table (NULL week included).
 
-    A batch already stored under its id is skipped, so each batch counts once.
-    """
-    spark = uploads.sparkSession
-    table = VersionedTable(spark, f"{location}/table", WEEKLY_COMPONENT_SCHEMA)
-    rows = uploads.filter(kept_condition(policy))
+def _latest_change(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*[c for c in UPLOAD_CHANGES_SCHEMA.fieldNames() if c != "upload_id"]))
+    columns = [F.col("upload_id") if c == "upload_id" else F.col(f"_latest.{c}") for c in UPLOAD_CHANGES_SCHEMA.fieldNames()]
+    return rows.groupBy("upload_id").agg(latest.alias("_latest")).select(*columns)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        added = require_components(
-            batch.groupBy(week_start_ms("date").alias("bucket_ms"), "component").agg(F.count(F.lit(1)).alias("uploads")),
-            policy.components,
-        )
-        merged = _previous(table, batch_id).unionByName(added).groupBy("bucket_ms", "component").agg(
-            F.sum("uploads").cast("bigint").alias("uploads")
-        )
-        table.write(merged, batch_id)
 
-    n, batches = _run(rows, "append", handle, f"{location}/checkpoint")
-    return RunResult(n > 0, n, batches, table.read_or_empty())
+def merge_upload_changes(changes: DataFrame, location: str) -> RunResult:
+    """The uploads as their latest change left them, from a stream of change files.
+
+    Of an upload's changes the one with the greatest change_id counts, in whatever order
+    they arrive and however often.  Withdrawals stay stored, so an older change that comes
+    late brings nothing back; they are left out of the result.
+    """
+    table, n, batches = _gather(changes, location, UPLOAD_CHANGES_SCHEMA, _latest_change, lambda batch, _: batch)
+    current = table.read().filter(~F.col("kind").eqNullSafe(F.lit("withdraw")))
+    return RunResult(n > 0, n, batches, current.select("upload_id", "change_id", *UPLOADS_SCHEMA.fieldNames()))
 
 
 def backfill_weekly_components(
@@ -431,3 +434,8 @@ FROM (SELECT *, min(date) OVER (PARTITION BY changed_by_name) AS first_at_w
 GROUP BY 1
 """
 PEOPLE_UPSERT_SQL = f"WITH {sqltext.PEOPLE_CTES} SELECT name, emails, uploads, affiliation, reason FROM people"
+UPLOAD_CHANGES_MERGE_SQL = """
+SELECT upload_id, change_id, source, version, date, distribution, component, changed_by_name, changed_by_email
+FROM (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY change_id DESC) AS place FROM upload_changes)
+WHERE place = 1 AND kind IS DISTINCT FROM 'withdraw'
+"""

@@ -9,6 +9,7 @@ import duckdb
 
 TABLES = (
     "uploads",
+    "upload_changes",
     "load_log",
     "release_series",
     "freeze_dates",

@@ -3,8 +3,8 @@
 import pytest
 
 from archivepulse import jobs
-from archivepulse.operators import affiliation, filters, people, quality, rankings, releases, weekly
-from archivepulse.plans import report
+from archivepulse.operators import affiliation, filters, packages, people, quality, rankings, releases, retention, spellings, weekly
+from archivepulse.plans import ordered_tables, report
 from archivepulse.sources import ingest
 from archivepulse.streaming import refresh
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
@@ -86,6 +86,13 @@ CASES = {
     "new_uploader_stream": (jobs.new_uploader_stream, refresh.NEW_UPLOADER_ONE_BATCH_SQL),
     "people_upsert": (jobs.people_upsert, refresh.PEOPLE_UPSERT_SQL),
     "weekly_counts_upsert": (jobs.weekly_counts_upsert, refresh.WEEKLY_COUNTS_UPSERT_SQL),
+    "affiliation_rule_impact": (jobs.affiliation_rule_impact, people.AFFILIATION_RULE_IMPACT_SQL),
+    "name_spellings": (jobs.name_spellings, spellings.NAME_SPELLINGS_SQL),
+    "uploader_retention": (jobs.uploader_retention, retention.UPLOADER_RETENTION_SQL),
+    "rebuild_adjusted_ranking": (jobs.rebuild_adjusted_ranking, rankings.REBUILD_ADJUSTED_RANKING_SQL),
+    "package_dependence": (jobs.package_dependence, packages.PACKAGE_DEPENDENCE_SQL),
+    "ordered_report_tables": (jobs.ordered_report_tables, ordered_tables.ORDERED_REPORT_TABLES_SQL),
+    "upload_changes_merge": (jobs.upload_changes_merge, refresh.UPLOAD_CHANGES_MERGE_SQL),
     "weekly_component_backfill": (jobs.weekly_component_backfill, refresh.WEEKLY_COMPONENT_REFRESH_SQL),
 }
 

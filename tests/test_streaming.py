@@ -7,8 +7,8 @@ from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, weekly
 from archivepulse.functions.columns import WEEK_MS
-from archivepulse.sources.store import VersionedTable
-from archivepulse.sources.tables import UPLOADS_SCHEMA, load_inputs
+from archivepulse.sources.store import FAN_IN, MergedTable, VersionedTable
+from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, load_inputs
 from archivepulse.streaming import refresh
 from tests.compare import diff, rows_of_spark
 
@@ -128,3 +128,28 @@ def test_a_run_counts_all_its_batches(spark, tmp_path):
     result = refresh.upsert_weekly_counts(stream, f"{tmp_path}/state")
     assert (result.input_rows, result.batches) == (120, 120)
     assert result.table.first().uploads == 120
+
+
+def test_upload_changes_in_any_order(spark, tmp_path):
+    # Made-up changes: 1 is withdrawn and an older change comes late, 2 is only corrected, 3 comes back.
+    changes = [(5, 1, "withdraw"), (2, 2, "correct"), (7, 3, "withdraw"), (1, 1, "add"), (8, 3, "correct"), (2, 2, "correct"), (4, 1, "correct")]
+    for change_id, upload_id, kind in changes:
+        columns = (None,) * 7 if kind == "withdraw" else (f"p{change_id}", None, None, None, "main", "A", "a@x.org")
+        row = spark.createDataFrame([(change_id, upload_id, kind, *columns)], UPLOAD_CHANGES_SCHEMA)
+        row.write.mode("append").parquet(f"{tmp_path}/feed")
+        stream = refresh.upload_stream(spark, f"{tmp_path}/feed", schema=UPLOAD_CHANGES_SCHEMA)
+        result = refresh.merge_upload_changes(stream, f"{tmp_path}/state")
+    assert sorted((r.upload_id, r.change_id, r.source) for r in result.table.collect()) == [(2, 2, "p2"), (3, 8, "p8")]
+
+
+def test_merged_table_reads_few_parts_and_adds_a_batch_once(spark, tmp_path):
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, f"{tmp_path}/t", spark.createDataFrame([], "id long, n long").schema, merge)
+    assert table.read().count() == 0 and table.newest() is None
+    for batch in range(FAN_IN + 2):
+        for _ in range(2):
+            table.add(spark.createDataFrame([(batch % 3, 1)], "id long, n long"), batch)
+    assert sum(r.n for r in table.read().collect()) == FAN_IN + 2
+    assert len(table.read().inputFiles()) < FAN_IN and table.newest() == FAN_IN + 1
