@@ -38,7 +38,7 @@ _LAST = np.iinfo(np.int64).max
 
 
 #: Columns of packed cut strings and of packed finds.
-_CUTS = [("id", "<i8"), ("tag", "<u2"), ("first", "<u4"), ("starts", "u1"), ("left", "u1"), ("known", "?")]
+_CUTS = [("id", "<i8"), ("tag", "<u2"), ("first", "<u4"), ("starts", "u1"), ("left", "u1")]
 _FINDS = [("id", "<i8"), ("tag", "<u2"), ("first", "<u4"), ("bits", "<u8")]
 
 
@@ -180,9 +180,13 @@ def _shared_anchors(lists: pa.Table) -> pa.Table:
 
 
 def _cut(length: int, groups: int) -> Callable:
-    """Cuts one part's texts at their shared anchors and packs the strings by anchor group."""
+    """Cuts one part's texts at their shared anchors and packs the strings by anchor group.
+
+    Repeats found on the way are packed for the part itself, under the number -1 - part.
+    """
 
     def run(docs: pa.Table, lists: pa.Table) -> pa.Table:
+        home = -1 - docs.column("part")[0].as_py()
         shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_unpack_sorted(b.as_py()) for b in lists.column("anchors"))]))
         found, blobs = [], []
         for batch in pieces(iter(docs.to_batches()), "text", CUT_BYTES):
@@ -196,22 +200,27 @@ def _cut(length: int, groups: int) -> Callable:
             ids = _ids(batch)[row]
             tag = batch.column("tag").to_numpy(zero_copy_only=False)[row]
             # A string that a smaller document of this batch holds whole is a repeat already.
-            # Its bytes stay here, so a passage in very many documents leaves each task once.
+            # It goes no further, so a passage in very many documents leaves each task once.
             whole = run_hashes(data, first, first + starts + length - 1)
             order = np.lexsort((ids, whole))
             leads = np.flatnonzero(np.r_[True, whole[order][1:] != whole[order][:-1]])
             least = np.repeat(ids[order][leads], np.diff(np.r_[leads, len(order)]))
             known = np.zeros(len(first), bool)
             known[order] = ids[order] > least
-            group = (hashes % np.uint64(groups)).astype(np.int64)
+            columns = [ids, tag, first - rows[row], starts, anchor - first]
+            if known.any():
+                bits = (np.uint64(1) << starts[known].astype(np.uint64)) - np.uint64(1)
+                finds = [*(c[known] for c in columns[:3]), bits]
+                found.append(np.array([home]))
+                blobs.append(_pack([c.astype(k) for c, (_, k) in zip(finds, _FINDS, strict=True)]))
+            sent = np.flatnonzero(~known)
+            group = (hashes[sent] % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True])
-            columns = [ids, tag, first - rows[row], starts, anchor - first, known]
             found.append(group[order[edges[:-1]]])
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                own = order[low:high]
-                sent = own[~known[own]]
-                body = _gather(data, first[sent], starts[sent] + length - 1)
+                own = sent[order[low:high]]
+                body = _gather(data, first[own], starts[own] + length - 1)
                 blobs.append(_pack([*(c[own].astype(k) for c, (_, k) in zip(columns, _CUTS, strict=True)), body]))
         numbers = np.concatenate([np.zeros(0, np.int64), *found])
         return pa.table({"part": pa.array(numbers), "cuts": pa.array(blobs, pa.binary())})
@@ -280,28 +289,32 @@ def repeated_starts(ids: np.ndarray, left: np.ndarray, sizes: np.ndarray, data:
 
 
 def _sort_group(length: int, parts: int) -> Callable:
-    """Finds the repeats among the strings of one anchor group and packs them by document part."""
+    """Finds the repeats among the strings of one anchor group and packs them by document part.
+
+    What a part has found itself passes through.
+    """
 
     def run(cuts: pa.Table) -> pa.Table:
+        group = cuts.column("part")[0].as_py()
+        if group < 0:
+            home = pa.array([-1 - group] * cuts.num_rows, pa.int64())
+            return pa.table({"part": home, "finds": cuts.column("cuts")})
         unpacked = [_unpack(blob.as_py(), _CUTS) for blob in cuts.column("cuts")]
-        ids, tag, first, starts, left, known, data = (np.concatenate(c) for c in zip(*unpacked, strict=True))
+        ids, tag, first, starts, left, data = (np.concatenate(c) for c in zip(*unpacked, strict=True))
         del unpacked
-        bits = np.where(known, (np.uint64(1) << starts.astype(np.uint64)) - np.uint64(1), np.uint64(0))
-        sent = np.flatnonzero(~known)
-        sizes = starts[sent].astype(np.int64) + length - 1
+        bits = np.zeros(len(ids), np.uint64)
+        sizes = starts.astype(np.int64) + length - 1
         offsets = np.r_[0, np.cumsum(sizes)[:-1]]
-        if len(sent):
-            # Anchors of a single document cannot hold a repeat.
-            anchors = _gram_hashes(data, offsets + left[sent])
-            order = np.argsort(anchors, kind="stable")
-            runs = np.flatnonzero(np.r_[True, anchors[order][1:] != anchors[order][:-1]])
-            own = ids[sent][order]
-            mixed = np.minimum.reduceat(own, runs) < np.maximum.reduceat(own, runs)
-            kept = np.sort(order[np.repeat(mixed, np.diff(np.r_[runs, len(order)]))])
-            if len(kept):
-                body = _gather(data, offsets[kept], sizes[kept])
-                at = sent[kept]
-                bits[at] = repeated_starts(ids[at], left[at], sizes[kept], body, length)
+        # Anchors of a single document cannot hold a repeat.
+        anchors = _gram_hashes(data, offsets + left)
+        order = np.argsort(anchors, kind="stable")
+        runs = np.flatnonzero(np.r_[True, anchors[order][1:] != anchors[order][:-1]])
+        own = ids[order]
+        mixed = np.minimum.reduceat(own, runs) < np.maximum.reduceat(own, runs)
+        kept = np.sort(order[np.repeat(mixed, np.diff(np.r_[runs, len(order)]))])
+        if len(kept):
+            body = _gather(data, offsets[kept], sizes[kept])
+            bits[kept] = repeated_starts(ids[kept], left[kept], sizes[kept], body, length)
         found = np.flatnonzero(bits)
         part = ids[found] % parts
         order = np.argsort(part, kind="stable")
