@@ -502,11 +502,12 @@ def _report(spark: SparkSession, root: str, location: str) -> report_plan.Report
 
 
 def activity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the whole report, writes it as one JSON document and returns it."""
+    """Builds the whole report, writes it as one JSON document and returns the document's lines in order."""
     location = fresh_location(spark, "report")
-    document = report_plan.report_document(_report(spark, root, location), POLICY)
-    report_plan.write_report(document, f"{location}/data.json")
-    return spark.read.text(f"{location}/data.json").select(F.col("value").alias("report"))
+    report_plan.report_lines(_report(spark, root, location), POLICY).write.parquet(f"{location}/lines")
+    lines = spark.read.parquet(f"{location}/lines")
+    report_plan.write_report(lines, f"{location}/data.json")
+    return report_plan.in_document_order(lines)
 
 
 def ordered_report_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivepulse.functions import sqltext
@@ -90,13 +90,20 @@ def _pair_series(weekly_df: DataFrame, key: str, keys: Sequence[str] | None = No
     )
 
 
-def report_document(report: Report, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row, one column ``report``: the whole report as a JSON document.
+def _json_text(column: Column) -> Column:
+    """A string column as quoted JSON strings."""
+    listed = F.to_json(F.array(column))
+    return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
-    Sections are aggregated results (weeks x keys, releases, ranked pairs), each
-    folded into one value by a scalar subquery.  Nulls are written explicitly
-    and a NULL release is keyed "null".  This single row exists for the report's
-    file format; the long-form tables are the scalable way to consume results.
+
+def report_lines(report: Report, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The whole report as the lines of one JSON document: (section, release, name, report).
+
+    In the order of the first three columns the lines make up the document.  The first
+    line holds the sections whose size is fixed by the calendar: weeks x keys and
+    releases, each folded into one value by a scalar subquery.  Every uploader of a
+    release then has a line, so no task holds them all.  Nulls are written explicitly
+    and a NULL release is keyed "null".
     """
     spark = report.people.sparkSession
     comp = _pair_series(report.by_component, "component", policy.components)
@@ -108,49 +115,56 @@ def report_document(report: Report, policy: Policy = DEFAULT_POLICY) -> DataFram
             F.create_map().cast("map<string,array<array<bigint>>>"),
         )
     ).scalar()
-    pairs = report.uploader_counts.groupBy(F.coalesce(F.col("release"), F.lit("null")).alias("release")).agg(
-        F.array_sort(F.collect_list(F.struct("name", "uploads"))).alias("lst")
-    )
-    pairs = pairs.select(
-        "release",
-        F.transform("lst", lambda e: F.array(e["name"].cast("variant"), e["uploads"].cast("variant"))).alias("pairs"),
-    )
-    top = pairs.select(
-        F.coalesce(
-            F.map_from_entries(F.collect_list(F.struct("release", "pairs"))),
-            F.create_map().cast("map<string,array<array<variant>>>"),
-        )
-    ).scalar()
-    cal = report.calendar.select(
-        F.struct(
-            F.col("position"),
-            F.struct(
-                "name",
-                F.col("opened_ms").alias("opened"),
-                F.col("released_ms").alias("released"),
-                F.col("freeze_ms").alias("freeze"),
-            ).alias("r"),
-        ).alias("e")
-    )
     # Oldest first, as the calendar is listed in reverse.
-    release_list = cal.select(
-        F.transform(F.array_sort(F.collect_list("e"), lambda a, b: F.when(a["position"] > b["position"], -1).when(a["position"] < b["position"], 1).otherwise(0)), lambda x: x["r"])
-    ).scalar()
+    dates = F.struct(
+        "name", F.col("opened_ms").alias("opened"), F.col("released_ms").alias("released"), F.col("freeze_ms").alias("freeze")
+    )
+    listed = report.calendar.select(F.struct((-F.col("position")).alias("place"), dates.alias("dates")).alias("entry"))
+    release_list = listed.select(F.transform(F.array_sort(F.collect_list("entry")), lambda e: e["dates"])).scalar()
     meta = report.freshness.select(
         F.struct(F.col("upload_history_ms").alias("uploads_updated"), F.col("affiliations_ms").alias("affiliations_updated"))
     ).scalar()
-    doc = F.struct(
-        meta.alias("meta"),
-        by_component.alias("by_component"),
-        by_affiliation.alias("by_affiliation"),
-        release_list.alias("releases"),
-        top.alias("top_uploaders"),
+    head = F.to_json(
+        F.struct(
+            meta.alias("meta"),
+            by_component.alias("by_component"),
+            by_affiliation.alias("by_affiliation"),
+            release_list.alias("releases"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    none = F.lit(None).cast("string")
+    opening = F.concat(F.substr(head, F.lit(1), F.length(head) - 1), F.lit(',"top_uploaders":{'))
+
+    counts = report.uploader_counts.groupBy(F.coalesce("release", F.lit("null")).alias("release"), "name").agg(
+        F.sum("uploads").alias("uploads")
+    )
+    ends = counts.groupBy("release").agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    lowest = counts.select(F.min("release")).scalar()
+    before = F.when(
+        F.col("name") == F.col("first"),
+        F.concat(F.when(F.col("release") == lowest, "").otherwise(","), _json_text(F.col("release")), F.lit(":[")),
+    ).otherwise(",")
+    after = F.when(F.col("name") == F.col("last"), "]").otherwise("")
+    pair = F.concat(F.lit("["), _json_text(F.col("name")), F.lit(","), F.col("uploads"), F.lit("]"))
+    uploaders = counts.join(ends, "release").select(
+        F.lit(1).alias("section"), "release", "name", F.concat(before, pair, after).alias("report")
     )
-    return spark.range(1).select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("report"))
+    frame = [
+        spark.range(1).select(F.lit(k).alias("section"), none.alias("release"), none.alias("name"), line.alias("report"))
+        for k, line in ((0, opening), (2, F.lit("}}")))
+    ]
+    return frame[0].union(uploaders).union(frame[1])
+
+
+def in_document_order(lines: DataFrame) -> DataFrame:
+    """The text of :func:`report_lines` in order, as one column ``report``."""
+    return lines.orderBy("section", "release", "name").select("report")
 
 
-def write_report(document: DataFrame, path: str) -> None:
-    document.select(F.col("report").alias("value")).write.mode("overwrite").text(path)
+def write_report(lines: DataFrame, path: str) -> None:
+    """Writes the document as text; its part files, one after the other, are the JSON document."""
+    in_document_order(lines).write.mode("overwrite").text(path)
 
 
 def dashboard_tables(report: Report, target: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

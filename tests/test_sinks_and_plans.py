@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,18 +159,27 @@ def test_identity_clusters_follow_long_chains(spark):
 def test_report_document_shape(spark, data_dir, tmp_path):
     inputs = load_inputs(spark, f"{data_dir}/odd")
     rep = report_plan.build_report(inputs, str(tmp_path / "people"))
-    doc = json.loads(report_plan.report_document(rep).first().report)
+    report_plan.write_report(report_plan.report_lines(rep), str(tmp_path / "data.json"))
+    doc = json.loads("".join(p.read_text() for p in sorted((tmp_path / "data.json").glob("part-*"))))
     assert set(doc) == {"meta", "by_component", "by_affiliation", "releases", "top_uploaders"}
     assert list(doc["by_component"]) == ["main", "universe", "multiverse", "restricted", "N/A"] or set(doc["by_component"]) == {
         "main", "universe", "multiverse", "restricted", "N/A"}
     assert any(r["released"] is None for r in doc["releases"])
     assert doc["releases"][0]["opened"] is None
-    pairs = next(iter(doc["top_uploaders"].values()))
-    assert isinstance(pairs[0][0], str) and isinstance(pairs[0][1], int)
+    counts = [(r.release or "null", r.name, r.uploads) for r in rep.uploader_counts.collect()]
+    assert sorted((r, *pair) for r, pairs in doc["top_uploaders"].items() for pair in pairs) == sorted(counts)
     total = sum(c for s in doc["by_component"].values() for _, c in s)
     assert total == sum(c for s in doc["by_affiliation"].values() for _, c in s)
 
 
+def test_report_without_uploads_is_a_document(spark, data_dir, tmp_path):
+    inputs = load_inputs(spark, f"{data_dir}/odd")
+    rep = report_plan.build_report(replace(inputs, uploads=inputs.uploads.limit(0)), str(tmp_path / "people"))
+    lines = report_plan.in_document_order(report_plan.report_lines(rep)).collect()
+    doc = json.loads("\n".join(r.report for r in lines))
+    assert doc["top_uploaders"] == {} and doc["by_affiliation"] == {} and doc["releases"]
+
+
 def test_dashboard_refresh_reports_no_change(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     inputs = load_inputs(spark, root)
