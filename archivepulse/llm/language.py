@@ -224,6 +224,11 @@ def _predict(model: Model) -> Callable:
     return run
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script; a null text holds none."""
+    return F.coalesce(F.regexp_like(text.cast("string"), F.lit(r"\p{L}")), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and ``score``; only the text is looked at.
 
@@ -235,7 +240,7 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
     rows = docs.select(
         F.struct(*kept).alias("row"),
         F.lower(text).alias("low"),
-        F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False)).alias("letters"),
+        has_letter(text).alias("letters"),
     )
     kind = rows.schema["row"].dataType.simpleString()
     found = rows.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double")

@@ -1,7 +1,7 @@
 """Prepares a training corpus: each stage takes the documents that the one before it kept.
 
-Stages return the columns they were given, except the last, which adds how many words the
-mix takes of each document.  Between stages the documents are written as Parquet.
+Stages return the columns they were given.  The first adds the language (``lang_pred`` and
+``score``), the last how many words the mix takes of each document.  Between stages the documents are written as Parquet.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from archivepulse.llm.common import ready, table
 from archivepulse.llm.contamination import contaminated_documents
 from archivepulse.llm.exact_dedup import exact_duplicates
-from archivepulse.llm.language import UNKNOWN, fit, held_out, with_language
+from archivepulse.llm.language import fit, has_letter, held_out, with_language
 from archivepulse.llm.mixing import mix_sources
 from archivepulse.llm.simhash import near_duplicates
 from archivepulse.session import fresh_location
@@ -27,10 +27,13 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: without text or without a letter."""
+    """Adds each document's language and its score; drops documents without text or without a letter.
+
+    Where no document has a label to learn from, the language stays unknown and all texts are kept.
+    """
     ready(spark)
     model = fit(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))))
-    return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return with_language(docs.where(has_letter(F.col("text"))), model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
