@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from archivepulse.llm.common import byte_table, pieces, ready, run_hashes, table, texts, words_of
 
 UNKNOWN = "und"
-#: About this many labelled rows of each language are learned from, and this much of each text.
+#: About this many labelled texts of each language are learned from, and this much of each, from any place in it.
 ROWS_PER_LANGUAGE = 400
 CHARACTERS_PER_ROW = 1500
 #: A word enters the lexicon when the sample holds it this often.
@@ -183,20 +183,23 @@ def train(sample: list[tuple[str, str]], turns: int = TURNS, seed: int = 42) ->
 
 
 def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed: int = 42) -> Model:
-    """Learns from a bounded random sample of (text, lang) rows, about as many of each language.
+    """Learns from a bounded random sample of (text, lang) rows, about as many texts of each language.
 
-    Rows without text or language teach nothing.
+    Copies of a text count once.  Rows without text or language teach nothing.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "text is not null and lang is not null"
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # The same texts and excerpts are drawn on every run, however the rows are dealt out.
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not counts:
         return train([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
-    # The same texts are drawn on every run, however the rows are dealt out.
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    excerpt = F.lower(F.substring("text", 1, CHARACTERS_PER_ROW))
+    draw = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    places = F.greatest(F.length("text") - CHARACTERS_PER_ROW, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("draw"), places).cast("int") + 1
+    excerpt = F.lower(F.substring("text", start, F.lit(CHARACTERS_PER_ROW)))
     sample = rows.where(draw < F.get(F.map_values(F.map_filter(share, lambda k, _: k == F.col("lang"))), F.lit(0)))
     found = sample.select(excerpt.alias("text"), "lang").distinct().limit(2 * rows_per_language * len(counts))
     return train(sorted((r["text"], r["lang"]) for r in found.collect()))

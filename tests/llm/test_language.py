@@ -54,3 +54,19 @@ def test_nothing_to_learn_from(spark):
     assert with_language(none, fit(none)).count() == 0
     one = spark.createDataFrame([(1, "abc", None)], none.schema)
     assert with_language(one, fit(one)).first().lang_pred == "und"
+
+
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    monkeypatch.setattr("archivepulse.llm.language.train", lambda sample: sample)
+    rows = [("copy", "xa")] * 5000 + [(f"text {k}", "xa") for k in range(400)] + [(f"other {k}", "yo") for k in range(20)]
+    sample = fit(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=100)
+    assert 60 < sum(lang == "xa" for _, lang in sample) < 140
+    assert sum(lang == "yo" for _, lang in sample) == 20
+
+
+def test_every_part_of_a_text_can_be_learned_from(spark, monkeypatch):
+    monkeypatch.setattr("archivepulse.llm.language.train", lambda sample: sample)
+    rows = [(f"{k:03d}" + "a" * 3000 + "b" * 3000 + "end", "xa") for k in range(100)]
+    sample = [t for t, _ in fit(spark.createDataFrame(rows, "text string, lang string"))]
+    assert {len(t) for t in sample} == {1500}
+    assert any("a" not in t for t in sample) and any("b" not in t for t in sample)
