@@ -1,10 +1,10 @@
-"""Finds licence notices in texts: named licences, and blocks that contain a known notice.
+"""Finds licence notices in texts: named licences, and word windows that contain a known notice.
 
 Notices are matched by an exact set-similarity join.  Tokens are ordered from rare to
-frequent over the whole corpus.  A block that holds enough of a notice's tokens must hold
-one of the few rarest, so only blocks with such a token are compared; length and position
-filters drop most of those before the full comparison.  Everything runs as Spark SQL
-expressions.
+frequent over the whole corpus.  A block of words that holds enough of a notice's tokens
+must hold one of the few rarest, so only blocks with such a token are compared; length and
+position filters drop most of those before the block's windows are compared one by one.
+Blocks overlap, so every window lies in one.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ NOTICES = (
     ("mit", "Released under the MIT License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
-#: Share of a notice's tokens that a block must hold.
+#: Words that tell a licence from others with like notices; a window must hold those of the notice.
+TELLING = ("apache", "creative", "gnu", "mit", "mozilla", "nc")
+#: Share of a notice's tokens that a window must hold.  The window is longer than the notice by as much.
 CONTAINMENT = 0.8
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -63,6 +65,11 @@ def _phrase_places(wide: Column, n_words: Column, phrase: str) -> tuple[Column,
     return _count(wide, key), F.when(found > 0, first), F.when(found > 0, last)
 
 
+def window_words(notice: str, containment: float = CONTAINMENT) -> int:
+    """How many words in a row are compared with a notice."""
+    return math.ceil(len(re.sub(_BREAKS, " ", notice.lower()).split()) / containment - 1e-9)
+
+
 def _ordered_vocabulary(words: DataFrame, vocabulary: list[str]) -> list[str]:
     """The notices' tokens from rare to frequent, by the number of texts that hold them."""
     held = words.select(F.explode(F.array_intersect(F.split("spaced", " "), F.lit(vocabulary))).alias("token"))
@@ -77,23 +84,26 @@ def license_notices(
 
     Returns doc_id, n_words, n_base (places of the phrases), first_word and last_word (their
     first and last start, counted in words from 0; null without any), base_labels, labels
-    (with those of notices found in a line) and score (the largest share of a notice held
-    by a line, 1 where a phrase stands, else 0).  Labels are sorted arrays.  Null texts are
+    (with those of notices found in a window) and score (the largest share of a notice held
+    by a window, 1 where a phrase stands, else 0).  Labels are sorted arrays.  Null texts are
     empty.  Repeated rows and null ids come back as they came in; other columns are ignored.
     """
     ready(docs.sparkSession)
     low = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _UPPER, _LOWER)
     texts = docs.select(F.col("doc_id").cast("long"), low.alias("low")).withColumn("spaced", _spaced(F.col("low")))
 
-    sets = [(label, sorted(set(re.sub(_BREAKS, " ", text.lower()).split()))) for label, text in notices]
-    order = _ordered_vocabulary(texts, sorted({t for _, tokens in sets for t in tokens}))
+    sets = [
+        (label, sorted(set(re.sub(_BREAKS, " ", text.lower()).split())), window_words(text, containment))
+        for label, text in notices
+    ]
+    order = _ordered_vocabulary(texts, sorted({t for _, tokens, _ in sets for t in tokens}))
     place = {t: i for i, t in enumerate(order)}
     prefixes = []
-    for label, tokens in sets:
+    for label, tokens, window in sets:
         tokens = sorted(tokens, key=place.get)
         needed = math.ceil(containment * len(tokens) - 1e-9)
         for i, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            prefixes.append((token, label, i, needed, tokens))
+            prefixes.append((token, label, i, needed, tokens, [t for t in tokens if t in TELLING], window))
     rare = sorted({p[0] for p in prefixes}, key=place.get)
 
     n_words = F.when(F.col("spaced") == "", 0).otherwise(_count(F.col("spaced"), " ") + 1)
@@ -102,12 +112,16 @@ def license_notices(
     found = [_phrase_places(F.col("wide"), F.col("n_words"), phrase) for phrase, _ in PHRASES]
     base = [F.when(count > 0, F.lit(label)) for (count, _, _), (_, label) in zip(found, PHRASES, strict=True)]
     total = sum((F.coalesce(count, F.lit(0)) for count, _, _ in found), F.lit(0))
-    # A block is a line.  Its tokens stand in corpus order; other words only count for its length.
-    blocks = F.transform(
-        F.split("low", "\n"),
-        lambda line: F.array_intersect(F.lit(order), F.split(_spaced(line), " ")),
+    # A block is two runs of words, the second of which begins the next block.
+    run = max((window for _, _, window in sets), default=1)
+    runs = F.split(F.regexp_replace("spaced", f"((?:[^ ]++ ){{{run}}})", "$1\n"), "\n")
+    blocks = F.flatten(
+        F.transform(
+            F.array(runs),
+            lambda own: F.transform(own, lambda x, i: F.trim(F.concat(x, F.coalesce(F.get(own, i + 1), F.lit(""))))),
+        )
     )
-    blocks = F.filter(blocks, lambda b: F.arrays_overlap(b, F.lit(rare)))
+    blocks = F.filter(blocks, lambda b: F.arrays_overlap(F.split(b, " "), F.lit(rare)))
     rows = (
         texts.withColumn("n_words", n_words)
         .withColumn("wide", named)
@@ -124,22 +138,31 @@ def license_notices(
         .checkpoint()
     )
     spark = docs.sparkSession
-    kind = "token string, label string, i int, needed int, tokens array<string>"
+    kind = "token string, label string, i int, needed int, tokens array<string>, telling array<string>, window int"
     # The notices are a fixed list, so their few prefix tokens fit every task.
     prefix = F.broadcast(spark.createDataFrame(prefixes, kind))
+    # The notices' tokens in a block stand in corpus order.
     tokens = (
         rows.select("row", F.explode("blocks").alias("block"))
         .distinct()
-        .select("row", "block", F.posexplode("block").alias("j", "token"))
+        .select("row", F.split("block", " ").alias("words"))
+        .withColumn("block", F.array_intersect(F.lit(order), "words"))
+        .select("row", "words", "block", F.posexplode("block").alias("j", "token"))
     )
     rest = F.least(F.size("tokens") - F.col("i"), F.size("block") - F.col("j"))
-    shared = F.size(F.array_intersect("block", "tokens"))
+    windows = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.slice("words", k, F.col("window")))
+    windows = F.filter(windows, lambda w: F.size(F.array_except("telling", w)) == 0)
+    shared = F.array_max(F.transform(windows, lambda w: F.size(F.array_intersect(w, "tokens"))))
     matches = (
         tokens.join(prefix, "token")
         .where((F.size("block") >= F.col("needed")) & (rest >= F.col("needed")))
-        .where(shared >= F.col("needed"))
+        .where(F.size(F.array_intersect("block", "tokens")) >= F.col("needed"))
+        .select("row", "label", "words", "tokens", "telling", "window", "needed")
+        .distinct()
+        .withColumn("shared", shared)
+        .where("shared >= needed")
         .groupBy("row")
-        .agg(F.collect_set("label").alias("found"), F.max(shared / F.size("tokens")).alias("share"))
+        .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("tokens")).alias("share"))
     )
     none = F.array().cast("array<string>")
     return rows.join(matches, "row", "left").select(

@@ -1,7 +1,7 @@
 import math
 import re
 
-from archivepulse.llm.licenses import CONTAINMENT, NOTICES, PHRASES, license_notices
+from archivepulse.llm.licenses import CONTAINMENT, NOTICES, PHRASES, TELLING, license_notices, window_words
 
 from .made_rows import EMPTY, odd_documents
 
@@ -17,18 +17,19 @@ def by_hand(doc_id, text):
     places = [(k, label) for phrase, label in PHRASES for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
     labels, share = {label for _, label in places}, 0.0
     base = sorted(labels)
-    for line in (text or "").split("\n"):
-        for label, notice in NOTICES:
-            tokens = set(words(notice))
-            held = len(tokens & set(words(line)))
-            if held >= math.ceil(CONTAINMENT * len(tokens) - 1e-9):
+    for label, notice in NOTICES:
+        tokens, size = set(words(notice)), window_words(notice)
+        for k in range(len(own)):
+            window = set(own[k : k + size])
+            held = len(tokens & window)
+            if tokens & set(TELLING) <= window and held >= math.ceil(CONTAINMENT * len(tokens) - 1e-9):
                 labels, share = labels | {label}, max(share, held / len(tokens))
     starts = [k for k, _ in places]
     score = 1.0 if places else share
     return (doc_id, len(own), len(places), min(starts, default=None), max(starts, default=None), base, sorted(labels), score)
 
 
-def test_equals_comparison_of_every_line_with_every_notice(spark):
+def test_equals_comparison_of_every_window_with_every_notice(spark):
     docs = odd_documents(spark, seed=8)
     texts = [
         "MIT License mit license\nMIT  license", "the general public license", "xmit license", "mit\nlicense apache-license.",
@@ -50,3 +51,17 @@ def test_runs_without_python_workers(spark):
 
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], EMPTY)).count() == 0
+
+
+def test_wrapped_notices_are_found_and_like_ones_told_apart(spark):
+    texts = {
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided": ["bsd"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["mpl"],
+        "Licensed under CC BY 4.0": [],
+        "Licensed under CC\nBY-NC 4.0": ["cc-by-nc"],
+        "Released under the Apache License": ["apache"],
+        (" word" * 30).join("licensed under cc by nc 4 0".split()): [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_notices(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
