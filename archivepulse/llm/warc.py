@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own.  The reader checks each member, its record's
 length and its payload's digest.  After a failed check it searches for the next member or
-version line that holds up, goes on from there, and reports the bytes in between.
+version line that holds up, goes on from there, and reports the bytes in between.  Inside a
+member it searches the decompressed bytes, also those of a member that breaks off.
 """
 
 from __future__ import annotations
@@ -141,7 +142,10 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     end = middle + 4 + int(length)
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    http, _, payload = data[middle + 4 : end].partition(b"\r\n\r\n")
+    http, payload = b"", data[middle + 4 : end]
+    content = head.get("content-type", "").lower()
+    if content.startswith("application/http") or not content and payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
     kind, said = head.get("warc-type", ""), head.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind == "response" and said and digest(payload) != said:
         raise ValueError("wrong digest")
@@ -158,47 +162,74 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     return fields, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
-    reader, out, next_at = zlib.decompressobj(31), [], at
-    try:
-        while not reader.eof:
-            if next_at >= len(data):
-                raise ValueError("member without end")
-            out.append(reader.decompress(data[next_at : next_at + (1 << 16)]))
-            next_at += 1 << 16
-    except zlib.error as error:
-        raise ValueError("broken member") from error
-    return b"".join(out), min(next_at, len(data)) - len(reader.unused_data)
-
-
-def _records_at(data: bytes, at: int) -> tuple[list[dict], int]:
-    """All records of the member or plain record at ``at``, and where it ends."""
-    if not data.startswith(_MAGIC, at):
-        fields, end = _parse(data, at)
-        return [fields], end
-    content, end = _member(data, at)
-    found, inner = [], 0
-    while inner < len(content):
-        fields, inner = _parse(content, inner)
-        found.append(fields)
-    return found, end
+def _member(data: bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """The content of the gzip member at ``at`` and where it ends.
+
+    Of a broken or cut member, what it gives before its error, no end, and the problem.
+    """
+    reader, out, next_at, step = zlib.decompressobj(31), [], at, 1 << 16
+    while not reader.eof:
+        if next_at >= len(data):
+            return b"".join(out), None, "member without end"
+        before = reader.copy() if step > 1 else None
+        try:
+            out.append(reader.decompress(data[next_at : next_at + step]))
+        except zlib.error:
+            if before is None:
+                return b"".join(out), None, "broken member"
+            # An error takes the whole step's output with it, so that step is read again by bytes.
+            reader, step = before, 1
+            continue
+        next_at += step
+    return b"".join(out), min(next_at, len(data)) - len(reader.unused_data), None
+
+
+def _records_in(content: bytes) -> tuple[list[dict], str | None]:
+    """All readable records of a member's content, and the first problem between them."""
+    found, at, problem = [], 0, None
+    while 0 <= at < len(content):
+        try:
+            fields, at = _parse(content, at)
+            found.append(fields)
+        except ValueError as error:
+            problem = problem or str(error)
+            at = content.find(_VERSION, at + 1)
+    return found, problem
+
+
+_MARKS = re.compile(re.escape(_MAGIC) + b"|" + re.escape(_VERSION))
+
+
+def _records_at(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The records of the member or plain record at ``at``, where to go on, and the first problem."""
+    records, end, problem = [], None, None
+    if data.startswith(_MAGIC, at):
+        content, end, broken = _member(data, at)
+        records, problem = _records_in(content)
+        problem = broken or problem
+    else:
+        try:
+            fields, end = _parse(data, at)
+            records = [fields]
+        except ValueError as error:
+            problem = str(error)
+    if end is None:
+        mark = _MARKS.search(data, at + 1)
+        end = mark.start() if mark else len(data)
+    return records, end, problem
 
 
 def salvage(data: bytes) -> Iterator[Found]:
-    """Every readable record of an archive in order, and every gap between them."""
-    marks = re.compile(re.escape(_MAGIC) + b"|" + re.escape(_VERSION))
+    """Every readable record of an archive in order, and every gap between them.
+
+    A member that gives only some of its records counts as a gap too.
+    """
     at, gap, problem = 0, None, None
     while at < len(data):
-        try:
-            records, end = _records_at(data, at)
-        except ValueError as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            mark = marks.search(data, at + 1)
-            at = mark.start() if mark else len(data)
-            continue
-        if gap is not None:
+        records, end, fault = _records_at(data, at)
+        if fault and gap is None:
+            gap, problem = at, fault
+        elif not fault and gap is not None:
             yield Found(gap, at, problem=problem)
             gap = None
         for fields in records:
@@ -238,7 +269,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Columns: file, first and last byte, problem, record_type, record_id, url, refers_to,
     payload_bytes, payload_digest and payload.  A row with a ``problem`` is a quarantined
-    gap: no record could be read from those bytes, and the first failed check says why.
+    gap: those bytes gave no record, or not all that their compressed members hold, and the
+    first failed check says why.  The payload of a record that is not HTTP is its whole block.
     """
     files = ready(spark).read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(

@@ -48,3 +48,23 @@ def test_empty_file_and_table(spark, tmp_path):
     assert list(salvage(b"")) == []
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_one_bad_record_leaves_the_others_of_its_member():
+    draw = random.Random(2)
+    # Deliberately corrupted archives, made up for the test.
+    records = [record(k, "u", draw.randbytes(50_000), None, "d") for k in range(5)]
+    wrong = records[2][:-10] + b"damaged" + records[2][-3:]
+    whole = gzip.compress(b"".join([*records[:2], wrong, *records[3:]]))
+    names = lambda data: [f.fields["record_id"][-1] for f in salvage(data) if f.fields]
+    assert names(whole) == ["0", "1", "3", "4"]
+    assert [(f.first, f.last) for f in salvage(whole) if f.problem] == [(0, len(whole))]
+    member = gzip.compress(b"".join(records))
+    assert names(member[: len(member) // 2]) == ["0", "1"]
+    assert names(member[:130_000] + b"\xff" * 40_000 + member[170_000:])[:2] == ["0", "1"]
+
+
+def test_only_http_records_have_http_headers():
+    text = b"first part\r\n\r\nsecond part"
+    plain = b"WARC/1.0\r\nWARC-Type: conversion\r\nContent-Type: text/plain\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(text), text)
+    assert [f.fields["payload"] for f in salvage(plain)] == [text]
