@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,22 @@ BLOCKS = {
 }
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Elements that a following block ends even without an end tag.
-LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th"}
+_CELLS = ("td", "th")
+_ROWS = (*_CELLS, "tr")
+#: Elements that a start tag ends where they have no end tag, and the elements that shield those outside them.
+ENDED_BY = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(_CELLS, (_CELLS, ("table",))),
+    "tr": (_ROWS, ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ((*_ROWS, "tbody", "thead", "tfoot"), ("table",))),
+    "body": (("head",), ()),
+}
+#: No end tag reaches out of these, except those of the table itself.
+SHIELDS = ("table", "td", "th", "caption")
+_TABLE = {"table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"}
+#: Blocks that may stand inside a paragraph.
+_IN_PARAGRAPH = {"button", "select"}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""",
@@ -61,21 +75,73 @@ def _is_frame(name: str, attributes: str) -> bool:
     return not FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", marks)) or bool(_HIDDEN.search(attributes))
 
 
+class _Open:
+    """The open elements of a page, and how many of them are articles or frame."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, bool]] = []
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+        self.articles = self.frames = 0
+
+    def last(self, names: Iterable[str]) -> int:
+        """Place of the innermost open element of these names, or -1."""
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def add(self, name: str, frame: bool) -> None:
+        self.places.setdefault(name, []).append(len(self.stack))
+        if name in BLOCKS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((name, frame))
+        self.articles += name in ("article", "main")
+        self.frames += frame
+
+    def cut(self, place: int) -> None:
+        """Ends the element at ``place`` and all inside it."""
+        while len(self.stack) > place:
+            name, frame = self.stack.pop()
+            self.places[name].pop()
+            if name in BLOCKS:
+                self.blocks.pop()
+            self.articles -= name in ("article", "main")
+            self.frames -= frame
+
+    def ended_by_start(self, name: str) -> int:
+        """Place of the outermost element that a start tag ends, or the stack's size."""
+        ends = []
+        if name in BLOCKS and name not in _IN_PARAGRAPH:
+            ends.append((("p",), (*SHIELDS, "button")))
+        if name in ENDED_BY:
+            ends.append(ENDED_BY[name])
+        found = [self.last((n,)) for names, shields in ends for n in names if self.last((n,)) > self.last(shields)]
+        return min(found, default=len(self.stack))
+
+    def ended_by_end(self, name: str) -> int:
+        """Place of the element that an end tag ends, or the stack's size if it ends none."""
+        place = self.last((name,))
+        if name not in BLOCKS:
+            shield = self.blocks[-1] if self.blocks else -1
+        elif name in ("article", "main", "body", "html"):
+            shield = -1
+        else:
+            shield = self.last(("table",) if name in _TABLE - {"table"} else () if name == "table" else SHIELDS)
+        return place if place > shield else len(self.stack)
+
+
 def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
     """The blocks of the page's article, and (block, is frame) of all its other text."""
     article: list[str] = []
     other: list[tuple[str, bool]] = []
     parts: list[str] = []
-    inside = 0  # open article and main elements
-    skipped, depth = "", 0  # the frame element we are in, and how many of its name are open
+    opened = _Open()
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip(" ")
         parts.clear()
-        if text and inside and not skipped:
+        if text and opened.articles and not opened.frames:
             article.append(text)
         elif text:
-            other.append((text, bool(skipped)))
+            other.append((text, opened.frames > 0))
 
     at = 0
     while True:
@@ -95,24 +161,12 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
             at = found.end() if found else len(page)
             continue
         frame = not ending and name not in VOID and _is_frame(name, attributes)
-        if name in BLOCKS or frame:
+        place = opened.ended_by_end(name) if ending else opened.ended_by_start(name)
+        if name in BLOCKS or frame or any(f for _, f in opened.stack[place:]):
             close()
-        if skipped:
-            if skipped in LOOSE and name in BLOCKS:
-                skipped = ""
-            elif name == skipped:
-                depth += -1 if ending else 1
-                if not depth:
-                    skipped = ""
-                continue
-            elif ending and name in ("article", "main", "body", "html"):
-                skipped = ""
-            else:
-                continue
-        if frame:
-            skipped, depth = name, 1
-        elif name in ("article", "main"):
-            inside = max(0, inside - 1) if ending else inside + 1
+        opened.cut(place)
+        if not ending and name not in VOID:
+            opened.add(name, frame)
     close()
     return article, other
 

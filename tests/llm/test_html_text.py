@@ -1,4 +1,4 @@
-from archivepulse.llm.html_text import main_text
+from archivepulse.llm.html_text import main_text, page_blocks
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -37,3 +37,14 @@ def test_odd_markup_and_empty_table(spark):
     got = texts(spark, rows)
     assert got[3] == "a < b & c" and got[4] == ""
     assert main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_elements_inside_a_frame_element_end_nothing_outside():
+    pages = {
+        "<main>A<aside><article>card</article></aside>B</main>C": ["A", "B"],
+        "<article>A<section class=comments><article>one</article><article>two</article></section>B</article>C": ["A", "B"],
+        "<article>A<li class=ad><div>buy</div>now</li>B</article>": ["A", "B"],
+        "<article>A <span class=ad>buy <span>now</span> this</span> B</article>": ["A", "B"],
+        "<article>A<aside>never closed</article><article>B</article>": ["A", "B"],
+    }
+    assert {page: page_blocks(page)[0] for page in pages} == pages
