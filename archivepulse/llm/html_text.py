@@ -2,8 +2,9 @@
 
 Most pages mark their article, and frame elements say what they are.  Where a page marks
 no article, its host decides: the token streams of all the host's pages are put together
-in one suffix array, stretches that stand on several pages are boilerplate, and the runs
-between them are the page's own text.
+in one suffix array.  Stretches that stand on several pages are boilerplate if those pages
+have other text that differs, and the runs between them are the page's own text.  Copies of
+a page thus keep their text.
 """
 
 from __future__ import annotations
@@ -180,22 +181,25 @@ def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each page's text outside its article; ``block`` numbers them, -1 for frame text."""
+    """Tokens of each page's text outside its article; ``block`` numbers them, -1 for frame text.
+
+    ``article`` is the text of the article, null where the page marks none.
+    """
     for batch in batches:
-        tokens, blocks, bare = [], [], []
+        tokens, blocks, articles = [], [], []
         for page in batch.column("html").to_pylist():
             article, other = page_blocks(page or "")
             words = [text.split(" ") for text, _ in other]
             tokens.append([w for text in words for w in text])
             blocks.append([-1 if frame else k for k, (_, frame) in enumerate(other) for _ in words[k]])
-            bare.append(not article)
-        columns = [batch.column("page_id"), batch.column("url"), pa.array(bare)]
+            articles.append("\n".join(article) if article else None)
+        columns = [batch.column("page_id"), batch.column("url"), pa.array(articles, pa.string())]
         columns += [pa.array(tokens, pa.list_(pa.string())), pa.array(blocks, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "bare", "tokens", "block"])
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "article", "tokens", "block"])
 
 
 def _own_runs(stretch: int) -> Callable:
-    """Joins up what boilerplate leaves of the pages without an article."""
+    """Joins up what the stretches at ``repeats`` leave of the pages without an article."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,9 +213,8 @@ def _own_runs(stretch: int) -> Callable:
                     if k >= 0 and not drop:
                         kept.setdefault(k, []).append(token)
                 out.append("\n".join(" ".join(words) for words in kept.values()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], ["page_id", "url", "text"]
-            )
+            rest = [c for c in batch.schema.names if c not in ("tokens", "block", "repeats")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(out, pa.string())], [*rest, "text"])
 
     return run
 
@@ -220,39 +223,62 @@ def main_text(pages: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by line breaks and white space inside a block is one space.  A null or
-    empty page has an empty text; a null url is a host of its own.  Rows that repeat a
-    page_id count as one page when stretches are compared, and all come back.  Other
-    columns are ignored.
+    empty page has an empty text; a null url is a host of its own.  Pages of a host with
+    equal text count as one when stretches are compared, and all come back.  Other columns
+    are ignored.
     """
     ready(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), *(F.col(c).cast("string") for c in ("url", "html")))
     marked = rows.mapInArrow(_articles, "page_id long, url string, text string").where("text is not null")
 
-    streams = rows.mapInArrow(
-        _streams, "page_id long, url string, bare boolean, tokens array<string>, block array<int>"
-    )
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]*)", 1)), F.lit(""))
+    streams = (
+        rows.mapInArrow(_streams, "page_id long, url string, article string, tokens array<string>, block array<int>")
+        .withColumns({"host": host, "bare": F.isnull("article"), "other": F.xxhash64("article")})
+        .withColumn("page", F.xxhash64("host", "other", "tokens"))
+    )
     # The host's suffix array, cut after ``stretch`` tokens: equal entries are neighbours, and
     # they are summed up where they are read, so text on every page leaves each task once.
     starts = F.filter(F.sequence(F.lit(0), F.size("tokens") - stretch), lambda i: i <= F.size("tokens") - stretch)
     suffix = F.xxhash64("host", F.array_join(F.slice("tokens", F.col("at") + 1, stretch), " "))
     suffixes = (
         streams.where(F.size("tokens") >= stretch)
-        .select("page_id", "bare", host.alias("host"), "tokens", F.explode(starts).alias("at"))
-        .select("page_id", "bare", "at", suffix.alias("suffix"))
+        .select("page_id", "page", "bare", "other", "host", "tokens", F.explode(starts).alias("at"))
+        .select("page_id", "page", "bare", "other", "at", suffix.alias("suffix"))
     )
     shared = suffixes.groupBy("suffix").agg(
-        F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.max("bare").alias("bare")
+        F.min("page").alias("low"), F.max("page").alias("high"), F.max("bare").alias("bare")
     )
-    shared = shared.where("bare and low < high").select("suffix")
-    repeats = (
-        suffixes.where("bare").join(shared, "suffix", "left_semi").groupBy("page_id").agg(F.collect_set("at").alias("repeats"))
+    shared = suffixes.join(shared.where("bare and low < high").select("suffix"), "suffix", "left_semi")
+    # Both are read several times, and pages are costly to parse.
+    shared = shared.checkpoint()
+    bare = streams.where("bare").select("page_id", "page", "url", "tokens", "block").checkpoint()
+
+    def with_places(found: DataFrame, how: str) -> DataFrame:
+        places = found.groupBy(F.col("page_id").alias("of"), F.col("page").alias("same")).agg(
+            F.collect_set("at").alias("repeats"), F.collect_set("suffix").alias("suffixes")
+        )
+        return bare.join(places, F.expr("page_id <=> of and page = same"), how)
+
+    # What a page has besides its shared stretches; less than a stretch is no text of its own.
+    rest = (
+        with_places(shared.where("bare"), "inner")
+        .select("suffixes", "tokens", "block", "repeats")
+        .mapInArrow(_own_runs(stretch), "suffixes array<long>, text string")
+        .where(F.size(F.split("text", r"\s")) >= stretch)
+        .select(F.explode("suffixes").alias("suffix"), F.xxhash64("text").alias("other"))
     )
-    bare = streams.where("bare").join(
-        repeats.withColumnRenamed("page_id", "of"), F.expr("page_id <=> of"), "left"
+    boilerplate = (
+        rest.union(shared.where("not bare").select("suffix", "other"))
+        .groupBy("suffix")
+        .agg(F.min("other").alias("low"), F.max("other").alias("high"))
+        .where("low < high")
+        .select("suffix")
     )
-    own = bare.select("page_id", "url", "tokens", "block", "repeats").mapInArrow(
-        _own_runs(stretch), "page_id long, url string, text string"
+    own = (
+        with_places(shared.where("bare").join(boilerplate, "suffix", "left_semi"), "left")
+        .select("page_id", "url", "tokens", "block", "repeats")
+        .mapInArrow(_own_runs(stretch), "page_id long, url string, text string")
     )
     return marked.union(own)
 

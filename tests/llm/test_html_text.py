@@ -48,3 +48,15 @@ def test_elements_inside_a_frame_element_end_nothing_outside():
         "<article>A<aside>never closed</article><article>B</article>": ["A", "B"],
     }
     assert {page: page_blocks(page)[0] for page in pages} == pages
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    menu = "<div>home news sport weather music film food travel more</div>"
+    story = "<p>one long story that is told on two pages of this host</p>"
+    rows = [(k, "http://e.example/x", f"{menu}{story}") for k in (1, 2)]
+    rows += [(3, "http://e.example/x", f"{menu}{story}<p>seen at noon</p>")]
+    rows += [(k, "http://e.example/x", f"{menu}<p>{k} text {k} of {k} its {k} own {k}</p>") for k in (4, 5)]
+    got = texts(spark, rows)
+    assert got[1] == got[2] == "one long story that is told on two pages of this host"
+    assert got[3] == got[1] + "\nseen at noon"
+    assert got[4] == "4 text 4 of 4 its 4 own 4"
