@@ -523,13 +523,13 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- incremental jobs -------------------------------------------------------------------
-# The upload table below ``root`` is the stream's source.  With a ``location`` of its own a
-# job resumes where its last run ended; without one it starts from nothing.
+# The upload table below ``root`` is the stream's source: a folder that gains files.  With a
+# ``location`` of its own a job resumes where its last run ended; without one it starts from nothing.
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return refresh.upload_stream(spark, root, glob="uploads.parquet")
+    return refresh.upload_stream(spark, table_path(root, "uploads"))
 
 
 def weekly_component_refresh(
@@ -560,10 +560,11 @@ def uploader_counts_refresh(
 def weekly_affiliation_refresh(
     spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
 ) -> DataFrame:
-    """Weekly sponsor/community counts from the stream against the stored people table."""
+    """Weekly sponsor/community counts from the stream, labelled by the people of the whole log."""
     location = location or fresh_location(spark, "affiliation-refresh")
-    stored = store.load_or_classify(spark, f"{location}/people", lambda: _people(spark, root, policy))
-    return refresh.refresh_weekly_affiliation(_stream(spark, root), stored, location, policy).table
+    return refresh.refresh_weekly_affiliation(
+        _stream(spark, root), lambda: _people(spark, root, policy), location, policy
+    ).table
 
 
 def new_uploader_stream(
@@ -595,7 +596,7 @@ def weekly_counts_upsert(
 def upload_changes_merge(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """The uploads as the source's change feed left them, corrections and withdrawals applied."""
     prepare(spark)
-    changes = refresh.upload_stream(spark, root, glob="upload_changes.parquet", schema=UPLOAD_CHANGES_SCHEMA)
+    changes = refresh.upload_stream(spark, table_path(root, "upload_changes"), schema=UPLOAD_CHANGES_SCHEMA)
     return refresh.merge_upload_changes(changes, location or fresh_location(spark, "upload-changes")).table
 
 

@@ -39,15 +39,19 @@ def named_uploads(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     return uploads.filter(kept_condition(policy) & named_condition())
 
 
+def component_known(components: Iterable[str], column: str = "component") -> Column:
+    """True for one of ``components``; fails the job on a NULL component or any other."""
+    c = F.col(column)
+    bad = F.raise_error(F.concat(F.lit("unknown archive component: "), F.coalesce(c, F.lit("NULL"))))
+    return F.when(c.isin(list(components)), F.lit(True)).otherwise(bad)
+
+
 def require_components(df: DataFrame, components: Iterable[str], column: str = "component") -> DataFrame:
     """Fails the job on a NULL component or one outside ``components``.
 
     Written as a filter so the optimizer can never prune the check away.
     """
-    comps = list(components)
-    c = F.col(column)
-    bad = F.raise_error(F.concat(F.lit("unknown archive component: "), F.coalesce(c, F.lit("NULL"))))
-    return df.filter(F.when(c.isin(comps), F.lit(True)).otherwise(bad))
+    return df.filter(component_known(components, column))
 
 
 def min_uploads(counts: DataFrame, n: int, column: str = "uploads") -> DataFrame:

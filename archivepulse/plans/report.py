@@ -4,8 +4,8 @@ The report answers the six questions of the project: weekly uploads per
 component, sponsor staff, weekly uploads by affiliation, each release's top
 uploaders, the release calendar and data freshness.
 
-Only the people table is stored on the way.  Each series reads the few columns of
-the log that it needs and aggregates them where they are read.
+The log is read twice: once to classify the people and once for all counts together.
+Both results are stored, so every table and series derived from them reads those.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivepulse.functions import sqltext
-from archivepulse.functions.columns import epoch_ms, gmt_text
+from archivepulse.functions.columns import epoch_ms, gmt_text, release_of, week_start_ms
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, releases, weekly
+from archivepulse.operators.filters import component_known, min_uploads, named_condition
 from archivepulse.policy import DEFAULT_POLICY, Policy
+from archivepulse.session import fresh_location, path_exists
 from archivepulse.sources import store
 from archivepulse.sources.tables import Inputs
 
@@ -65,6 +67,39 @@ class Report:
     freshness: DataFrame
 
 
+REPORT_COUNTS_SCHEMA = (
+    "bucket_ms bigint, component string, affiliation string, release string, name string, uploads bigint, counted_by string"
+)
+COMPONENT, AFFILIATION, UPLOADER = "component", "affiliation", "uploader"
+
+
+def report_counts(uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The report's three counts of kept uploads from one read of the log.
+
+    Per week and component, per week and label, and per release and named uploader;
+    ``counted_by`` tells which.  Fails on an unknown component.
+    """
+    name = F.when(named_condition(), F.col("changed_by_name")).alias("name")
+    rows = aff.uploads_with_affiliation(uploads, people, policy).select(
+        week_start_ms("date").alias("bucket_ms"), "component", "affiliation", release_of("distribution").alias("release"), name
+    )
+    keys = ("bucket_ms", "component", "affiliation", "release", "name")
+    sets = [["bucket_ms", "component"], ["bucket_ms", "affiliation"], ["release", "name"]]
+    counted = rows.groupingSets([[F.col(k) for k in one] for one in sets], *keys).agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.when(F.grouping("component") == 0, COMPONENT)
+        .when(F.grouping("affiliation") == 0, AFFILIATION)
+        .otherwise(UPLOADER)
+        .alias("counted_by"),
+    )
+    known = (F.col("counted_by") != COMPONENT) | component_known(policy.components)
+    return counted.filter(known & ((F.col("counted_by") != UPLOADER) | F.col("name").isNotNull()))
+
+
+def _counted_by(counts: DataFrame, what: str, *keys: str) -> DataFrame:
+    return counts.filter(F.col("counted_by") == what).select(*keys, "uploads")
+
+
 def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLICY, refresh_people: bool = False) -> Report:
     """Composes the report from the upload log and stored or freshly classified people."""
     spark = inputs.uploads.sparkSession
@@ -74,9 +109,12 @@ def build_report(inputs: Inputs, people_path: str, policy: Policy = DEFAULT_POLI
         lambda: ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names, policy),
         refresh=refresh_people,
     )
-    by_component = weekly.weekly_by_component(inputs.uploads, policy)
-    by_affiliation = aff.weekly_by_affiliation(inputs.uploads, people, policy)
-    counts = rankings.uploader_counts(inputs.uploads, policy)
+    counted = fresh_location(spark, "report-counts")
+    report_counts(inputs.uploads, people, policy).write.partitionBy("counted_by").parquet(counted)
+    stored = spark.read.schema(REPORT_COUNTS_SCHEMA).parquet(counted)
+    by_component = _counted_by(stored, COMPONENT, "bucket_ms", "component")
+    by_affiliation = _counted_by(stored, AFFILIATION, "bucket_ms", "affiliation")
+    counts = min_uploads(_counted_by(stored, UPLOADER, "release", "name"), policy.min_uploads)
     calendar = releases.release_calendar(inputs.release_series, inputs.freeze_dates)
     fresh = freshness(inputs.load_log, store.read_people(spark, people_path), policy)
     return Report(people, by_component, by_affiliation, counts, calendar, fresh)
@@ -215,30 +253,32 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> tuple[int, int]
     return int(row["files"]), int(row["hash"])
 
 
+_BUILDS_SCHEMA = "version bigint, files bigint, fingerprint bigint"
+
+
 def refresh_dashboard(
     spark: SparkSession, sources: list[str], location: str, build
 ) -> DataFrame:
     """Rebuilds the dashboard only when a source file changed since the last run.
 
     ``build(target)`` writes the tables below ``target`` and returns their
-    summary.  The fingerprint of the sources is stored with each build; an
+    summary.  A table of finished builds holds the fingerprint of each one's sources; an
     unchanged fingerprint reports no change and leaves the tables alone.
     Returns one row: changed, version, files, fingerprint.
     """
-    from archivepulse.sources.store import VersionedTable
-
-    state = VersionedTable(spark, f"{location}/state")
+    builds = f"{location}/builds"
     files, fingerprint = source_fingerprint(spark, sources)
-    latest = state.latest_version()
-    previous = None if latest is None else state.read(latest).first()
-    changed = previous is None or (previous["files"], previous["fingerprint"]) != (files, fingerprint)
-    version = latest if not changed else (0 if latest is None else latest + 1)
+    last = None
+    if path_exists(spark, builds):
+        last = spark.read.schema(_BUILDS_SCHEMA).parquet(builds).orderBy(F.desc("version")).first()
+    changed = last is None or (last.files, last.fingerprint) != (files, fingerprint)
+    version = last.version if not changed else 0 if last is None else last.version + 1
+    tables = f"{location}/tables/v={version}"
     if changed:
-        build(f"{location}/tables/v={version}")
-        state.write(
-            spark.createDataFrame([(files, fingerprint)], "files bigint, fingerprint bigint"), version
-        )
+        build(tables)
+        done = spark.createDataFrame([(version, files, fingerprint)], _BUILDS_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(builds)
     return spark.createDataFrame(
-        [(changed, version, files, fingerprint, f"{location}/tables/v={version}")],
+        [(changed, version, files, fingerprint, tables)],
         "changed boolean, version bigint, files bigint, fingerprint bigint, tables string",
     )

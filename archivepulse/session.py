@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +41,14 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_root(spark: SparkSession) -> str:
+    """Where jobs keep what later sessions need: the configured shared folder itself.
+
+    A session's own checkpoint folder lies below it and is new each time.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)).rstrip("/")
+
+
 # Folders handed out by fresh_location in this process.
 _MADE: set[str] = set()
 
@@ -82,62 +89,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def data_files(spark: SparkSession, path: str, glob: str = "*") -> list[str]:
-    """All files at or below ``path`` that Spark's readers take, in order.
-
-    ``glob`` picks entries directly below ``path``; marker files are left out.
-    """
-    fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    found, todo = [], [fs.getFileStatus(p)]
-    while todo:
-        status = todo.pop()
-        if not status.isDirectory():
-            found.append(status.getPath().toString())
-            continue
-        top = status.getPath().equals(fs.getFileStatus(p).getPath())
-        for child in fs.listStatus(status.getPath()):
-            name = child.getPath().getName()
-            if not name.startswith(("_", ".")) and (not top or fnmatch(name, glob)):
-                todo.append(child)
-    return sorted(found)
-
-
-def modification_ms(spark: SparkSession, path: str) -> int | None:
-    """Latest modification time in epoch ms of a file or of the files in a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return None
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return int(status.getModificationTime())
-    times = [int(s.getModificationTime()) for s in fs.listStatus(p) if s.isFile()]
-    return max(times) if times else int(status.getModificationTime())
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Creates a small file atomically enough for commit markers."""
-    fs, p = _jvm_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files and folders at and below ``path``, and their bytes."""
     fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
+    found = fs.getContentSummary(p)
+    return int(found.getFileCount()), int(found.getDirectoryCount()), int(found.getLength())

@@ -1,21 +1,17 @@
-"""Durable tables: the people table, versioned stores and text sinks.
+"""Durable tables: the people table, tables filled by streams, text and JSON sinks.
 
-Stores live below a folder the caller names (on a cluster, inside the shared
-checkpoint folder).  A versioned store writes each new state to its own
-sub-folder and then a commit marker, so a crash during a write leaves the last
-committed state readable and a restarted job can simply write again.
+They live below a folder the caller names (on a cluster, inside the shared checkpoint folder).
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from archivepulse.session import list_children, new_run_id, path_exists, read_marker, write_marker
+from archivepulse.session import list_children, path_exists
 
 PEOPLE_SCHEMA = T.StructType(
     [
@@ -27,148 +23,48 @@ PEOPLE_SCHEMA = T.StructType(
     ]
 )
 
-_COMMIT = "_COMMITTED"
-_LATEST = "_LATEST"
-
-
-class VersionedTable:
-    """A Parquet table whose states are numbered versions ``v=<n>`` below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _dir(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def latest_version(self) -> int | None:
-        """The newest committed version, read from a pointer file (listing only as a fallback)."""
-        pointer = read_marker(self.spark, f"{self.root}/{_LATEST}")
-        if pointer is not None and pointer.strip().isdigit() and self.has(int(pointer)):
-            newer = int(pointer) + 1
-            if not self.has(newer):
-                return int(pointer)
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_before(self, version: int) -> int | None:
-        """The newest committed version older than ``version``."""
-        latest = self.latest_version()
-        if latest is not None and latest < version:
-            return latest
-        older = [v for v in self.versions() if v < version]
-        return older[-1] if older else None
-
-    def versions(self) -> list[int]:
-        found = []
-        for child in list_children(self.spark, self.root):
-            if child.startswith("v=") and path_exists(self.spark, f"{self._dir(int(child[2:]))}/{_COMMIT}"):
-                found.append(int(child[2:]))
-        return sorted(found)
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self._dir(version))
-
-    def read_or_empty(self) -> DataFrame:
-        df = self.read()
-        if df is not None:
-            return df
-        if self.schema is None:
-            raise ValueError(f"no committed version in {self.root} and no schema to start from")
-        return self.spark.createDataFrame([], self.schema)
-
-    def has(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self._dir(version)}/{_COMMIT}")
-
-    def write(self, df: DataFrame, version: int, note: str = "") -> None:
-        """Writes ``df`` as ``version`` (replacing an uncommitted attempt) and commits it."""
-        df.write.mode("overwrite").parquet(self._dir(version))
-        write_marker(self.spark, f"{self._dir(version)}/{_COMMIT}", note)
-        latest = read_marker(self.spark, f"{self.root}/{_LATEST}")
-        if latest is None or not latest.strip().isdigit() or int(latest) < version:
-            write_marker(self.spark, f"{self.root}/{_LATEST}", str(version))
-
-    def note(self, version: int) -> str | None:
-        return read_marker(self.spark, f"{self._dir(version)}/{_COMMIT}")
-
-
-#: So many parts of a merged table are brought together in a wider one.
-FAN_IN = 16
-
-
-class MergedTable:
-    """A Parquet table kept as parts that are merged when read, so a batch writes only its own rows.
-
-    ``merge`` brings rows with equal keys down to one.  It must give the same rows however
-    they are grouped before, as sums, minima and latest values do.  A part's folder is named
-    for the first and last batch in it.  Every 16 parts are merged into a wider one that is
-    read in their place, so few parts are read and a row is rewritten only a few times.
-    Parts count once Spark has marked them complete; each attempt has a folder of its own.
+
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Stores the rows of a stream's batch as a partition of the table at ``path``.
+
+    Spark replaces only the partitions that are written, so a batch that is run again
+    after a crash takes the place of its first attempt.
     """
+    labelled = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+    writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows of all batches, each with its ``batch``; no rows before the first."""
+    columns = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.merge = merge
-
-    def _parts(self) -> list[tuple[int, int, str]]:
-        """(first batch, last batch, folder) of complete parts that hold every batch once, widest first."""
-        names = [m for m in (re.fullmatch(r"(\d+)-(\d+)-\w+", n) for n in list_children(self.spark, self.root)) if m]
-        found: list[tuple[int, int, str]] = []
-        for first, last, name in sorted(
-            ((int(m[1]), int(m[2]), m[0]) for m in names), key=lambda part: (part[0], -part[1], part[2])
-        ):
-            folder = f"{self.root}/{name}"
-            if (not found or first > found[-1][1]) and path_exists(self.spark, f"{folder}/_SUCCESS"):
-                found.append((first, last, folder))
-        return found
-
-    def newest(self) -> int | None:
-        """The last batch stored."""
-        parts = self._parts()
-        return parts[-1][1] if parts else None
-
-    def has(self, batch: int) -> bool:
-        return any(first <= batch <= last for first, last, _ in self._parts())
-
-    def read(self, since: int = 0) -> DataFrame:
-        """The merged rows of all parts that begin with batch ``since`` or later."""
-        folders = [folder for first, _, folder in self._parts() if first >= since]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
-
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Stores the rows of a batch; a batch that is there already is left as it is."""
-        if self.has(batch):
-            return
-        self.merge(rows).write.parquet(f"{self.root}/{batch}-{batch}-{new_run_id()}")
-        width = FAN_IN
-        while (batch + 1) % width == 0:
-            first = batch + 1 - width
-            self.read(first).write.parquet(f"{self.root}/{first}-{batch}-{new_run_id()}")
-            width *= FAN_IN
+
+def _people_tables(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete people tables below ``path``, oldest first."""
+    numbers = sorted(int(n.removeprefix("written=")) for n in list_children(spark, path) if n.startswith("written="))
+    return [f for f in (f"{path.rstrip('/')}/written={n}" for n in numbers) if path_exists(spark, f"{f}/_SUCCESS")]
 
 
 def write_people(people: DataFrame, path: str) -> None:
-    """Stores the people table as Parquet; an unknown affiliation stays NULL."""
-    people.select([F.col(f.name).cast(f.dataType) for f in PEOPLE_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+    """Stores the people table as Parquet; an unknown affiliation stays NULL.
+
+    Each call fills a folder of its own below ``path`` and readers take the newest complete
+    one, so the people stay readable while others are written, and after a write that failed.
+    """
+    rows = people.select([F.col(f.name).cast(f.dataType) for f in PEOPLE_SCHEMA.fields])
+    rows.write.parquet(f"{path.rstrip('/')}/written={time.time_ns()}")
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PEOPLE_SCHEMA).parquet(path)
+    return spark.read.schema(PEOPLE_SCHEMA).parquet(_people_tables(spark, path)[-1])
 
 
 def people_exist(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(_people_tables(spark, path))
 
 
 def load_or_classify(spark: SparkSession, path: str, classify, refresh: bool = False) -> DataFrame:

@@ -11,9 +11,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from archivepulse.session import data_files, modification_ms
+from archivepulse.session import folder_size, path_exists, state_root
 
 UPLOADS_SCHEMA = T.StructType(
     [
@@ -94,6 +95,9 @@ SCHEMAS: dict[str, T.StructType] = {
 # File footers read at the same time.
 FOOTER_READERS = 16
 
+# Files found to match a schema, as listed in the shared state folder.
+_CHECKED_FILES = "path string, length bigint, modified bigint, layout string"
+
 
 class SchemaMismatch(ValueError):
     """A stored file lacks a declared column or holds it with another type."""
@@ -119,65 +123,65 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def check_parquet_files(spark: SparkSession, path: str, declared: T.StructType, glob: str = "*") -> None:
-    """Fails, naming the file, if any Parquet file below ``path`` differs from ``declared``.
-
-    Only footers are read, many at a time.  Files written alike share one layout, and
-    each layout is checked once.
-    """
+def footer_layout(spark: SparkSession, name: str) -> str:
+    """The columns a Parquet file declares, as text; only its footer is read."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(name), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+    try:
+        return reader.getFooter().getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
 
-    def layout(name: str) -> str:
-        file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(name), conf)
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
-        try:
-            return reader.getFooter().getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
-
-    names = data_files(spark, path, glob)
-    with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        samples = {text: name for name, text in zip(names, pool.map(layout, names), strict=True)}
-    for name in samples.values():
-        check_schema(spark.read.parquet(name).schema, declared, name)
-
-
-# File schemas already checked in this process, keyed by (path, format, modification time).
-_FILE_SCHEMAS: dict[tuple[str, str, int | None], T.StructType] = {}
 
-# Formats whose files carry their own schema; others are read with the declared one.
-SELF_DESCRIBING = ("parquet", "orc")
+# Sizes of folders whose files this process has checked, keyed by (path, layout).
+_SEEN: dict[tuple[str, str], tuple[int, int, int]] = {}
 
 
-def _file_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str) -> T.StructType:
-    """The schema the files at ``path`` declare themselves, read once per file state.
+def check_parquet_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Fails, naming the file, if any Parquet file at or below ``path`` differs from ``declared``.
 
-    Inferring a Parquet schema is a Spark job over the footers, so the result is
-    kept and reused until the path's modification time changes.
+    Files that matched are listed in a table in the shared state folder.  An anti join with
+    it leaves the files no job has checked yet, and only their footers are opened, many at
+    a time.  Files written alike share one layout, and each layout is compared once.  While
+    a folder keeps its number of files and its size, a session does not list it again.
     """
-    key = (path, fmt, modification_ms(spark, path))
-    found = _FILE_SCHEMAS.get(key)
-    if found is None:
-        if fmt == "parquet":
-            check_parquet_files(spark, path, declared)
-        found = spark.read.format(fmt).load(path).schema
-        _FILE_SCHEMAS[key] = found
-    return found
+    layout = declared.simpleString()
+    size = folder_size(spark, path)
+    if _SEEN.get((path, layout)) == size:
+        return
+    known = f"{state_root(spark)}/checked-files"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    modified = F.unix_micros("modificationTime").alias("modified")
+    files = files.select("path", "length", modified, F.lit(layout).alias("layout"))
+    if path_exists(spark, known):
+        files = files.join(spark.read.schema(_CHECKED_FILES).parquet(known), files.columns, "left_anti")
+    new = files.collect()
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        layouts = pool.map(lambda file: footer_layout(spark, file.path), new)
+        samples = {text: file.path for file, text in zip(new, layouts, strict=True)}
+    for name in samples.values():
+        check_schema(spark.read.parquet(name).schema, declared, name)
+    if new:
+        spark.createDataFrame(new, _CHECKED_FILES).coalesce(1).write.mode("append").parquet(known)
+    _SEEN[path, layout] = size
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Reads ``path`` with ``schema`` after checking every file's own schema against it.
+    """Reads all files at or below ``path`` with ``schema``, in sub-folders too.
 
-    The check reads only file footers, once per file state.  Timestamps stored
-    without a zone are taken as UTC instants.  Text formats carry no schema of
-    their own and are parsed with the declared one, failing on malformed rows.
+    Files that declare their own columns are compared with it first, Parquet files once each.
+    Timestamps stored without a zone are taken as UTC instants.  Text formats carry no schema
+    of their own and are parsed with the declared one, failing on malformed rows.
     """
-    if fmt not in SELF_DESCRIBING:
-        return spark.read.schema(schema).option("mode", "FAILFAST").format(fmt).load(path)
-    found = _file_schema(spark, path, schema, fmt)
-    check_schema(found, schema, path)
-    df = spark.read.schema(found).format(fmt).load(path)
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read.option("recursiveFileLookup", True)
+    if fmt == "parquet":
+        check_parquet_files(spark, path, schema)
+    elif fmt == "orc":
+        check_schema(reader.format(fmt).load(path).schema, schema, path)
+    else:
+        reader = reader.option("mode", "FAILFAST")
+    return reader.schema(schema).format(fmt).load(path)
 
 
 def table_path(root: str, name: str) -> str:

@@ -5,10 +5,9 @@ checkpoint, so a restarted job resumes after the last committed batch.  No
 watermark is used: the report has no cut-off, so a late row always counts in
 its own week.
 
-A batch is stored as one part of a merged table, under its batch id: what it adds
-to the counts, first uploads or latest changes, and nothing else.  A re-executed
-batch finds its part and adds nothing.  Results of another shape than the parts
-are derived from them once per run and stored as a numbered version.
+A batch writes what it adds to the counts, first uploads or latest changes, and nothing
+else, as its own partition of a Parquet table.  Readers group the rows of all batches.
+A batch that is run again replaces its partition.
 """
 
 from __future__ import annotations
@@ -17,18 +16,21 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from archivepulse.functions import sqltext
-from archivepulse.functions.columns import WEEK_MS, release_of, week_start_ms
+from archivepulse.functions.columns import DAY_MS, WEEK_MS, release_of, week_start_ms
 from archivepulse.operators import people as ppl
 from archivepulse.operators.affiliation import affiliation_label, sponsor_names
-from archivepulse.operators.filters import kept_condition, min_uploads, named_condition, require_components
+from archivepulse.operators.filters import kept_condition, min_uploads, named_condition
+from archivepulse.operators.rankings import release_name_counts
+from archivepulse.operators.weekly import weekly_by_component
 from archivepulse.policy import DEFAULT_POLICY, Policy
-from archivepulse.sources.store import PEOPLE_SCHEMA, MergedTable, VersionedTable
+from archivepulse.session import is_folder, path_exists, shared_root
+from archivepulse.sources.store import PEOPLE_SCHEMA, load_or_classify, read_batches, write_batch
 from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, Directory, check_parquet_files
 
 
@@ -45,18 +47,22 @@ class RunResult:
 def upload_stream(
     spark: SparkSession,
     source: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: T.StructType = UPLOADS_SCHEMA,
 ) -> DataFrame:
-    """The upload (or change) files below ``source`` as a stream; fails if one of them has another schema."""
-    check_parquet_files(spark, source, schema, glob or "*")
+    """The upload (or change) files of the table ``source`` as a stream; fails if one of them has another schema.
+
+    The table is a folder that gains files, at any depth, or a single file.
+    """
+    check_parquet_files(spark, source, schema)
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    if is_folder(spark, source):
+        return reader.option("recursiveFileLookup", True).parquet(source)
+    # Streams read folders only, so a single file is picked out of its folder.
+    folder, name = source.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 class _RowCount(StreamingQueryListener):
@@ -89,12 +95,15 @@ class _RowCount(StreamingQueryListener):
         return sum(found), len(found)
 
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> tuple[int, int]:
+def _run(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> tuple[int, int]:
     """Processes everything available now, then stops; returns (input rows, batches)."""
     spark, counter = stream.sparkSession, _RowCount()
     spark.streams.addListener(counter)
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -107,35 +116,20 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
 
 
 def _gather(
-    stream: DataFrame,
-    location: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    rows_of: Callable[[DataFrame, int], DataFrame],
-) -> tuple[MergedTable, int, int]:
-    """Adds ``rows_of(batch, batch id)`` to a merged table; returns it with the run's input rows and batches."""
-    table = MergedTable(stream.sparkSession, f"{location}/table", schema, merge)
+    stream: DataFrame, location: str, schema: T.StructType, rows_of: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int, int]:
+    """Stores ``rows_of`` each new batch; returns all stored rows and the run's input rows and batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(rows_of(batch, batch_id), batch_id)
+        write_batch(rows_of(batch), f"{location}/batches", batch_id)
 
-    return table, *_run(stream, handle, f"{location}/checkpoint")
+    n, batches = _run(stream, handle, f"{location}/checkpoint")
+    return read_batches(stream.sparkSession, f"{location}/batches", schema), n, batches
 
 
-def _counted(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def _total(counts: DataFrame, *keys: str) -> DataFrame:
     """Adds up ``uploads`` of rows with equal keys."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum("uploads").cast("bigint").alias("uploads"))
-
-
-def _stored_result(
-    table: MergedTable, location: str, schema: T.StructType, result: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``result`` of the merged rows, stored once for the newest batch."""
-    stored = VersionedTable(table.spark, f"{location}/result", schema)
-    newest = table.newest()
-    if newest is not None and not stored.has(newest):
-        stored.write(result(table.read()), newest)
-    return stored.read_or_empty()
+    return counts.groupBy(*keys).agg(F.sum("uploads").cast("bigint").alias("uploads"))
 
 
 WEEKLY_COMPONENT_SCHEMA = T.StructType(
@@ -148,14 +142,11 @@ WEEKLY_COMPONENT_SCHEMA = T.StructType(
 
 
 def _weekly_components(rows: DataFrame, location: str, policy: Policy) -> RunResult:
-    def parts(batch: DataFrame, _: int) -> DataFrame:
-        counts = batch.groupBy(week_start_ms("date").alias("bucket_ms"), "component").agg(
-            F.count(F.lit(1)).alias("uploads")
-        )
-        return require_components(counts, policy.components)
+    def counts(batch: DataFrame) -> DataFrame:
+        return weekly_by_component(batch, policy)
 
-    table, n, batches = _gather(rows, location, WEEKLY_COMPONENT_SCHEMA, _counted("bucket_ms", "component"), parts)
-    return RunResult(n > 0, n, batches, table.read())
+    stored, n, batches = _gather(rows, location, WEEKLY_COMPONENT_SCHEMA, counts)
+    return RunResult(n > 0, n, batches, _total(stored, "bucket_ms", "component"))
 
 
 def refresh_weekly_components(
@@ -173,15 +164,6 @@ def upsert_weekly_counts(uploads: DataFrame, location: str, policy: Policy = DEF
     return _weekly_components(uploads.filter(kept_condition(policy)), location, policy)
 
 
-UNIQUE_WEEKLY_SCHEMA = T.StructType(
-    [
-        T.StructField("bucket_ms", T.LongType()),
-        T.StructField("uploaders", T.LongType()),
-        T.StructField("uploads", T.LongType()),
-    ]
-)
-
-
 WEEKLY_NAME_SCHEMA = T.StructType(
     [
         T.StructField("bucket_ms", T.LongType()),
@@ -191,10 +173,9 @@ WEEKLY_NAME_SCHEMA = T.StructType(
 )
 
 
-def _weekly_names(batch: DataFrame, _: int) -> DataFrame:
-    return batch.select(
-        week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("name"), F.lit(1).alias("uploads")
-    )
+def _weekly_names(batch: DataFrame) -> DataFrame:
+    keys = [week_start_ms("date").alias("bucket_ms"), F.col("changed_by_name").alias("name")]
+    return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("uploads"))
 
 
 def refresh_unique_uploaders_weekly(
@@ -206,14 +187,11 @@ def refresh_unique_uploaders_weekly(
     adds no uploader; the per-week totals are derived from them.
     """
     rows = uploads.filter(kept_condition(policy) & named_condition() & F.col("date").isNotNull())
-    table, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _counted("bucket_ms", "name"), _weekly_names)
-
-    def per_week(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("bucket_ms").agg(
-            F.count(F.lit(1)).alias("uploaders"), F.sum("uploads").cast("bigint").alias("uploads")
-        )
-
-    return RunResult(n > 0, n, batches, _stored_result(table, location, UNIQUE_WEEKLY_SCHEMA, per_week))
+    stored, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _weekly_names)
+    per_week = _total(stored, "bucket_ms", "name").groupBy("bucket_ms").agg(
+        F.count(F.lit(1)).alias("uploaders"), F.sum("uploads").cast("bigint").alias("uploads")
+    )
+    return RunResult(n > 0, n, batches, per_week)
 
 
 UPLOADER_COUNTS_SCHEMA = T.StructType(
@@ -227,100 +205,59 @@ UPLOADER_COUNTS_SCHEMA = T.StructType(
 
 def refresh_uploader_counts(uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY) -> RunResult:
     """Per (release, name) running totals; pairs below the minimum are kept but not returned."""
-
-    def parts(batch: DataFrame, _: int) -> DataFrame:
-        name = F.col("changed_by_name").alias("name")
-        return batch.select(release_of("distribution").alias("release"), name, F.lit(1).alias("uploads"))
-
     rows = uploads.filter(kept_condition(policy) & named_condition())
-    table, n, batches = _gather(rows, location, UPLOADER_COUNTS_SCHEMA, _counted("release", "name"), parts)
-    return RunResult(n > 0, n, batches, min_uploads(table.read(), policy.min_uploads))
-
-
-WEEKLY_AFFILIATION_SCHEMA = T.StructType(
-    [
-        T.StructField("bucket_ms", T.LongType()),
-        T.StructField("affiliation", T.StringType()),
-        T.StructField("uploads", T.LongType()),
-    ]
-)
+    stored, n, batches = _gather(rows, location, UPLOADER_COUNTS_SCHEMA, lambda batch: release_name_counts(batch, policy))
+    return RunResult(n > 0, n, batches, min_uploads(_total(stored, "release", "name"), policy.min_uploads))
 
 
 def refresh_weekly_affiliation(
-    uploads: DataFrame, people: DataFrame, location: str, policy: Policy = DEFAULT_POLICY
+    uploads: DataFrame, classify: Callable[[], DataFrame], location: str, policy: Policy = DEFAULT_POLICY
 ) -> RunResult:
-    """Weekly sponsor and community uploads from the stream, labelled by a stored people table.
+    """Weekly sponsor and community uploads from the stream, labelled by the people table.
 
-    Stored are counts per (week, name).  The labels are applied to all of them after each
-    run that found uploads, so a newer people table relabels all history.
+    ``classify`` gives the people of the whole log.  It is called once in each run that found
+    uploads, since they can change anyone's label; the people are stored for runs without any.
+    Stored are counts per (week, name), so newer people relabel all history.
     """
     rows = uploads.filter(kept_condition(policy) & F.col("date").isNotNull())
-    table, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _counted("bucket_ms", "name"), _weekly_names)
-
-    def labelled(counts: DataFrame) -> DataFrame:
-        joined = counts.join(sponsor_names(people, policy), F.col("name") == F.col("_sponsor_name"), "left")
-        return joined.groupBy("bucket_ms", affiliation_label(policy).alias("affiliation")).agg(
-            F.sum("uploads").cast("bigint").alias("uploads")
-        )
-
-    return RunResult(n > 0, n, batches, _stored_result(table, location, WEEKLY_AFFILIATION_SCHEMA, labelled))
+    stored, n, batches = _gather(rows, location, WEEKLY_NAME_SCHEMA, _weekly_names)
+    people = load_or_classify(uploads.sparkSession, f"{location}/people", classify, refresh=n > 0)
+    counts = _total(stored, "bucket_ms", "name")
+    joined = counts.join(sponsor_names(people, policy), F.col("name") == F.col("_sponsor_name"), "left")
+    labelled = joined.withColumn("affiliation", affiliation_label(policy))
+    return RunResult(n > 0, n, batches, _total(labelled, "bucket_ms", "affiliation"))
 
 
-NEWCOMER_SCHEMA = T.StructType(
+FIRST_UPLOAD_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
         T.StructField("first_at", T.TimestampType()),
         T.StructField("first_release", T.StringType()),
-        T.StructField("seen_in_batch", T.LongType()),
     ]
 )
 
 
-def _first_upload(rows: DataFrame) -> DataFrame:
-    """Per name: earliest (date, release) with NULL releases last, and the earliest batch."""
+def _first_uploads(rows: DataFrame, *others: Column) -> DataFrame:
+    """Per name: earliest (date, release) with NULL releases last."""
     pick = F.min(F.struct("first_at", F.col("first_release").isNull().alias("_null"), "first_release"))
-    agg = rows.groupBy("name").agg(pick.alias("_p"), F.min("seen_in_batch").alias("seen_in_batch"))
-    return agg.select(
-        "name", F.col("_p.first_at").alias("first_at"), F.col("_p.first_release").alias("first_release"), "seen_in_batch"
+    found = rows.groupBy("name").agg(pick.alias("_p"), *others)
+    return found.select(
+        "name", F.col("_p.first_at").alias("first_at"), F.col("_p.first_release").alias("first_release"), *found.columns[2:]
     )
 
 
 def refresh_newcomers(uploads: DataFrame, location: str, policy: Policy = DEFAULT_POLICY) -> RunResult:
     """Each uploader's first upload and the batch that first held them.
 
-    Merging keeps minima only, so applying a batch twice changes nothing, and an
-    older row arriving late moves ``first_at`` back but not ``seen_in_batch``.
+    An older row arriving late moves ``first_at`` back but not ``seen_in_batch``.
     """
-    rows = uploads.filter(kept_condition(policy) & named_condition() & F.col("date").isNotNull())
-
-    def parts(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select(
-            F.col("changed_by_name").alias("name"),
-            F.col("date").alias("first_at"),
-            release_of("distribution").alias("first_release"),
-            F.lit(batch_id).cast("bigint").alias("seen_in_batch"),
-        )
-
-    table, n, batches = _gather(rows, location, NEWCOMER_SCHEMA, _first_upload, parts)
-    return RunResult(n > 0, n, batches, table.read())
-
-
-IDENTITY_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("uploads", T.LongType()),
-    ]
-)
-
-
-#: People as decided in a batch; the latest decision counts.
-_DECIDED_SCHEMA = T.StructType([*PEOPLE_SCHEMA.fields, T.StructField("batch", T.LongType())])
-
-
-def _latest_decision(rows: DataFrame) -> DataFrame:
-    decided = F.max_by(F.struct(*[c for c in _DECIDED_SCHEMA.fieldNames() if c != "name"]), "batch")
-    return rows.groupBy("name").agg(decided.alias("_decided")).select("name", "_decided.*")
+    rows = uploads.filter(kept_condition(policy) & named_condition() & F.col("date").isNotNull()).select(
+        F.col("changed_by_name").alias("name"),
+        F.col("date").alias("first_at"),
+        release_of("distribution").alias("first_release"),
+    )
+    stored, n, batches = _gather(rows, location, FIRST_UPLOAD_SCHEMA, _first_uploads)
+    return RunResult(n > 0, n, batches, _first_uploads(stored, F.min("batch").alias("seen_in_batch")))
 
 
 def upsert_people(
@@ -332,29 +269,25 @@ def upsert_people(
 ) -> RunResult:
     """Keeps the people table equal to a full classification as uploads arrive.
 
-    Each batch adds its identity counts to a stored identity table, then decides
-    again only the names the batch touches, from all of their identities: a new
-    address can change which account rule 3 reads.  Only those people are written.
+    Spark's streaming state holds each name's addresses and uploads.  A batch brings up only
+    the names it touches, with all of their addresses, since a new one can change which
+    account rule 3 reads.  Those people are decided again and stored; the latest decision counts.
     """
     spark = uploads.sparkSession
-    identities = MergedTable(spark, f"{location}/identities", IDENTITY_SCHEMA, _counted("name", "email"))
-    people = MergedTable(spark, f"{location}/people", _DECIDED_SCHEMA, _latest_decision)
-    rows = uploads.filter(kept_condition(policy) & named_condition())
+    touched = uploads.filter(kept_condition(policy) & named_condition()).groupBy("changed_by_name").agg(
+        F.collect_set("changed_by_email").alias("emails"), F.count(F.lit(1)).alias("uploads")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch shrinks to its identities once; both steps below read those.
-        found = batch.groupBy("changed_by_name", "changed_by_email").agg(F.count(F.lit(1)).alias("n"))
-        found = found.toDF(*IDENTITY_SCHEMA.fieldNames()).persist()
-        try:
-            identities.add(found, batch_id)
-            touched = identities.read().join(found.select("name").distinct(), "name", "left_semi")
-            decided = ppl.classify_identities(touched, directory, manual_names, policy)
-            people.add(decided.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
-        finally:
-            found.unpersist()
+        # A name's uploads are needed in total only, so its first address carries them all.
+        identities = batch.select(F.col("changed_by_name").alias("name"), "uploads", F.posexplode("emails").alias("place", "email"))
+        identities = identities.withColumn("uploads", F.when(F.col("place") == 0, F.col("uploads")).otherwise(0))
+        write_batch(ppl.classify_identities(identities, directory, manual_names, policy), f"{location}/batches", batch_id)
 
-    n, batches = _run(rows, handle, f"{location}/checkpoint")
-    return RunResult(n > 0, n, batches, people.read().select(*PEOPLE_SCHEMA.fieldNames()))
+    n, batches = _run(touched, handle, f"{location}/checkpoint", "update")
+    decided = read_batches(spark, f"{location}/batches", PEOPLE_SCHEMA)
+    latest = F.max_by(F.struct(*[c for c in PEOPLE_SCHEMA.fieldNames() if c != "name"]), "batch")
+    return RunResult(n > 0, n, batches, decided.groupBy("name").agg(latest.alias("_latest")).select("name", "_latest.*"))
 
 
 def _latest_change(rows: DataFrame) -> DataFrame:
@@ -370,36 +303,56 @@ def merge_upload_changes(changes: DataFrame, location: str) -> RunResult:
     they arrive and however often.  Withdrawals stay stored, so an older change that comes
     late brings nothing back; they are left out of the result.
     """
-    table, n, batches = _gather(changes, location, UPLOAD_CHANGES_SCHEMA, _latest_change, lambda batch, _: batch)
-    current = table.read().filter(~F.col("kind").eqNullSafe(F.lit("withdraw")))
+    stored, n, batches = _gather(changes, location, UPLOAD_CHANGES_SCHEMA, _latest_change)
+    current = _latest_change(stored).filter(~F.col("kind").eqNullSafe(F.lit("withdraw")))
     return RunResult(n > 0, n, batches, current.select("upload_id", "change_id", *UPLOADS_SCHEMA.fieldNames()))
 
 
+_BACKFILL_SCHEMA = T.StructType([*WEEKLY_COMPONENT_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+
+
+def _year(ms: Column) -> Column:
+    """The UTC year of an epoch millisecond, whatever the session's time zone."""
+    return F.year(F.date_from_unix_date((ms / F.lit(DAY_MS)).cast("int")))
+
+
 def backfill_weekly_components(
     uploads: DataFrame, location: str, from_ms: int, to_ms: int, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Recounts weeks ``from_ms``..``to_ms`` (Mondays, inclusive) over the whole log.
 
-    The stored table's rows in that range are replaced; rows outside it and the
-    NULL week stay.  The date predicate reaches the Parquet scan, so only the
-    range's row groups are read.  Returns the recounted range.
+    The stored table has a partition for each year.  Those the range touches are written
+    again, with the rows outside the range as they were, and Spark leaves all others alone,
+    the NULL week's too.  The date predicate reaches the Parquet scan, so only the range's
+    row groups are read.  Returns the recounted range.
     """
     if from_ms > to_ms:
         raise ValueError("from_ms must not exceed to_ms")
     spark = uploads.sparkSession
-    table = VersionedTable(spark, f"{location}/table", WEEKLY_COMPONENT_SCHEMA)
-    start = F.timestamp_millis(F.lit(from_ms))
-    end = F.timestamp_millis(F.lit(to_ms + WEEK_MS))
-    in_range = uploads.filter(kept_condition(policy) & (F.col("date") >= start) & (F.col("date") < end))
-    recount = require_components(
-        in_range.groupBy(week_start_ms("date").alias("bucket_ms"), "component").agg(F.count(F.lit(1)).alias("uploads")),
-        policy.components,
+    shared_root(spark)
+    in_range = uploads.filter(
+        (F.col("date") >= F.timestamp_millis(F.lit(from_ms))) & (F.col("date") < F.timestamp_millis(F.lit(to_ms + WEEK_MS)))
     )
-    bucket = F.col("bucket_ms")
-    outside = table.read_or_empty().filter(bucket.isNull() | (bucket < F.lit(from_ms)) | (bucket > F.lit(to_ms)))
-    latest = table.latest_version()
-    table.write(outside.unionByName(recount), 0 if latest is None else latest + 1)
-    return table.read().filter(bucket.between(from_ms, to_ms))
+    path, bucket = f"{location}/weeks", F.col("bucket_ms")
+    recount = weekly_by_component(in_range, policy).checkpoint()
+    written = recount.withColumn("year", _year(bucket))
+    # A row without a component stands for each year, so that one left without uploads is replaced too.
+    first, last = _year(F.lit(from_ms)), _year(F.lit(to_ms))
+    years = spark.range(1).select(F.explode(F.sequence(first, last)).alias("year"))
+    written = written.unionByName(years, allowMissingColumns=True)
+    if path_exists(spark, path):
+        stored = spark.read.schema(_BACKFILL_SCHEMA).parquet(path)
+        kept = stored.filter(F.col("year").between(first, last) & ~bucket.between(from_ms, to_ms))
+        written = written.unionByName(kept.checkpoint())
+    writer = written.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("year").parquet(path)
+    return recount
+
+
+def read_backfilled_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """The whole table that :func:`backfill_weekly_components` keeps."""
+    stored = spark.read.schema(_BACKFILL_SCHEMA).parquet(f"{location}/weeks")
+    return stored.filter(F.col("component").isNotNull()).drop("year")
 
 
 # Reference SQL (DuckDB) for the final tables, reached however rows are batched.

@@ -20,11 +20,13 @@ TABLES = (
 )
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
+def duck(root: str, files: dict[str, str] | None = None) -> duckdb.DuckDBPyConnection:
+    """The tables below ``root`` as views; ``files`` names those that lie elsewhere."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        path = (files or {}).get(t, f"{root}/{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

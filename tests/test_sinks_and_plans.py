@@ -12,7 +12,7 @@ from archivepulse.operators import affiliation as aff
 from archivepulse.operators import clusters, people as ppl, weekly
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import report as report_plan
-from archivepulse.sources import ingest, store
+from archivepulse.sources import ingest, store, tables
 from archivepulse.sources.tables import SchemaMismatch, UPLOADS_SCHEMA, load_inputs, read_declared
 from archivepulse.streaming import refresh
 from tests.compare import diff, rows_of_spark
@@ -85,6 +85,16 @@ def test_people_cache_is_reused_until_refreshed(spark, tmp_path):
     assert first == second and first[0].uploads == 1 and third[0].uploads == 3 and calls == [1, 3]
 
 
+def test_people_stay_readable_when_a_refresh_fails(spark, tmp_path):
+    path = str(tmp_path / "people")
+    store.write_people(spark.createDataFrame([("a", ["a@x.org"], 1, None, None)], store.PEOPLE_SCHEMA), path)
+    broken = spark.range(1).select(F.raise_error(F.lit("directory is down")).cast("string").alias("name"))
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in store.PEOPLE_SCHEMA.fields[1:]]
+    with pytest.raises(Exception, match="directory is down"):
+        store.load_or_classify(spark, path, lambda: broken.select("name", *columns), refresh=True)
+    assert [r.name for r in store.read_people(spark, path).collect()] == ["a"]
+
+
 def test_partitioned_store_keeps_null_and_empty_release_apart(spark, tmp_path):
     df = uploads(
         spark,
@@ -246,6 +256,23 @@ def test_one_bad_file_among_many_is_named(spark, tmp_path):
         refresh.upload_stream(spark, f"{tmp_path}/log")
 
 
+def test_files_are_checked_once_and_nested_ones_too(spark, tmp_path, monkeypatch):
+    opened = []
+    read_footer = tables.footer_layout
+    monkeypatch.setattr(tables, "footer_layout", lambda s, name: opened.append(name) or read_footer(s, name))
+    good, log = spark.createDataFrame([("p",) + (None,) * 6], UPLOADS_SCHEMA).coalesce(1), f"{tmp_path}/log"
+    good.write.parquet(f"{log}/2024/january")
+    assert read_declared(spark, log, UPLOADS_SCHEMA).count() == 1 and len(opened) == 1
+    good.write.mode("append").parquet(f"{log}/2024/january")
+    monkeypatch.setattr(tables, "_SEEN", {})  # as in a later session
+    assert read_declared(spark, log, UPLOADS_SCHEMA).count() == 2 and len(opened) == 2
+    good.withColumnRenamed("changed_by_email", "email").write.mode("append").parquet(f"{log}/2024/january")
+    for _ in range(2):
+        with pytest.raises(SchemaMismatch, match="january.*missing column changed_by_email"):
+            read_declared(spark, log, UPLOADS_SCHEMA)
+    assert len(set(opened)) == 3
+
+
 def test_fingerprint_of_many_files_sees_one_change(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

@@ -1,16 +1,21 @@
 """Incremental jobs equal their batch counterparts however rows are batched and restarted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from archivepulse import jobs
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import people as ppl
 from archivepulse.operators import rankings, weekly
+from archivepulse.functions import sqltext
 from archivepulse.functions.columns import WEEK_MS
-from archivepulse.sources.store import FAN_IN, MergedTable, VersionedTable
-from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, load_inputs
+from archivepulse.sources import store
+from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, load_inputs, read_table
 from archivepulse.streaming import refresh
-from tests.compare import diff, rows_of_spark
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +65,7 @@ def test_uploader_counts_refresh_equals_batch(spark, inputs, tmp_path):
 def test_weekly_affiliation_refresh_equals_batch(spark, inputs, tmp_path):
     people = ppl.classify_people(inputs.uploads, inputs.directory, inputs.manual_names)
     _, idle = _run_in_batches(
-        spark, inputs.uploads, tmp_path, lambda s, loc: refresh.refresh_weekly_affiliation(s, people, loc)
+        spark, inputs.uploads, tmp_path, lambda s, loc: refresh.refresh_weekly_affiliation(s, lambda: people, loc)
     )
     want = aff.weekly_by_affiliation(inputs.uploads, people).filter(F.col("bucket_ms").isNotNull())
     assert diff(rows_of_spark(idle.table), rows_of_spark(want)) == ""
@@ -111,13 +116,21 @@ def test_backfill_replaces_only_the_range(spark, inputs, tmp_path):
 def test_backfill_keeps_rows_outside_the_range(spark, inputs, tmp_path):
     location = str(tmp_path / "store")
     lo, hi = 1262563200000, 1293408000000  # Mondays 2010-01-04 and 2010-12-27
-    # Made-up counts: those inside the range are wrong and must go, the others must stay.
-    old = [(lo - WEEK_MS, "main", 7), (lo, "main", 99_999), (hi + WEEK_MS, "universe", 8), (None, "main", 9)]
-    table = VersionedTable(spark, f"{location}/table", refresh.WEEKLY_COMPONENT_SCHEMA)
-    table.write(spark.createDataFrame(old, refresh.WEEKLY_COMPONENT_SCHEMA), 0)
-    recount = refresh.backfill_weekly_components(inputs.uploads, location, lo, hi)
-    outside = table.read().exceptAll(recount)
-    assert sorted(map(tuple, outside.collect()), key=repr) == sorted([old[0], old[2], old[3]], key=repr)
+    dated = inputs.uploads.filter(F.col("date").isNotNull())
+    refresh.backfill_weekly_components(dated, location, lo - 60 * WEEK_MS, hi + 60 * WEEK_MS)
+    before = {tuple(r) for r in refresh.read_backfilled_weeks(spark, location).collect()}
+    # The log has since lost its uploads between two weeks of the range.
+    gone = F.timestamp_millis(F.lit(lo + 9 * WEEK_MS)), F.timestamp_millis(F.lit(lo + 30 * WEEK_MS))
+    corrected = dated.filter((F.col("date") < gone[0]) | (F.col("date") >= gone[1]))
+    refresh.backfill_weekly_components(corrected, location, lo, hi)
+    after = {tuple(r) for r in refresh.read_backfilled_weeks(spark, location).collect()}
+    assert after == {r for r in before if not lo + 9 * WEEK_MS <= r[0] < lo + 30 * WEEK_MS} != before
+
+
+def test_backfill_empties_a_year(spark, inputs, tmp_path):
+    location, year = str(tmp_path / "store"), (1262563200000, 1293408000000)
+    assert refresh.backfill_weekly_components(inputs.uploads, location, *year).count() > 0
+    assert refresh.backfill_weekly_components(inputs.uploads.limit(0), location, *year).count() == 0
 
 
 def test_a_run_counts_all_its_batches(spark, tmp_path):
@@ -142,14 +155,45 @@ def test_upload_changes_in_any_order(spark, tmp_path):
     assert sorted((r.upload_id, r.change_id, r.source) for r in result.table.collect()) == [(2, 2, "p2"), (3, 8, "p8")]
 
 
-def test_merged_table_reads_few_parts_and_adds_a_batch_once(spark, tmp_path):
-    def merge(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(spark, f"{tmp_path}/t", spark.createDataFrame([], "id long, n long").schema, merge)
-    assert table.read().count() == 0 and table.newest() is None
-    for batch in range(FAN_IN + 2):
-        for _ in range(2):
-            table.add(spark.createDataFrame([(batch % 3, 1)], "id long, n long"), batch)
-    assert sum(r.n for r in table.read().collect()) == FAN_IN + 2
-    assert len(table.read().inputFiles()) < FAN_IN and table.newest() == FAN_IN + 1
+GROWING = {
+    "weekly_component_refresh": (jobs.weekly_component_refresh, refresh.WEEKLY_COMPONENT_REFRESH_SQL),
+    "unique_uploaders_weekly_stream": (jobs.unique_uploaders_weekly_stream, refresh.UNIQUE_UPLOADERS_WEEKLY_STREAM_SQL),
+    "uploader_counts_refresh": (jobs.uploader_counts_refresh, refresh.UPLOADER_COUNTS_REFRESH_SQL),
+    "weekly_affiliation_refresh": (jobs.weekly_affiliation_refresh, refresh.WEEKLY_AFFILIATION_REFRESH_SQL),
+    "new_uploader_stream": (jobs.new_uploader_stream, None),
+    "people_upsert": (jobs.people_upsert, refresh.PEOPLE_UPSERT_SQL),
+    "weekly_counts_upsert": (jobs.weekly_counts_upsert, refresh.WEEKLY_COUNTS_UPSERT_SQL),
+    "upload_changes_merge": (jobs.upload_changes_merge, refresh.UPLOAD_CHANGES_MERGE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(GROWING))
+def test_job_follows_a_log_that_gains_files(spark, data_dir, tmp_path, name):
+    """Three runs of a job over a folder of upload files, some in sub-folders, equal the SQL over all of them."""
+    job, sql = GROWING[name]
+    table = "upload_changes" if name == "upload_changes_merge" else "uploads"
+    root, source = tmp_path / "log", f"{data_dir}/odd"
+    root.mkdir()
+    for f in Path(source).glob("*.parquet"):
+        if f.stem != table:
+            (root / f.name).symlink_to(f)
+    rows = spark.read.parquet(f"{source}/{table}.parquet")
+    for k, part in enumerate(rows.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        part.coalesce(2).write.parquet(f"{root}/{table}.parquet" + (f"/later/{k}" if k else "/first"))
+        found = rows_of_spark(job(spark, str(root), str(tmp_path / "state")))
+        if sql:
+            con = duck(str(root), {table: f"{root}/{table}.parquet/**/*.parquet"})
+            assert diff(found, rows_of_duck(con, sql)) == ""
+        else:
+            named = read_table(spark, str(root), table).filter(sqltext.NAMED + " AND date IS NOT NULL")
+            firsts = rows_of_spark(named.groupBy("changed_by_name").agg(F.min("date")))
+            assert {(r[0], r[1]) for r in found} == set(firsts)
+            assert {r[3] for r in found} == {("num", float(b)) for b in range(k + 1)}
+
+
+def test_a_batch_run_again_replaces_its_rows(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), T.StructType([T.StructField("n", T.LongType())])
+    assert store.read_batches(spark, path, schema).count() == 0
+    for batch, n in ((0, 1), (1, 2), (1, 3), (2, 4)):
+        store.write_batch(spark.createDataFrame([(n,)], schema), path, batch)
+    assert sorted(map(tuple, store.read_batches(spark, path, schema).collect())) == [(1, 0), (3, 1), (4, 2)]
