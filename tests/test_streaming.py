@@ -171,6 +171,7 @@ GROWING = {
 def test_job_follows_a_log_that_gains_files(spark, data_dir, tmp_path, name):
     """Three runs of a job over a folder of upload files, some in sub-folders, equal the SQL over all of them."""
     job, sql = GROWING[name]
+    seen = {}
     table = "upload_changes" if name == "upload_changes_merge" else "uploads"
     root, source = tmp_path / "log", f"{data_dir}/odd"
     root.mkdir()
@@ -188,7 +189,9 @@ def test_job_follows_a_log_that_gains_files(spark, data_dir, tmp_path, name):
             named = read_table(spark, str(root), table).filter(sqltext.NAMED + " AND date IS NOT NULL")
             firsts = rows_of_spark(named.groupBy("changed_by_name").agg(F.min("date")))
             assert {(r[0], r[1]) for r in found} == set(firsts)
-            assert {r[3] for r in found} == {("num", float(b)) for b in range(k + 1)}
+            for name in {r[0] for r in firsts} - set(seen):
+                seen[name] = ("num", float(k))
+            assert {r[0]: r[3] for r in found} == seen
 
 
 def test_a_batch_run_again_replaces_its_rows(spark, tmp_path):
