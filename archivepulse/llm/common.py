@@ -70,6 +70,21 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
             yield batch.slice(begin)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows gathered until their texts hold ``most`` bytes; a longer text has a block of its own."""
+    waiting: list[pa.RecordBatch] = []
+    total = 0
+    for piece in pieces(batches, column, most):
+        size = pc.sum(pc.binary_length(piece.column(column))).as_py() or 0
+        if waiting and total + size > most:
+            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            waiting, total = [], 0
+        waiting.append(piece)
+        total += size
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+
+
 def words_of(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of word bytes."""
     inside = np.zeros(len(data) + 2, np.int8)
