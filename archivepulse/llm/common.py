@@ -85,6 +85,26 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
+def pack(*arrays: np.ndarray) -> bytes:
+    """The arrays compressed, one after the other, behind their types and sizes."""
+    packed = [pa.compress(np.ascontiguousarray(a).tobytes(), "zstd", asbytes=True) for a in arrays]
+    heads = [(ord(a.dtype.char), len(a), len(data)) for a, data in zip(arrays, packed, strict=True)]
+    return b"".join([np.array([len(arrays), *sum(heads, ())], np.int64).tobytes(), *packed])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The arrays given to :func:`pack`."""
+    n = int(np.frombuffer(packed, np.int64, 1)[0])
+    heads = np.frombuffer(packed, np.int64, 3 * n, 8).reshape(n, 3).tolist()
+    found, at = [], 8 * (1 + 3 * n)
+    for kind, length, size in heads:
+        dtype = np.dtype(chr(kind))
+        data = pa.decompress(packed[at : at + size], length * dtype.itemsize, "zstd", asbytes=True)
+        found.append(np.frombuffer(data, dtype))
+        at += size
+    return found
+
+
 def words_of(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of word bytes."""
     inside = np.zeros(len(data) + 2, np.int8)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivepulse.llm.common import blocks, ready, table, texts
+from archivepulse.llm.common import blocks, pack, ready, table, texts, unpack
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -44,10 +44,6 @@ def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return found
 
 
-def _pack(array: np.ndarray) -> bytes:
-    return pa.compress(array.tobytes(), "zstd", asbytes=True)
-
-
 def marked_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, each with the spaces before it, and the number in each text.
 
@@ -75,33 +71,20 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = words.dictionary_encode()
         ids = rows.column("doc_id")
         known = pc.is_valid(ids).to_numpy(zero_copy_only=False)
-        parts = (pc.fill_null(ids, 0).to_numpy(zero_copy_only=False), known, counts.astype(np.int32), coded.indices.to_numpy())
-        packed = [_pack(part) for part in parts]
-        sizes = np.array([len(known), len(coded), *map(len, packed)], np.int64).tobytes()
+        doc_ids = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False)
+        positions = pack(doc_ids, known, counts.astype(np.int32), coded.indices.to_numpy())
         n = len(coded.dictionary)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.full(n + 1, number, np.int64)),
                 pa.array(np.arange(-1, n, dtype=np.int32)),
                 pa.concat_arrays([pa.nulls(1, pa.string()), coded.dictionary.cast(pa.string())]),
-                pa.array([sizes + b"".join(packed)] + [None] * n, pa.binary()),
+                pa.array([positions] + [None] * n, pa.binary()),
             ],
             ["block", "place", "word", "positions"],
         )
 
 
-def _unpack(packed: bytes) -> list[np.ndarray]:
-    """doc_ids, whether they are known, words of each text, and the place of every word."""
-    rows, words, *sizes = np.frombuffer(packed, np.int64, 6).tolist()
-    kinds = ((np.int64, rows), (np.bool_, rows), (np.int32, rows), (np.int32, words))
-    found, at = [], 48
-    for (kind, n), size in zip(kinds, sizes, strict=True):
-        data = pa.decompress(packed[at : at + size], n * np.dtype(kind).itemsize, "zstd", asbytes=True)
-        found.append(np.frombuffer(data, kind))
-        at += size
-    return found
-
-
 def _segment(model: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(model)
@@ -151,7 +134,7 @@ def _segment(model: bytes) -> Callable:
 
 def _join_by_position(block: pa.Table) -> pa.Table:
     block = block.sort_by("place").combine_chunks()
-    doc_ids, known, counts, places = _unpack(block.column("positions")[0].as_py())
+    doc_ids, known, counts, places = unpack(block.column("positions")[0].as_py())
     ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
     def joined(column: str, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
