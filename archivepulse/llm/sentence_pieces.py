@@ -2,9 +2,10 @@
 
 In the models this serves no piece goes on past a white-space marker, so the marks cut a
 text into words that are segmented independently.  Texts are gathered in blocks.  Each block
-sends its distinct words and, as one row, which word stands where.  Words meet their equals
-from other blocks, are segmented once, and go back to their blocks, where the ids are joined
-by position.  A frequent word thus counts once per block, not once per occurrence.
+sends its distinct words, dealt by hash into buckets, and which word stands where.  In a bucket
+the words of all blocks meet, each distinct one is segmented once, and the ids go back to the
+blocks, where they are joined by position.  A frequent word thus counts once per block, not once
+per occurrence, and words travel packed, not as rows of their own.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archivepulse.llm.common import blocks, pack, ready, table, texts, unpack
+from archivepulse.llm.common import blocks, pack, ready, run_hashes, table, texts, unpack
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Bytes of text whose words are told apart together; more give fewer rows and need more memory.
 BLOCK_BYTES = 16 << 20
 
-_WORDS = "block long, place int, word string, positions binary"
-_ENCODED = "block long, place int, ids array<int>, text string, positions binary"
+#: Buckets of words for each shuffle partition; a task holds one bucket at a time.
+BUCKETS = 8
+
+_PACKED = "bucket long, block long, data binary"
 _RESULT = "doc_id long, ids array<int>, text string"
 
 
@@ -63,97 +66,108 @@ def marked_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, counts
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # The same partition gives the same block numbers when a lost task is run again.
-    first = TaskContext.get().partitionId() << 32
-    for number, rows in enumerate(blocks(batches, "text", BLOCK_BYTES), first):
-        words, counts = marked_words(rows.column("text"))
-        coded = words.dictionary_encode()
-        ids = rows.column("doc_id")
-        known = pc.is_valid(ids).to_numpy(zero_copy_only=False)
-        doc_ids = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False)
-        positions = pack(doc_ids, known, counts.astype(np.int32), coded.indices.to_numpy())
-        n = len(coded.dictionary)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(n + 1, number, np.int64)),
-                pa.array(np.arange(-1, n, dtype=np.int32)),
-                pa.concat_arrays([pa.nulls(1, pa.string()), coded.dictionary.cast(pa.string())]),
-                pa.array([positions] + [None] * n, pa.binary()),
-            ],
-            ["block", "place", "word", "positions"],
-        )
+def _packed(buckets: list[int], blocks_: list[int], data: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(buckets, pa.int64()), pa.array(blocks_, pa.int64()), pa.array(data, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "block", "data"])
 
 
-def _segment(model: bytes) -> Callable:
+def _split(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = processor(model)
-        names = [pieces.id_to_piece(k) for k in range(pieces.get_piece_size())]
-        sizes = np.array([1 if pieces.is_byte(k) else len(n.replace(MARK, " ").encode()) for k, n in enumerate(names)])
-        lone = [pieces.piece_to_id(MARK)]
-
-        def segment(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-            """Ids and decoded text of each word; all of them begin with a space and end with another character."""
-            together = "".join(words.to_pylist())
-            # The processor adds the first mark itself.
-            ids = np.array(pieces.encode(together[1:]), np.int32)
-            ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
-            cuts = np.append(0, np.searchsorted(np.cumsum(sizes[ids]), ends) + 1).astype(np.int32)
-            found = pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids))
-            if " " + pieces.decode(ids.tolist()) == together:
-                return found, words
-            return found, pa.array([" " + pieces.decode(one) for one in found.to_pylist()], pa.string())
-
-        for batch in batches:
-            # A batch is sorted, so each of its words is segmented once.
-            coded = batch.column("word").dictionary_encode()
-            words = coded.dictionary
-            blank = pc.equal(pc.utf8_rtrim(words, " "), "")
-            blanks, others = words.filter(blank), words.filter(pc.invert(blank))
-            spaces = [pieces.encode(word[1:]) or lone for word in blanks.to_pylist()]
-            ids, decoded = pa.array(spaces, pa.list_(pa.int32())), blanks
-            if len(others):
-                found = segment(others)
-                ids, decoded = pa.concat_arrays([ids, found[0]]), pa.concat_arrays([decoded, found[1]])
-            # Where each word of the dictionary stands now that blank ones come first.
-            moved = np.argsort(np.argsort(~blank.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
-            places = pa.array(moved, pa.int64()).take(coded.indices)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("block"),
-                    batch.column("place"),
-                    ids.take(places),
-                    decoded.take(places),
-                    batch.column("positions"),
-                ],
-                ["block", "place", "ids", "text", "positions"],
+        # The same partition gives the same block numbers when a lost task is run again.
+        first = TaskContext.get().partitionId() << 32
+        for number, rows in enumerate(blocks(batches, "text", BLOCK_BYTES), first):
+            words, counts = marked_words(rows.column("text"))
+            coded = words.dictionary_encode()
+            data, starts = texts(coded.dictionary)
+            bucket = (run_hashes(data, starts[:-1], starts[1:]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            ids = rows.column("doc_id")
+            positions = pack(
+                pc.fill_null(ids, 0).to_numpy(zero_copy_only=False),
+                pc.is_valid(ids).to_numpy(zero_copy_only=False),
+                counts.astype(np.int32),
+                place[coded.indices.to_numpy()],
             )
+            found, begins = np.unique(bucket[order], return_index=True)
+            sent = []
+            for low, high in zip(begins, [*begins, len(order)][1:], strict=True):
+                part, ends = texts(coded.dictionary.take(pa.array(order[low:high])))
+                sent.append(pack(np.diff(ends).astype(np.int32), part))
+            # Positions have a bucket of their own, below those of words.
+            yield _packed([-1 - number, *found.tolist()], [number] * (len(sent) + 1), [positions, *sent])
 
     return run
 
 
-def _join_by_position(block: pa.Table) -> pa.Table:
-    block = block.sort_by("place").combine_chunks()
-    doc_ids, known, counts, places = unpack(block.column("positions")[0].as_py())
-    ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-    def joined(column: str, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The values of all words in a row and where each text begins among them."""
-        found = block.column(column).chunk(0).slice(1).cast(kind).take(pa.array(places))
-        offsets = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][: len(found) + 1]
-        return found, offsets[ends]
-
-    ids, id_ends = joined("ids", pa.large_list(pa.int32()))
-    words, text_ends = joined("text", pa.large_string())
-    whole = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(text_ends), words.buffers()[2] or pa.py_buffer(b""))
-    return pa.table(
-        {
-            "doc_id": pa.array(doc_ids, pa.int64(), mask=~known),
-            "ids": pa.LargeListArray.from_arrays(pa.array(id_ends), ids.values).cast(pa.list_(pa.int32())),
-            # Decoding drops the space that encoding put in front.
-            "text": pc.utf8_slice_codeunits(whole, 1).cast(pa.string()),
-        }
-    )
+class _Segmenter:
+    """Segments words that each begin with a space."""
+
+    def __init__(self, model: bytes):
+        self.pieces = pieces = processor(model)
+        names = [pieces.id_to_piece(k) for k in range(pieces.get_piece_size())]
+        self.sizes = np.array([1 if pieces.is_byte(k) else len(n.replace(MARK, " ").encode()) for k, n in enumerate(names)])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        # Blank words would join the next one, so they are segmented on their own.
+        blank = pc.equal(pc.utf8_rtrim(words, " "), pa.scalar("", words.type))
+        lone = [self.pieces.piece_to_id(MARK)]
+        # The processor adds the first mark itself, but not to an empty text.
+        spaces = [self.pieces.encode(word[1:]) or lone for word in words.filter(blank).to_pylist()]
+        others = words.filter(pc.invert(blank))
+        ids = np.array(self.pieces.encode("".join(others.to_pylist())[1:]), np.int32)
+        ends = np.cumsum(pc.binary_length(others).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.append(0, np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).astype(np.int32)
+        found = pa.concat_arrays([pa.array(spaces, pa.list_(pa.int32())), pa.ListArray.from_arrays(cuts, ids)])
+        # Where each word stands now that blank ones come first.
+        moved = np.argsort(np.argsort(~blank.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return found.take(pa.array(moved))
+
+
+def _segment(model: bytes) -> Callable:
+    def run(bucket: pa.Table) -> pa.Table:
+        if bucket.column("bucket")[0].as_py() < 0:
+            return bucket
+        unpacked = [unpack(data) for data in bucket.column("data").to_pylist()]
+        ends = np.append(0, np.cumsum(np.concatenate([sizes for sizes, _ in unpacked]), dtype=np.int64))
+        data = np.concatenate([part for _, part in unpacked])
+        coded = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
+        segmented = _Segmenter(model)(coded.dictionary)
+        sent, at = [], 0
+        for sizes, _ in unpacked:
+            ids = segmented.take(coded.indices.slice(at, len(sizes)))
+            sent.append(pack(pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()))
+            at += len(sizes)
+        return bucket.set_column(2, "data", pa.array(sent, pa.binary()))
+
+    return run
+
+
+def _join_by_position(model: bytes) -> Callable:
+    def run(block: pa.Table) -> pa.Table:
+        positions, *buckets = block.sort_by("bucket").column("data").to_pylist()
+        doc_ids, known, counts, places = unpack(positions)
+        words = [unpack(data) for data in buckets]
+        ends = np.append(0, np.cumsum(np.concatenate([n for n, _ in words] or [[]]), dtype=np.int64))
+        table_ = pa.LargeListArray.from_arrays(ends, np.concatenate([ids for _, ids in words] or [np.zeros(0, np.int32)]))
+        found = table_.take(pa.array(places))
+        text_ends = np.append(0, np.cumsum(counts, dtype=np.int64))
+        id_ends = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy(), dtype=np.int64))[text_ends]
+        ids = found.flatten()
+        numbers = ids.to_numpy()
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        decoded = [pieces.decode(numbers[low:high].tolist()) for low, high in zip(id_ends[:-1], id_ends[1:], strict=True)]
+        return pa.table(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64(), mask=~known),
+                "ids": pa.LargeListArray.from_arrays(id_ends, ids).cast(pa.list_(pa.int32())),
+                "text": pa.array(decoded, pa.string()),
+            }
+        )
+
+    return run
 
 
 def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -163,13 +177,13 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     or end ids.  Null counts as the empty text, which has no ids.  Strings like ``<s>`` in a text
     are ordinary text.  Repeated rows come back as often as they came in; other columns are ignored.
     """
-    ready(docs.sparkSession)
+    spark = ready(docs.sparkSession)
     processor(model)
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    words = rows.mapInArrow(_split, _WORDS)
-    # Equal words come together in order; a block's positions travel on their own.
-    together = words.repartition(F.coalesce("word", F.col("block").cast("string"))).sortWithinPartitions("word")
-    return together.mapInArrow(_segment(model), _ENCODED).groupBy("block").applyInArrow(_join_by_position, _RESULT)
+    words = rows.mapInArrow(_split(buckets), _PACKED)
+    segmented = words.groupBy("bucket").applyInArrow(_segment(model), _PACKED)
+    return segmented.groupBy("block").applyInArrow(_join_by_position(model), _RESULT)
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
