@@ -86,8 +86,13 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """The arrays compressed, one after the other, behind their types and sizes."""
-    packed = [pa.compress(np.ascontiguousarray(a).tobytes(), "zstd", asbytes=True) for a in arrays]
+    """The arrays compressed, one after the other, behind their types and sizes.
+
+    The first bytes of all items come first, then the second ones and so on: small numbers have equal
+    upper bytes, which take no room then.
+    """
+    by_place = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize).T for a in arrays]
+    packed = [pa.compress(b.tobytes(), "zstd", asbytes=True) for b in by_place]
     heads = [(ord(a.dtype.char), len(a), len(data)) for a, data in zip(arrays, packed, strict=True)]
     return b"".join([np.array([len(arrays), *sum(heads, ())], np.int64).tobytes(), *packed])
 
@@ -100,7 +105,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     for kind, length, size in heads:
         dtype = np.dtype(chr(kind))
         data = pa.decompress(packed[at : at + size], length * dtype.itemsize, "zstd", asbytes=True)
-        found.append(np.frombuffer(data, dtype))
+        by_place = np.frombuffer(data, np.uint8).reshape(dtype.itemsize, length)
+        found.append(np.ascontiguousarray(by_place.T).view(dtype).reshape(length))
         at += size
     return found
 

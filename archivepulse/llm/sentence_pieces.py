@@ -28,9 +28,6 @@ MARK = "▁"
 #: Bytes of text whose words are told apart together; more give fewer rows and need more memory.
 BLOCK_BYTES = 16 << 20
 
-#: Buckets of words for each shuffle partition; a task holds one bucket at a time.
-BUCKETS = 8
-
 _PACKED = "bucket long, block long, data binary"
 _RESULT = "doc_id long, ids array<int>, text string"
 
@@ -179,7 +176,8 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """
     spark = ready(docs.sparkSession)
     processor(model)
-    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds one bucket at a time, so more shuffle partitions mean less memory for each.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words = rows.mapInArrow(_split(buckets), _PACKED)
     segmented = words.groupBy("bucket").applyInArrow(_segment(model), _PACKED)
