@@ -85,6 +85,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
+_CODEC = pa.Codec("zstd", compression_level=3)
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """The arrays compressed, one after the other, behind their types and sizes.
 
@@ -92,7 +95,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     upper bytes, which take no room then.
     """
     by_place = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.dtype.itemsize).T for a in arrays]
-    packed = [pa.compress(b.tobytes(), "zstd", asbytes=True) for b in by_place]
+    packed = [_CODEC.compress(b.tobytes(), asbytes=True) for b in by_place]
     heads = [(ord(a.dtype.char), len(a), len(data)) for a, data in zip(arrays, packed, strict=True)]
     return b"".join([np.array([len(arrays), *sum(heads, ())], np.int64).tobytes(), *packed])
 

@@ -80,12 +80,18 @@ def _split(buckets: int) -> Callable:
             order = np.argsort(bucket, kind="stable")
             place = np.empty(len(order), np.int32)
             place[order] = np.arange(len(order))
+            # Words are numbered by how often they occur, as small numbers take less room.
+            standing = place[coded.indices.to_numpy()]
+            often = np.bincount(standing, minlength=len(order)).astype(np.int32)
+            number_of = np.empty(len(order), np.int32)
+            number_of[np.argsort(-often, kind="stable")] = np.arange(len(order))
             ids = rows.column("doc_id")
             positions = pack(
                 pc.fill_null(ids, 0).to_numpy(zero_copy_only=False),
                 pc.is_valid(ids).to_numpy(zero_copy_only=False),
                 counts.astype(np.int32),
-                place[coded.indices.to_numpy()],
+                often,
+                number_of[standing],
             )
             found, begins = np.unique(bucket[order], return_index=True)
             sent = []
@@ -145,7 +151,8 @@ def _segment(model: bytes) -> Callable:
 def _join_by_position(model: bytes) -> Callable:
     def run(block: pa.Table) -> pa.Table:
         positions, *buckets = block.sort_by("bucket").column("data").to_pylist()
-        doc_ids, known, counts, places = unpack(positions)
+        doc_ids, known, counts, often, standing = unpack(positions)
+        places = np.argsort(-often, kind="stable")[standing]
         words = [unpack(data) for data in buckets]
         ends = np.append(0, np.cumsum(np.concatenate([n for n, _ in words] or [[]]), dtype=np.int64))
         table_ = pa.LargeListArray.from_arrays(ends, np.concatenate([ids for _, ids in words] or [np.zeros(0, np.int32)]))
