@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from archivepulse.operators import affiliation as aff
 from archivepulse.operators import filters, people, rankings, releases, weekly
-from archivepulse.operators import clusters, model, packages, quality, retention, spellings
+from archivepulse.operators import clusters, model, packages, quality, retention, spellings, upgrades
+from archivepulse.operators import namesakes as same_names
 from archivepulse.operators.cache_diff import people_diff
 from archivepulse.operators.ordering import global_rank
 from archivepulse.plans import ordered_tables
@@ -288,6 +289,16 @@ def weekly_sponsor_share(spark: SparkSession, root: str) -> DataFrame:
     return aff.weekly_sponsor_share(_uploads(spark, root), _stored_people(spark, root), POLICY)
 
 
+def sponsor_work_before_joining(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly affiliation series, less what sponsor people did before the sponsor employed them."""
+    return aff.sponsor_work_before_joining(_uploads(spark, root), _stored_people(spark, root), POLICY)
+
+
+def namesakes(spark: SparkSession, root: str) -> DataFrame:
+    """Names whose uploads lead to several directory accounts."""
+    return same_names.namesakes(_uploads(spark, root), read_table(spark, root, "accounts"), POLICY)
+
+
 # --- releases and rankings ---------------------------------------------------------------
 
 
@@ -399,6 +410,11 @@ def rebuild_adjusted_ranking(spark: SparkSession, root: str) -> DataFrame:
     return rankings.rebuild_adjusted_ranking(_uploads(spark, root), read_table(spark, root, "release_series"), POLICY)
 
 
+def release_upgrade_check(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose version would go backwards on an upgrade to the next release."""
+    return upgrades.release_upgrade_check(_uploads(spark, root), read_table(spark, root, "release_series"))
+
+
 def package_dependence(spark: SparkSession, root: str) -> DataFrame:
     """How many people each source package's uploads rest on."""
     return packages.package_dependence(_uploads(spark, root), POLICY)
@@ -600,6 +616,16 @@ def upload_changes_merge(spark: SparkSession, root: str, location: str | None =
     return refresh.merge_upload_changes(changes, location or fresh_location(spark, "upload-changes")).table
 
 
+def report_from_changes(
+    spark: SparkSession, root: str, location: str | None = None, policy: Policy = POLICY
+) -> DataFrame:
+    """The report's weekly component series and top uploaders, kept right from the source's change feed."""
+    prepare(spark)
+    changes = refresh.upload_stream(spark, table_path(root, "upload_changes"), schema=UPLOAD_CHANGES_SCHEMA)
+    location = location or fresh_location(spark, "report-from-changes")
+    return refresh.refresh_report_tables(changes, read_table(spark, root, "release_series"), location, policy).table
+
+
 def weekly_component_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Recounts the stored weekly component table over the log's whole span of weeks."""
     uploads = _uploads(spark, root)

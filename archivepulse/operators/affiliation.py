@@ -108,6 +108,29 @@ def weekly_uploaders_by_affiliation(
     )
 
 
+def sponsor_work_before_joining(
+    uploads: DataFrame, people: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The weekly series with sponsor people's uploads from before they joined counted apart.
+
+    Someone joined with their first dated upload from a sponsor address.  People without one,
+    and uploads without a date, are never before joining.
+    """
+    kept = kept_uploads(uploads, policy)
+    name = F.col("changed_by_name")
+    joined = kept.filter(F.col("changed_by_email").endswith(policy.sponsor_suffix) & name.isNotNull())
+    joined = joined.groupBy(name.alias("_name")).agg(F.min("date").alias("_joined"))
+    sponsors = sponsor_names(people, policy).join(joined, F.col("_sponsor_name") == F.col("_name"), "left").drop("_name")
+    labelled = kept.join(sponsors, name == F.col("_sponsor_name"), "left")
+    is_sponsor = F.col("_sponsor_name").isNotNull()
+    before = is_sponsor & F.coalesce(F.col("date") < F.col("_joined"), F.lit(False))
+    return labelled.groupBy(week_start_ms("date").alias("bucket_ms")).agg(
+        F.count_if(is_sponsor & ~before).alias("sponsor"),
+        F.count_if(before).alias("before_joining"),
+        F.count_if(~is_sponsor).alias("community"),
+    )
+
+
 # Reference SQL (DuckDB): uploads labelled through the people table of sqltext.PEOPLE_CTES.
 _WEEK = sqltext.week_ms("date")
 UPLOADS_WITH_AFFILIATION_SQL = f"""
@@ -153,3 +176,13 @@ WITH {sqltext.PEOPLE_CTES}
 SELECT {_WEEK} AS bucket_ms, affiliation, count(DISTINCT changed_by_name) AS uploaders, count(*) AS uploads
 FROM labelled WHERE date IS NOT NULL AND changed_by_name IS NOT NULL AND changed_by_name <> '' GROUP BY 1, 2
 """
+SPONSOR_WORK_BEFORE_JOINING_SQL = f"""
+WITH {sqltext.PEOPLE_CTES},
+joined AS (SELECT changed_by_name, min(date) AS at FROM labelled
+           WHERE suffix(changed_by_email, '@corp.example') AND affiliation = 'sponsor' GROUP BY 1)
+SELECT {sqltext.week_ms("l.date")} AS bucket_ms,
+       count(*) FILTER (WHERE affiliation = 'sponsor' AND NOT coalesce(l.date < j.at, false)) AS sponsor,
+       count(*) FILTER (WHERE affiliation = 'sponsor' AND l.date < j.at) AS before_joining,
+       count(*) FILTER (WHERE affiliation = 'community') AS community
+FROM labelled l LEFT JOIN joined j ON j.changed_by_name = l.changed_by_name GROUP BY 1
+"""

@@ -43,28 +43,33 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(columns).parquet(path)
 
 
-def _people_tables(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the complete people tables below ``path``, oldest first."""
+def _complete(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` that :func:`write_anew` has filled completely, oldest first."""
     numbers = sorted(int(n.removeprefix("written=")) for n in list_children(spark, path) if n.startswith("written="))
     return [f for f in (f"{path.rstrip('/')}/written={n}" for n in numbers) if path_exists(spark, f"{f}/_SUCCESS")]
 
 
-def write_people(people: DataFrame, path: str) -> None:
-    """Stores the people table as Parquet; an unknown affiliation stays NULL.
+def write_anew(rows: DataFrame, path: str) -> DataFrame:
+    """Stores a whole table anew in a folder of its own below ``path``, and returns it as stored.
 
-    Each call fills a folder of its own below ``path`` and readers take the newest complete
-    one, so the people stay readable while others are written, and after a write that failed.
+    Readers take the newest complete folder, so the old table stays readable while the new one
+    is written, and after a write that failed.
     """
-    rows = people.select([F.col(f.name).cast(f.dataType) for f in PEOPLE_SCHEMA.fields])
     rows.write.parquet(f"{path.rstrip('/')}/written={time.time_ns()}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(_complete(rows.sparkSession, path)[-1])
+
+
+def write_people(people: DataFrame, path: str) -> None:
+    """Stores the people table as Parquet; an unknown affiliation stays NULL."""
+    write_anew(people.select([F.col(f.name).cast(f.dataType) for f in PEOPLE_SCHEMA.fields]), path)
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PEOPLE_SCHEMA).parquet(_people_tables(spark, path)[-1])
+    return spark.read.schema(PEOPLE_SCHEMA).parquet(_complete(spark, path)[-1])
 
 
 def people_exist(spark: SparkSession, path: str) -> bool:
-    return bool(_people_tables(spark, path))
+    return bool(_complete(spark, path))
 
 
 def load_or_classify(spark: SparkSession, path: str, classify, refresh: bool = False) -> DataFrame:
@@ -143,22 +148,26 @@ def write_name_keyed_json(people: DataFrame, path: str) -> None:
     rows.orderBy("name").select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-PERSON_JSON_SCHEMA = "map<string, struct<name:string, email:array<string>, count:bigint, affiliation:string>>"
+PERSON_JSON_SCHEMA = "struct<name:string, email:array<string>, count:bigint, affiliation:string>"
 
 
 def read_name_keyed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Reads :func:`write_name_keyed_json` output back into one row per person.
+    """Reads a JSON object of people keyed by name, in any layout, into one row per person.
 
-    Every line but the closing one is one object entry, so lines are parsed in
-    parallel: the leading brace or comma is stripped and each entry is parsed
-    as a one-key object.
+    Lines as :func:`write_name_keyed_json` writes them each hold one person and are parsed in
+    parallel.  If any line is none, as in an indented document, each file is parsed as a whole.
     """
-    lines = spark.read.text(path).filter((F.length("value") > 0) & (F.col("value") != F.lit("}")))
-    body = F.regexp_replace(F.col("value"), r"^[{,]", "")
-    parsed = lines.select(F.from_json(F.concat(F.lit("{"), body, F.lit("}")), PERSON_JSON_SCHEMA).alias("m"))
-    entries = parsed.select(F.explode("m").alias("key", "p"))
-    return entries.select(
-        F.col("key").alias("name"),
+    lines = spark.read.text(path).filter(~F.col("value").rlike(r"^\s*\}?\s*$"))
+    entry = F.concat(F.lit("{"), F.regexp_replace("value", r"^[{,]", ""), F.lit("}"))
+    # The last line of a document on one line closes the object itself.
+    entry = F.try_parse_json(F.regexp_replace(entry, r"\}\}\}$", "}}"))
+    documents = lines.select(entry.alias("document"))
+    if not documents.filter("document IS NULL").isEmpty():
+        documents = spark.read.text(path, wholetext=True).select(F.parse_json("value").alias("document"))
+    entries = documents.lateralJoin(spark.tvf.variant_explode(F.col("document").outer()))
+    person = F.variant_get("value", "$", PERSON_JSON_SCHEMA)
+    return entries.select(F.col("key").alias("name"), person.alias("p")).select(
+        "name",
         F.array_sort(F.col("p.email")).alias("emails"),
         F.col("p.count").alias("uploads"),
         F.col("p.affiliation").alias("affiliation"),

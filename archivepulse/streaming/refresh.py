@@ -26,11 +26,11 @@ from archivepulse.functions.columns import DAY_MS, WEEK_MS, release_of, week_sta
 from archivepulse.operators import people as ppl
 from archivepulse.operators.affiliation import affiliation_label, sponsor_names
 from archivepulse.operators.filters import kept_condition, min_uploads, named_condition
-from archivepulse.operators.rankings import release_name_counts
+from archivepulse.operators.rankings import known_release_counts, release_name_counts, top_uploaders
 from archivepulse.operators.weekly import weekly_by_component
 from archivepulse.policy import DEFAULT_POLICY, Policy
 from archivepulse.session import is_folder, path_exists, shared_root
-from archivepulse.sources.store import PEOPLE_SCHEMA, load_or_classify, read_batches, write_batch
+from archivepulse.sources.store import PEOPLE_SCHEMA, load_or_classify, read_batches, write_anew, write_batch
 from archivepulse.sources.tables import UPLOAD_CHANGES_SCHEMA, UPLOADS_SCHEMA, Directory, check_parquet_files
 
 
@@ -308,6 +308,36 @@ def merge_upload_changes(changes: DataFrame, location: str) -> RunResult:
     return RunResult(n > 0, n, batches, current.select("upload_id", "change_id", *UPLOADS_SCHEMA.fieldNames()))
 
 
+def refresh_report_tables(
+    changes: DataFrame, release_series: DataFrame, location: str, policy: Policy = DEFAULT_POLICY
+) -> RunResult:
+    """The weekly component series and the top uploaders of each release, kept right from a stream of changes.
+
+    Corrections move uploads between groups and withdrawals take them away, so counts can fall.
+    Both tables are counted anew from the latest changes, in one pass, and stored.  A component
+    outside the known ones is a group of its own, as a later correction may still mend it.
+    """
+    merged = merge_upload_changes(changes, location)
+    name = F.when(named_condition(), F.col("changed_by_name")).alias("name")
+    rows = merged.table.filter(kept_condition(policy)).select(
+        week_start_ms("date").alias("bucket_ms"), "component", release_of("distribution").alias("release"), name
+    )
+    sets = [[F.col("bucket_ms"), F.col("component")], [F.col("release"), F.col("name")]]
+    shared_root(changes.sparkSession)
+    counted = rows.groupingSets(sets, *rows.columns).agg(
+        F.count(F.lit(1)).alias("uploads"), (F.grouping("component") == 0).alias("weekly")
+    ).checkpoint()
+    weekly = counted.filter("weekly").select(F.lit("weekly_by_component").alias("table_name"), "bucket_ms", "component", "uploads")
+    uploaders = min_uploads(counted.filter("NOT weekly AND name IS NOT NULL"), policy.min_uploads)
+    top = top_uploaders(known_release_counts(uploaders, release_series), policy.top_k)
+    tables = weekly.unionByName(top.withColumn("table_name", F.lit("top_uploaders")), allowMissingColumns=True)
+    stored = write_anew(
+        tables.select("table_name", "bucket_ms", "component", "position", "release", "rank", "name", "uploads"),
+        f"{location}/tables",
+    )
+    return RunResult(merged.changed, merged.input_rows, merged.batches, stored)
+
+
 _BACKFILL_SCHEMA = T.StructType([*WEEKLY_COMPONENT_SCHEMA.fields, T.StructField("year", T.IntegerType())])
 
 
@@ -392,3 +422,15 @@ SELECT upload_id, change_id, source, version, date, distribution, component, cha
 FROM (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY change_id DESC) AS place FROM upload_changes)
 WHERE place = 1 AND kind IS DISTINCT FROM 'withdraw'
 """
+_LATEST_UPLOADS = f"({UPLOAD_CHANGES_MERGE_SQL})"
+REPORT_FROM_CHANGES_SQL = f"""
+WITH latest AS {_LATEST_UPLOADS},
+counts AS (SELECT {sqltext.release()} AS release, changed_by_name AS name, count(*) AS uploads
+           FROM latest WHERE {sqltext.NAMED} GROUP BY 1, 2 HAVING count(*) >= 10),
+ranked AS (SELECT s.position, c.release, row_number() OVER (PARTITION BY c.release ORDER BY c.uploads DESC, c.name) AS rank,
+                  c.name, c.uploads
+           FROM counts c JOIN release_series s ON s.name = c.release)
+SELECT 'weekly_by_component' AS table_name, {_WEEK} AS bucket_ms, component, NULL AS position, NULL AS release, NULL AS rank,
+       NULL AS name, count(*) AS uploads FROM latest WHERE {sqltext.KEPT} GROUP BY ALL
+UNION ALL SELECT 'top_uploaders', NULL, NULL, position, release, rank, name, uploads FROM ranked WHERE rank <= 50
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from archivepulse import jobs
-from archivepulse.operators import affiliation, filters, packages, people, quality, rankings, releases, retention, spellings, weekly
+from archivepulse.operators import affiliation, filters, namesakes, packages, people, quality, rankings, releases, retention, spellings, weekly
 from archivepulse.plans import ordered_tables, report
 from archivepulse.sources import ingest
 from archivepulse.streaming import refresh
@@ -92,6 +92,9 @@ CASES = {
     "rebuild_adjusted_ranking": (jobs.rebuild_adjusted_ranking, rankings.REBUILD_ADJUSTED_RANKING_SQL),
     "package_dependence": (jobs.package_dependence, packages.PACKAGE_DEPENDENCE_SQL),
     "ordered_report_tables": (jobs.ordered_report_tables, ordered_tables.ORDERED_REPORT_TABLES_SQL),
+    "report_from_changes": (jobs.report_from_changes, refresh.REPORT_FROM_CHANGES_SQL),
+    "sponsor_work_before_joining": (jobs.sponsor_work_before_joining, affiliation.SPONSOR_WORK_BEFORE_JOINING_SQL),
+    "namesakes": (jobs.namesakes, namesakes.NAMESAKES_SQL),
     "upload_changes_merge": (jobs.upload_changes_merge, refresh.UPLOAD_CHANGES_MERGE_SQL),
     "weekly_component_backfill": (jobs.weekly_component_backfill, refresh.WEEKLY_COMPONENT_REFRESH_SQL),
 }

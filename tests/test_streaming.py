@@ -163,6 +163,7 @@ GROWING = {
     "new_uploader_stream": (jobs.new_uploader_stream, None),
     "people_upsert": (jobs.people_upsert, refresh.PEOPLE_UPSERT_SQL),
     "weekly_counts_upsert": (jobs.weekly_counts_upsert, refresh.WEEKLY_COUNTS_UPSERT_SQL),
+    "report_from_changes": (jobs.report_from_changes, refresh.REPORT_FROM_CHANGES_SQL),
     "upload_changes_merge": (jobs.upload_changes_merge, refresh.UPLOAD_CHANGES_MERGE_SQL),
 }
 
@@ -172,7 +173,7 @@ def test_job_follows_a_log_that_gains_files(spark, data_dir, tmp_path, name):
     """Three runs of a job over a folder of upload files, some in sub-folders, equal the SQL over all of them."""
     job, sql = GROWING[name]
     seen = {}
-    table = "upload_changes" if name == "upload_changes_merge" else "uploads"
+    table = "upload_changes" if "changes" in name else "uploads"
     root, source = tmp_path / "log", f"{data_dir}/odd"
     root.mkdir()
     for f in Path(source).glob("*.parquet"):
