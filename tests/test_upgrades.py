@@ -79,10 +79,13 @@ def test_log_against_pairwise_comparison(spark, data_dir):
         if r.distribution is not None and release in listed:
             newest.setdefault((r.source, release), []).append(r.version)
     newest = {k: max(v, key=lambda x: (cmp_to_key(compare)(x), x)) for k, v in newest.items()}
+    releases = {}
+    for source, release in newest:
+        releases.setdefault(source, []).append(release)
     found = jobs.release_upgrade_check(spark, root).collect()
     assert {(r.source, r.release): r.version for r in found} == newest
     for r in found:
-        later = [n for s, n in newest if s == r.source and listed[n] < listed[r.release]]
+        later = [n for n in releases[r.source] if listed[n] < listed[r.release]]
         expected = max(later, key=listed.get, default=None)
         assert r.next_release == expected
         assert r.goes_back == (None if expected is None else compare(r.version, newest[r.source, expected]) > 0)
