@@ -1,7 +1,8 @@
 """Prepares a training corpus: each stage takes the documents that the one before it kept.
 
-Stages return the columns they were given.  The first adds the language (``lang_pred`` and
-``score``), the last how many words the mix takes of each document.  Between stages the documents are written as Parquet.
+Stages return the columns they were given, texts included.  The first adds the language (``lang_pred``
+and ``score``), the last how many words the mix takes of each document (``taken``).  Between stages the
+documents are written as Parquet.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from archivepulse.session import fresh_location
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id, null included, is in ``kept``."""
     ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.expr("doc_id <=> kept_id"), "left_semi")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The words taken of each remaining document when the sources are mixed to their weights."""
-    return mix_sources(docs)
+    """Adds ``taken``: how many words of each document the mix of sources takes, repeats counted.
+
+    Rows that repeat a doc_id all get the most that is taken of one of them.
+    """
+    found = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("taken").alias("taken"))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["mixed_id"]))
+    return joined.select(*[docs[c] for c in docs.columns if c != "taken"], found["taken"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
