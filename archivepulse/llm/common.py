@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,6 +123,9 @@ def words_of(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndar
     return edges[::2], edges[1::2]
 
 
+#: Longer runs are hashed one by one.
+LONG_RUN = 64
+
 #: An odd multiplier for polynomial hashes modulo 2**64, and its inverse.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -142,10 +146,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte run [start, end), the same wherever the run stands.
 
-    Built from prefix sums, so the cost follows the bytes and not the number of runs.
+    Built from prefix sums, so the cost follows the bytes and not the number of short runs.
     """
     values = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9))[data]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
     back = _powers(_INVERSE, len(data) + 1)
-    return _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    found = _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    # Sums modulo a power of two can be equal for long runs of two letters, so those get a cryptographic hash.
+    for k in np.flatnonzero(ends - starts > LONG_RUN).tolist():
+        digest = hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest()
+        found[k] = int.from_bytes(digest, "little")
+    return found

@@ -182,10 +182,15 @@ def train(sample: list[tuple[str, str]], turns: int = TURNS, seed: int = 42) ->
     return model
 
 
-def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed: int = 42) -> Model:
+def fit(
+    labelled: DataFrame,
+    rows_per_language: int = ROWS_PER_LANGUAGE,
+    seed: int = 42,
+    characters: int = CHARACTERS_PER_ROW,
+) -> Model:
     """Learns from a bounded random sample of (text, lang) rows, about as many texts of each language.
 
-    Copies of a text count once.  Rows without text or language teach nothing.
+    Of each text up to ``characters`` are learned from, which begin at a random place in it.  Copies of a text count once.  Rows without text or language teach nothing.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "text is not null and lang is not null"
@@ -197,11 +202,13 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed: i
         return train([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
     draw = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
-    places = F.greatest(F.length("text") - CHARACTERS_PER_ROW, F.lit(0)) + 1
+    places = F.greatest(F.length("text") - characters, F.lit(0)) + 1
     start = F.pmod(F.xxhash64("draw"), places).cast("int") + 1
-    excerpt = F.lower(F.substring("text", start, F.lit(CHARACTERS_PER_ROW)))
+    excerpt = F.lower(F.substring("text", start, F.lit(characters)))
     sample = rows.where(draw < F.get(F.map_values(F.map_filter(share, lambda k, _: k == F.col("lang"))), F.lit(0)))
-    found = sample.select(excerpt.alias("text"), "lang").distinct().limit(2 * rows_per_language * len(counts))
+    found = sample.select(excerpt.alias("text"), "lang").distinct()
+    # The share keeps to about the wanted number; the bound is cut in a fixed order.
+    found = found.orderBy(F.xxhash64("text"), "text", "lang").limit(2 * rows_per_language * len(counts))
     return train(sorted((r["text"], r["lang"]) for r in found.collect()))
 
 

@@ -52,3 +52,11 @@ def test_empty_tables(spark):
     assert contaminated_documents(spark.createDataFrame([], EMPTY), none).count() == 0
     assert contaminated_documents(docs, none).where("contaminated").count() == 0
     assert contaminated_documents(docs, none).count() == docs.count()
+
+
+def test_long_words_that_differ_are_no_hit(spark):
+    # Two made-up words whose letters swap places by the parity of each position's bits.
+    words = ["".join("ab"[(bin(k).count("1") + flip) % 2] for k in range(4096)) for flip in (0, 1)]
+    docs = spark.createDataFrame([(1, words[0]), (2, words[1])], "doc_id long, text string")
+    item = spark.createDataFrame([(7, words[0])], "item_id long, text string")
+    assert {r.doc_id: r.contaminated for r in contaminated_documents(docs, item).collect()} == {1: True, 2: False}
