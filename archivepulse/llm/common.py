@@ -86,7 +86,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterato
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
-_CODEC = pa.Codec("zstd", compression_level=3)
+_CODEC = pa.Codec("zstd", compression_level=9)
 
 
 def pack(*arrays: np.ndarray) -> bytes:
