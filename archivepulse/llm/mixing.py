@@ -3,6 +3,8 @@
 Each source gets a target number of words.  What the target holds of a source in full is
 allotted as whole copies; the rest is drawn by ranking the source's documents by their
 random odds over their inclusion odds and taking the first until the words are there.
+Inclusion odds rise with the logarithm of a document's length, so that stubs give way to
+longer texts without one text crowding out the others.
 Sizes are fixed in words, so the last document drawn gives only the words still missing.
 """
 
@@ -30,6 +32,11 @@ def words_in(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def preference(size: Column) -> Column:
+    """What a document's inclusion odds are proportional to within its source."""
+    return F.log2(size + F.lit(2.0))
+
+
 def source_targets(sizes: DataFrame, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
     """Adds ``target`` to (source, source_size, weight).
 
@@ -71,10 +78,12 @@ def mix_sources(
     ready(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), words_in(F.col("text")).alias("size"))
     rows = rows.checkpoint()
-    per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # The usual preference is weighed by words, since the mix is measured in them.
+    by_words = F.try_divide(F.sum(F.col("size") * preference(F.col("size"))), F.sum("size"))
+    per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), by_words.alias("usual"))
     order = global_rank(per_source, [F.col("source").asc_nulls_last()], "place")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
-    weighted = order.select("source", "source_size", F.get(cycle, (F.col("place") - 1) % len(weights)).alias("weight"))
+    weighted = order.select("source", "source_size", "usual", F.get(cycle, (F.col("place") - 1) % len(weights)).alias("weight"))
     targets = source_targets(weighted, share, most).checkpoint().withColumnRenamed("source", "of")
     joined = rows.join(targets, F.expr("source <=> of")).drop("of", "weight")
 
@@ -84,10 +93,13 @@ def mix_sources(
     chance = F.least(F.greatest(ratio - copies, F.lit(1e-12)), F.lit(1 - 1e-12))
     # A uniform number in (0, 1) from the doc_id, then Pareto's ranking variable.
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rank = (u / (1 - u)) / (chance / (1 - chance))
-    # Within a source the rank rises with u, so even ranges of u hold even shares of its documents.
+    favour = preference(F.col("size")) / F.coalesce("usual", F.lit(1.0))
+    rank = (u / (1 - u)) / (chance / (1 - chance) * favour)
+    # Without the source's chance, which all its documents share, the rank maps to (0, 1) nearly evenly:
+    # no range holds more than some twenty times its share of the source, whatever the lengths.
+    even = u / (u + (1 - u) * favour)
     ranked = joined.select(
-        "*", copies.alias("copies"), rest.alias("rest"), rank.alias("rank"), F.floor(u * RANGES).alias("range")
+        "*", copies.alias("copies"), rest.alias("rest"), rank.alias("rank"), F.floor(even * RANGES).alias("range")
     )
 
     per_range = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"))

@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 
 import pytest
@@ -23,6 +24,19 @@ def test_sources_get_their_target_words(spark):
     assert sorted((r.doc_id, r.taken) for r in rows if r.doc_id) == sorted((r.doc_id, r.taken) for r in again if r.doc_id)
 
 
+def test_longer_texts_have_higher_odds(spark):
+    """Measured inclusion odds of two lengths stand in the ratio of their preferences."""
+    n, sizes = 20_000, (2, 62)
+    docs = spark.range(2 * n).selectExpr("id as doc_id", f"repeat('w ', int(if(id < {n}, {sizes[0]}, {sizes[1]}))) as text", "'a' as source")
+    drawn = defaultdict(int)
+    seeds = (1, 2, 3)
+    for seed in seeds:
+        for r in mix_sources(docs, share=0.5, seed=seed).where("taken > 0").groupBy("size").count().collect():
+            drawn[r["size"]] += r["count"]
+    odds = {s: drawn[s] / (len(seeds) * n - drawn[s]) for s in sizes}
+    assert odds[62] / odds[2] == pytest.approx(math.log2(64) / math.log2(4), rel=0.05)
+
+
 def test_excess_is_dealt_out_again_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10, 3.0), ("b", 100, 1.0), ("c", 40, 2.0), ("d", 0, 3.0)], "source string, source_size long, weight double")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
