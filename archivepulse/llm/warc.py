@@ -26,6 +26,8 @@ from archivepulse.session import fresh_location
 
 #: An archive file is closed once it holds this much.
 FILE_BYTES = 8 << 20
+#: Kinds of payload digest that the reader checks.
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 _MAGIC, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = "record_type string, record_id string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -36,6 +38,29 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _stated(said: str) -> tuple[str, str]:
+    """Kind and value of a digest as a header states it; a bare value is a SHA-1."""
+    kind, _, value = said.rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if kind == "sha1" and re.fullmatch(r"[0-9a-fA-F]{40}", value):
+        value = base64.b32encode(bytes.fromhex(value)).decode()
+    return kind, value
+
+
+def _fits(said: str, payload: bytes) -> bool:
+    """Whether a payload has the stated digest, in hex, base32 or base64.
+
+    True for kinds of digest other than those in ``DIGESTS``, which cannot be checked.
+    """
+    kind, value = _stated(said)
+    if kind not in DIGESTS:
+        return True
+    own, value = hashlib.new(kind, payload).digest(), value.rstrip("=")
+    either_case = (own.hex(), base64.b32encode(own).decode().rstrip("=").lower())
+    exact = (x(own).decode().rstrip("=") for x in (base64.b64encode, base64.urlsafe_b64encode))
+    return value.lower() in either_case or value in exact
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response with its payload, or a revisit that names the record which holds it."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -146,9 +171,10 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     content = head.get("content-type", "").lower()
     if content.startswith("application/http") or not content and payload.startswith(b"HTTP/"):
         http, _, payload = payload.partition(b"\r\n\r\n")
-    kind, said = head.get("warc-type", ""), head.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and said and digest(payload) != said:
+    kind, said = head.get("warc-type", ""), head.get("warc-payload-digest", "")
+    if kind == "response" and said and not _fits(said, payload):
         raise ValueError("wrong digest")
+    sha1 = _stated(said)[1] if kind == "revisit" and _stated(said)[0] == "sha1" else None
     size = re.search(rb"(?i)\ncontent-length:\s*(\d+)", http)
     fields = {
         "record_type": kind,
@@ -156,7 +182,7 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
         "url": head.get("warc-target-uri"),
         "refers_to": head.get("warc-refers-to", "").strip("<>") or None,
         "payload_bytes": int(size[1]) if size and kind == "revisit" else len(payload),
-        "payload_digest": said or digest(payload),
+        "payload_digest": sha1 or (said if kind == "revisit" and said else digest(payload)),
         "payload": payload,
     }
     return fields, end + 4
@@ -271,6 +297,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     payload_bytes, payload_digest and payload.  A row with a ``problem`` is a quarantined
     gap: those bytes gave no record, or not all that their compressed members hold, and the
     first failed check says why.  The payload of a record that is not HTTP is its whole block.
+    payload_digest is the SHA-1; a revisit has the digest that it states, with its kind if that
+    is another.
     """
     files = ready(spark).read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(

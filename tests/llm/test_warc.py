@@ -1,6 +1,10 @@
+import base64
 import gzip
+import hashlib
 import random
 
+import pytest
+
 from archivepulse.llm.warc import digest, read_archives, record, salvage, write_archives
 
 PAGES = "page_id long, url string, html string, record_type string"
@@ -68,3 +72,35 @@ def test_only_http_records_have_http_headers():
     text = b"first part\r\n\r\nsecond part"
     plain = b"WARC/1.0\r\nWARC-Type: conversion\r\nContent-Type: text/plain\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(text), text)
     assert [f.fields["payload"] for f in salvage(plain)] == [text]
+
+
+SHA256 = hashlib.sha256(b"some text").digest()
+
+
+@pytest.mark.parametrize(
+    "said",
+    [
+        f"sha1:{digest(b'some text')}",
+        f"SHA-1:{hashlib.sha1(b'some text').hexdigest().upper()}",
+        f"sha256:{SHA256.hex()}",
+        f"sha-256:{base64.b64encode(SHA256).decode()}",
+        f"sha256:{base64.b32encode(SHA256).decode()}",
+        f"md5:{hashlib.md5(b'some text').hexdigest()}",
+        "blake3:unknown",
+    ],
+)
+def test_reader_accepts_every_kind_of_digest(said):
+    plain = record(1, "u", b"some text", None, "d").replace(f"sha1:{digest(b'some text')}".encode(), said.encode())
+    (found,) = salvage(plain)
+    assert found.fields["payload_digest"] == digest(b"some text")
+    if not said.startswith("blake3"):
+        # Deliberately damaged, made up for the test.
+        (found,) = salvage(plain.replace(b"some text", b"sore text"))
+        assert found.problem == "wrong digest"
+
+
+def test_revisits_state_their_digest():
+    again = record(2, "u", b"some text", 1, "d")
+    as_hex = again.replace(digest(b"some text").encode(), hashlib.sha1(b"some text").hexdigest().encode())
+    other = again.replace(f"sha1:{digest(b'some text')}".encode(), b"sha256:abc")
+    assert [next(salvage(x)).fields["payload_digest"] for x in (again, as_hex, other)] == [digest(b"some text")] * 2 + ["sha256:abc"]
