@@ -143,10 +143,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, strong: bool = True) -> np.ndarray:
     """A 64-bit hash of each byte run [start, end), the same wherever the run stands.
 
     Built from prefix sums, so the cost follows the bytes and not the number of short runs.
+    ``strong`` may be off where runs with equal hashes are compared afterwards.
     """
     values = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9))[data]
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -154,7 +155,7 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     back = _powers(_INVERSE, len(data) + 1)
     found = _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
     # Sums modulo a power of two can be equal for long runs of two letters, so those get a cryptographic hash.
-    for k in np.flatnonzero(ends - starts > LONG_RUN).tolist():
+    for k in np.flatnonzero(ends - starts > LONG_RUN).tolist() if strong else ():
         digest = hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest()
         found[k] = int.from_bytes(digest, "little")
     return found

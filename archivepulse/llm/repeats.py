@@ -11,6 +11,10 @@ To spread the work, texts are first cut where equal strings cut alike: every str
 stand in one document only cannot hold a repeat, so their strings stay where they are; the
 others travel to their anchor's group.  Lined up at their anchors, equal strings start in
 the same column, so each round's suffixes only need comparing with each other.
+
+A passage in very many documents has as many different strings at its edges, where it runs
+into other text.  The strings of such a crowded anchor are cut on into single starts, which
+are grouped by all their bytes, so no group grows with the passage's documents.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ GRAM = 16
 #: Bytes of text cut at a time, and bytes of cut strings sorted in one group.
 CUT_BYTES = 2 << 20
 GROUP_BYTES = 24 << 20
+#: An anchor is crowded once the corpus holds so many different strings around it, one a part not counted.
+CROWD = 1 << 14
 #: Bytes of documents handled in one group.
 PART_BYTES = 4 << 20
 #: Stands for a null doc_id, which counts as later than any other.
@@ -134,49 +140,76 @@ def _list_anchors(length: int, ranges: int) -> Callable:
     """The anchors of one part's documents by hash range, those of several documents apart."""
 
     def run(docs: pa.Table) -> pa.Table:
-        part, names, owners = docs.column("part")[0].as_py(), [], []
+        part, names, owners, strings = docs.column("part")[0].as_py(), [], [], []
         for batch in pieces(iter(docs.to_batches()), "text", CUT_BYTES):
-            _, _, row, _, _, _, hashes = _anchored(batch, length)
+            data, _, row, first, starts, _, hashes = _anchored(batch, length)
             names.append(_names(hashes))
             owners.append(_ids(batch)[row])
-        names, owners = np.concatenate(names), np.concatenate(owners)
-        order = np.argsort(names, kind="stable")
-        names, owners = names[order], owners[order]
+            strings.append(run_hashes(data, first, first + starts + length - 1, strong=False))
+        names, owners, strings = (np.concatenate(x) for x in (names, owners, strings))
+        order = np.lexsort((strings, names))
+        names, owners, strings = names[order], owners[order], strings[order]
         begins = np.flatnonzero(np.r_[True, names[1:] != names[:-1]]) if len(names) else np.zeros(0, np.int64)
-        several = np.zeros(0, bool)
+        several, more = np.zeros(0, bool), np.zeros(0, np.int64)
         if len(begins):
             several = np.minimum.reduceat(owners, begins) < np.maximum.reduceat(owners, begins)
+            # Different strings around the anchor besides the first.
+            differs = np.r_[False, strings[1:] != strings[:-1]]
+            differs[begins] = False
+            more = np.add.reduceat(differs.astype(np.int64), begins)
         rows = []
         for flag in (False, True):
-            own = names[begins[several == flag]]
+            own, besides = names[begins[several == flag]], more[several == flag]
             at = (own >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32)
             edges = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
             rows += [
-                (k, part, flag, _pack_sorted(own[low:high]))
+                (k, part, flag, _pack_sorted(own[low:high]), _pack([besides[low:high].astype("<u4")]))
                 for k, (low, high) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
                 if high > low
             ]
-        kinds = {"range": pa.int64(), "part": pa.int64(), "several": pa.bool_(), "anchors": pa.binary()}
+        kinds = {"range": pa.int64(), "part": pa.int64(), "several": pa.bool_(), "anchors": pa.binary(), "more": pa.binary()}
         return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(kinds.items())})
 
     return run
 
 
 def _shared_anchors(lists: pa.Table) -> pa.Table:
-    """For each part, its anchors that stand in more than one document of the corpus."""
+    """For each part, its anchors that stand in more than one document of the corpus, crowded ones apart."""
     unpacked = [_unpack_sorted(b.as_py()) for b in lists.column("anchors")]
     sizes = [len(x) for x in unpacked]
     names = np.concatenate(unpacked)
     part = np.repeat(lists.column("part").to_numpy(), sizes)
     several = np.repeat(lists.column("several").to_numpy(), sizes)
+    more = np.concatenate([_unpack(b.as_py(), [("more", "<u4")])[0] for b in lists.column("more")]).astype(np.int64)
     order = np.argsort(names, kind="stable")
     begins = np.flatnonzero(np.r_[True, names[order][1:] != names[order][:-1]])
     counts = np.diff(np.r_[begins, len(names)])
-    shared = order[np.repeat((counts > 1) | np.logical_or.reduceat(several[order], begins), counts)]
-    shared = shared[np.argsort(part[shared], kind="stable")]
-    edges = np.flatnonzero(np.r_[True, part[shared][1:] != part[shared][:-1], True]) if len(shared) else np.zeros(1, int)
+    shared = np.repeat((counts > 1) | np.logical_or.reduceat(several[order], begins), counts)
+    crowded = np.repeat(np.add.reduceat(more[order], begins) >= CROWD, counts)[shared]
+    shared = order[shared]
+    # Even numbers for a part's other anchors, odd ones for its crowded ones.
+    kind = 2 * part[shared] + crowded
+    by = np.argsort(kind, kind="stable")
+    kind, shared = kind[by], shared[by]
+    edges = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1], True]) if len(shared) else np.zeros(1, int)
     blobs = [_pack_sorted(names[shared[low:high]]) for low, high in zip(edges[:-1], edges[1:], strict=True)]
-    return pa.table({"part": pa.array(part[shared[edges[:-1]]], pa.int64()), "anchors": pa.array(blobs, pa.binary())})
+    kind = kind[edges[:-1]]
+    return pa.table({"part": pa.array(kind // 2, pa.int64()), "crowded": pa.array(kind % 2 == 1), "anchors": pa.array(blobs, pa.binary())})
+
+
+def _in_smaller(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of these strings a smaller document has among them too, and the strings' hashes."""
+    held, hashes = np.zeros(len(first), bool), run_hashes(data, first, first + sizes, strong=False)
+    order = np.lexsort((ids, hashes))
+    leads = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]]) if len(order) else order
+    lead = np.zeros(len(order), np.int64)
+    lead[order] = np.repeat(order[leads], np.diff(np.r_[leads, len(order)]))
+    later = np.flatnonzero((ids > ids[lead]) & (sizes == sizes[lead]))
+    step = 1 << 16
+    for some in (later[k : k + step] for k in range(0, len(later), step)):
+        same = _gather(data, first[some], sizes[some]) == _gather(data, first[lead[some]], sizes[some])
+        held[some] = np.logical_and.reduceat(same, np.r_[0, np.cumsum(sizes[some])[:-1]])
+    return held, hashes
 
 
 def _cut(length: int, groups: int) -> Callable:
@@ -187,7 +220,11 @@ def _cut(length: int, groups: int) -> Callable:
 
     def run(docs: pa.Table, lists: pa.Table) -> pa.Table:
         home = -1 - docs.column("part")[0].as_py()
-        shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_unpack_sorted(b.as_py()) for b in lists.column("anchors"))]))
+        anchors = [[np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]]
+        for flag, blob in zip(lists.column("crowded").to_pylist(), lists.column("anchors").to_pylist(), strict=True):
+            anchors[flag].append(_unpack_sorted(blob))
+        crowded = np.unique(np.concatenate(anchors[1]))
+        shared = np.unique(np.concatenate([crowded, *anchors[0]]))
         found, blobs = [], []
         for batch in pieces(iter(docs.to_batches()), "text", CUT_BYTES):
             data, rows, row, first, starts, anchor, hashes = _anchored(batch, length)
@@ -201,26 +238,35 @@ def _cut(length: int, groups: int) -> Callable:
             tag = batch.column("tag").to_numpy(zero_copy_only=False)[row]
             # A string that a smaller document of this batch holds whole is a repeat already.
             # It goes no further, so a passage in very many documents leaves each task once.
-            whole = run_hashes(data, first, first + starts + length - 1)
-            order = np.lexsort((ids, whole))
-            leads = np.flatnonzero(np.r_[True, whole[order][1:] != whole[order][:-1]])
-            least = np.repeat(ids[order][leads], np.diff(np.r_[leads, len(order)]))
-            known = np.zeros(len(first), bool)
-            known[order] = ids[order] > least
-            columns = [ids, tag, first - rows[row], starts, anchor - first]
-            if known.any():
-                bits = (np.uint64(1) << starts[known].astype(np.uint64)) - np.uint64(1)
-                finds = [*(c[known] for c in columns[:3]), bits]
-                found.append(np.array([home]))
-                blobs.append(_pack([c.astype(k) for c, (_, k) in zip(finds, _FINDS, strict=True)]))
-            sent = np.flatnonzero(~known)
+            known, _ = _in_smaller(data, first, starts + length - 1, ids)
+            bits = np.where(known, (np.uint64(1) << starts.astype(np.uint64)) - np.uint64(1), np.uint64(0))
+            apart = ~known & np.isin(names[held], crowded)
+            sent = np.flatnonzero(~known & ~apart)
             group = (hashes[sent] % np.uint64(groups)).astype(np.int64)
+            sent_first, sent_starts = first[sent], starts[sent]
+            if apart.any():
+                # One string per start, grouped by its bytes; those that are repeats here stay.
+                apart = np.flatnonzero(apart)
+                owner = np.repeat(apart, starts[apart])
+                single = _copies(first[apart], starts[apart])
+                again, own = _in_smaller(data, single, np.full(len(single), length), ids[owner])
+                np.bitwise_or.at(bits, owner[again], np.uint64(1) << (single - first[owner])[again].astype(np.uint64))
+                sent = np.r_[sent, owner[~again]]
+                group = np.r_[group, (own[~again] % np.uint64(groups)).astype(np.int64)]
+                sent_first = np.r_[sent_first, single[~again]]
+                sent_starts = np.r_[sent_starts, np.ones((~again).sum(), np.int64)]
+            finds = np.flatnonzero(bits)
+            if len(finds):
+                columns = [ids[finds], tag[finds], (first - rows[row])[finds], bits[finds]]
+                found.append(np.array([home]))
+                blobs.append(_pack([c.astype(k) for c, (_, k) in zip(columns, _FINDS, strict=True)]))
+            columns = [ids[sent], tag[sent], sent_first - rows[row[sent]], sent_starts, anchor[sent] - sent_first]
             order = np.argsort(group, kind="stable")
-            edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True])
+            edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True]) if len(order) else np.zeros(1, int)
             found.append(group[order[edges[:-1]]])
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                own = sent[order[low:high]]
-                body = _gather(data, first[own], starts[own] + length - 1)
+                own = order[low:high]
+                body = _gather(data, sent_first[own], sent_starts[own] + length - 1)
                 blobs.append(_pack([*(c[own].astype(k) for c, (_, k) in zip(columns, _CUTS, strict=True)), body]))
         numbers = np.concatenate([np.zeros(0, np.int64), *found])
         return pa.table({"part": pa.array(numbers), "cuts": pa.array(blobs, pa.binary())})
@@ -402,9 +448,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Spark deals the documents out once; all three steps that read texts use the same shuffle.
     dealt = rows.withColumn("part", F.pmod(F.coalesce("doc_id", F.lit(int(_LAST))), F.lit(parts))).groupBy("part")
     shared = (
-        dealt.applyInArrow(_list_anchors(length, ranges), "range long, part long, several boolean, anchors binary")
+        dealt.applyInArrow(_list_anchors(length, ranges), "range long, part long, several boolean, anchors binary, more binary")
         .groupBy("range")
-        .applyInArrow(_shared_anchors, "part long, anchors binary")
+        .applyInArrow(_shared_anchors, "part long, crowded boolean, anchors binary")
     )
     finds = (
         dealt.cogroup(shared.groupBy("part"))

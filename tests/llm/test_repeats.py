@@ -2,8 +2,10 @@ from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from archivepulse.llm import repeats
 from archivepulse.llm.repeats import column_rounds, remove_repeats
 
 from .made_rows import EMPTY, odd_documents
@@ -27,8 +29,9 @@ def by_hand(rows, length):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("length", [24, 50])
-def test_equals_search_over_all_strings(spark, length, monkeypatch):
+@pytest.mark.parametrize(("length", "crowd"), [(24, 1 << 14), (50, 1 << 14), (50, 3), (79, 1)])
+def test_equals_search_over_all_strings(spark, length, crowd, monkeypatch):
+    monkeypatch.setattr("archivepulse.llm.repeats.CROWD", crowd)
     monkeypatch.setattr("archivepulse.llm.repeats.GROUP_BYTES", 20_000)
     monkeypatch.setattr("archivepulse.llm.repeats.PART_BYTES", 30_000)
     docs = odd_documents(spark)
@@ -36,6 +39,29 @@ def test_equals_search_over_all_strings(spark, length, monkeypatch):
     assert sorted(got, key=repr) == by_hand([(r.doc_id, r.text) for r in docs.collect()], length)
 
 
+def test_groups_do_not_grow_with_a_common_passage():
+    """The largest group of strings stays as it is when twice as many documents hold a passage."""
+    passage = b"one passage of some length that every other text of this table holds, word for word"
+
+    def largest(n):
+        draw = np.random.default_rng(4)
+        texts = [draw.bytes(90).hex() + (passage.decode() if k % 2 else "") + draw.bytes(90).hex() for k in range(n)]
+        docs = pa.table({"part": [0] * n, "doc_id": range(n), "tag": [0] * n, "text": texts})
+        lists = repeats._shared_anchors(repeats._list_anchors(50, 1)(docs))
+        cuts = repeats._cut(50, n)(docs, lists)
+        sizes = {}
+        for group, blob in zip(cuts.column("part").to_pylist(), cuts.column("cuts").to_pylist(), strict=True):
+            if group >= 0:
+                sizes[group] = sizes.get(group, 0) + len(repeats._unpack(blob, repeats._CUTS)[0])
+        return max(sizes.values())
+
+    with pytest.MonkeyPatch.context() as patch:
+        assert largest(2000) > 900
+        patch.setattr(repeats, "CROWD", 100)
+        # Some thirty single starts a group on average, whatever the number of documents.
+        assert largest(2000) < 100 and largest(4000) < 100
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], EMPTY)).count() == 0
 
