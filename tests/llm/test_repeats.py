@@ -58,8 +58,8 @@ def test_groups_do_not_grow_with_a_common_passage():
     with pytest.MonkeyPatch.context() as patch:
         assert largest(2000) > 900
         patch.setattr(repeats, "CROWD", 100)
-        # Some thirty single starts a group on average, whatever the number of documents.
-        assert largest(2000) < 100 and largest(4000) < 100
+        # An anchor keeps up to 100 strings together, and few groups get much besides.
+        assert all(largest(n) < 200 for n in (2000, 4000, 8000))
 
 
 def test_empty_table(spark):
