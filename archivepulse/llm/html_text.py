@@ -1,14 +1,16 @@
 """Main text of web pages: the article without menus, notices, adverts and other frame text.
 
-Most pages mark their article, and frame elements say what they are.  Where a page marks
-no article, its host decides: the token streams of all the host's pages are put together
-in one suffix array.  Stretches that stand on several pages are boilerplate if those pages
-have other text that differs, and the runs between them are the page's own text.  Copies of
-a page thus keep their text.
+Most pages mark their article, and frame elements say what they are.  Where the mark-up
+leaves it open, the host decides: text of pages that mark no article, and elements of an
+article whose names may mean frame or text.  The token streams of the host's pages are put
+together and sorted in suffix arrays.  Stretches that stand on several pages are boilerplate
+if those pages have other text that differs, and the runs between them are the page's own
+text.  Copies of a page thus keep their text.  Of a block, only stretches go or the whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -31,8 +33,10 @@ FRAME = {"head", "nav", "header", "footer", "aside", "form", "button", "select",
 FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
-    "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe",
+    "promo", "sidebar", "sponsored", "subscribe",
 }
+#: Words that may mark links to elsewhere or name what a text is about.
+OPEN_WORDS = {"related", "share", "social"}
 #: Elements that end the block before them.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -67,45 +71,53 @@ _HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""")
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 
-def _is_frame(name: str, attributes: str) -> bool:
+#: What an element's name and marks say about its text.
+TEXT, OPEN, FRAMED = 0, 1, 2
+
+
+def _kind(name: str, attributes: str) -> int:
     if name in FRAME:
-        return True
+        return FRAMED
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
+        return TEXT
     marks = " ".join(a or b or c for a, b, c in _MARKS.findall(attributes)).lower()
-    return not FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", marks)) or bool(_HIDDEN.search(attributes))
+    words = set(re.split(r"[^a-z0-9]+", marks))
+    if words & FRAME_WORDS or _HIDDEN.search(attributes):
+        return FRAMED
+    return OPEN if words & OPEN_WORDS else TEXT
 
 
 class _Open:
-    """The open elements of a page, and how many of them are articles or frame."""
+    """The open elements of a page, and how many of them are articles, frame or left open."""
 
     def __init__(self) -> None:
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[tuple[str, int]] = []
         self.places: dict[str, list[int]] = {}
         self.blocks: list[int] = []
-        self.articles = self.frames = 0
+        self.articles = 0
+        self.kinds = [0, 0, 0]
 
     def last(self, names: Iterable[str]) -> int:
         """Place of the innermost open element of these names, or -1."""
         return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
 
-    def add(self, name: str, frame: bool) -> None:
+    def add(self, name: str, kind: int) -> None:
         self.places.setdefault(name, []).append(len(self.stack))
         if name in BLOCKS:
             self.blocks.append(len(self.stack))
-        self.stack.append((name, frame))
+        self.stack.append((name, kind))
         self.articles += name in ("article", "main")
-        self.frames += frame
+        self.kinds[kind] += 1
 
     def cut(self, place: int) -> None:
         """Ends the element at ``place`` and all inside it."""
         while len(self.stack) > place:
-            name, frame = self.stack.pop()
+            name, kind = self.stack.pop()
             self.places[name].pop()
             if name in BLOCKS:
                 self.blocks.pop()
             self.articles -= name in ("article", "main")
-            self.frames -= frame
+            self.kinds[kind] -= 1
 
     def ended_by_start(self, name: str) -> int:
         """Place of the outermost element that a start tag ends, or the stack's size."""
@@ -129,20 +141,23 @@ class _Open:
         return place if place > shield else len(self.stack)
 
 
-def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
-    """The blocks of the page's article, and (block, is frame) of all its other text."""
+def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str, bool]]]:
+    """The blocks of the page's article, and (place, block, left open) of all its other text.
+
+    Places number all blocks of the page.  Without an article all text but frame is left open.
+    """
     article: list[str] = []
-    other: list[tuple[str, bool]] = []
+    other: list[tuple[int, str, bool, bool]] = []
     parts: list[str] = []
     opened = _Open()
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip(" ")
         parts.clear()
-        if text and opened.articles and not opened.frames:
+        if text and opened.articles and not opened.kinds[OPEN] and not opened.kinds[FRAMED]:
             article.append(text)
         elif text:
-            other.append((text, opened.frames > 0))
+            other.append((len(article) + len(other), text, not opened.kinds[FRAMED], opened.articles > 0))
 
     at = 0
     while True:
@@ -161,59 +176,117 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
             found = re.compile(rf"(?i)</{re.escape(name)}\b[^>]*>").search(page, at)
             at = found.end() if found else len(page)
             continue
-        frame = not ending and name not in VOID and _is_frame(name, attributes)
+        kind = TEXT if ending or name in VOID else _kind(name, attributes)
         place = opened.ended_by_end(name) if ending else opened.ended_by_start(name)
-        if name in BLOCKS or frame or any(f for _, f in opened.stack[place:]):
+        if name in BLOCKS or kind or any(k for _, k in opened.stack[place:]):
             close()
         opened.cut(place)
         if not ending and name not in VOID:
-            opened.add(name, frame)
+            opened.add(name, kind)
     close()
-    return article, other
+    marked = bool(article) or any(free and inside for _, _, free, inside in other)
+    return article, [(at, text, free and (inside or not marked)) for at, text, free, inside in other]
 
 
-def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The article's text, or null where a page marks none."""
-    for batch in batches:
-        found = [page_blocks(p or "")[0] for p in batch.column("html").to_pylist()]
-        text = pa.array(["\n".join(b) if b else None for b in found], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), text], ["page_id", "url", "text"])
+_STREAMS = "page_id long, url string, article array<string>, places array<int>, tokens array<string>, block array<int>"
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each page's text outside its article; ``block`` numbers them, -1 for frame text.
+    """Each page's article by blocks, and the tokens of its other text.
 
-    ``article`` is the text of the article, null where the page marks none.
+    ``places`` and ``block`` number the blocks; a token's block is -1 unless it is left open.
     """
     for batch in batches:
-        tokens, blocks, articles = [], [], []
+        found: list[list] = [[], [], [], []]
         for page in batch.column("html").to_pylist():
             article, other = page_blocks(page or "")
-            words = [text.split(" ") for text, _ in other]
-            tokens.append([w for text in words for w in text])
-            blocks.append([-1 if frame else k for k, (_, frame) in enumerate(other) for _ in words[k]])
-            articles.append("\n".join(article) if article else None)
-        columns = [batch.column("page_id"), batch.column("url"), pa.array(articles, pa.string())]
-        columns += [pa.array(tokens, pa.list_(pa.string())), pa.array(blocks, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "article", "tokens", "block"])
+            taken = {at for at, _, _ in other}
+            words = [text.split(" ") for _, text, _ in other]
+            found[0].append(article)
+            found[1].append([k for k in range(len(article) + len(other)) if k not in taken])
+            found[2].append([w for text in words for w in text])
+            found[3].append([at if free else -1 for (at, _, free), text in zip(other, words, strict=True) for _ in text])
+        kinds = [pa.string(), pa.int32(), pa.string(), pa.int32()]
+        columns = [pa.array(x, pa.list_(k)) for x, k in zip(found, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), *columns], ["page_id", "url", "article", "places", "tokens", "block"]
+        )
+
+
+def stretch_ranks(tokens: np.ndarray, stretch: int) -> np.ndarray:
+    """Rank of each suffix of a stream of numbers among all, by its first ``stretch`` tokens.
+
+    The suffix array is built by doubling: ranks by some tokens, paired with the ranks of the
+    suffixes that begin as many tokens later, give those by twice as many.  Suffixes with
+    equal ranks are neighbours in it that share a stretch.
+    """
+    ranks, done = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
+    while done < stretch:
+        step = min(done, stretch - done)
+        later = np.r_[ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64)]
+        ranks = np.unique(ranks * (len(ranks) + 1) + later, return_inverse=True)[1].astype(np.int64)
+        done += step
+    return ranks
+
+
+def _suffix_arrays(stretch: int) -> Callable:
+    """Names the stretch at each start of every page; equal names are equal stretches of one host."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, pages = batch.column("host").to_pylist(), batch.column("tokens").to_pylist()
+            numbers: dict[tuple[str, str], int] = {}
+            stream = [numbers.setdefault((host, t), len(numbers)) for host, page in zip(hosts, pages, strict=True) for t in page]
+            ranks = stretch_ranks(np.array(stream, np.int64), stretch).tolist() if stream else []
+            names: dict[int, int] = {}
+            out, begin = [], 0
+            for host, page in zip(hosts, pages, strict=True):
+                own = []
+                # Starts whose stretch would run into the next page are left out.
+                for at in range(len(page) - stretch + 1):
+                    rank = ranks[begin + at]
+                    if rank not in names:
+                        text = " ".join([host, *page[at : at + stretch]]).encode("utf-8", "replace")
+                        names[rank] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
+                    own.append(names[rank])
+                out.append(own)
+                begin += len(page)
+            rest = [c for c in batch.schema.names if c not in ("host", "tokens")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in rest), pa.array(out, pa.list_(pa.int64()))], [*rest, "stretches"]
+            )
+
+    return run
+
+
+def _give_back(gone: np.ndarray, block: np.ndarray, stretch: int) -> None:
+    """Keeps what a stretch takes off the end of a block, such as an article's first word after a menu."""
+    if not len(gone):
+        return
+    edges = np.flatnonzero(np.r_[True, (gone[1:] != gone[:-1]) | (block[1:] != block[:-1]), True])
+    first, sizes = edges[:-1], np.diff(edges)
+    part = (sizes < stretch) & (sizes < np.bincount(block + 1)[block[first] + 1])
+    gone[np.repeat(part, sizes)] = False
 
 
 def _own_runs(stretch: int) -> Callable:
-    """Joins up what the stretches at ``repeats`` leave of the pages without an article."""
+    """Joins up the article and what the stretches at ``repeats`` leave of the text left open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = ("article", "places", "tokens", "block", "repeats")
         for batch in batches:
             out = []
-            for tokens, block, repeats in zip(*(batch.column(c).to_pylist() for c in ("tokens", "block", "repeats")), strict=True):
+            for article, places, tokens, block, repeats in zip(*(batch.column(c).to_pylist() for c in used), strict=True):
                 gone = np.zeros(len(tokens), bool)
                 for at in repeats or ():
                     gone[at : at + stretch] = True
-                kept: dict[int, list[str]] = {}
+                _give_back(gone, np.array(block, np.int64), stretch)
+                kept = {k: [text] for k, text in zip(places, article, strict=True)}
                 for token, k, drop in zip(tokens, block, gone.tolist(), strict=True):
                     if k >= 0 and not drop:
                         kept.setdefault(k, []).append(token)
-                out.append("\n".join(" ".join(words) for words in kept.values()))
-            rest = [c for c in batch.schema.names if c not in ("tokens", "block", "repeats")]
+                out.append("\n".join(" ".join(kept[k]) for k in sorted(kept)))
+            rest = [c for c in batch.schema.names if c not in used]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(out, pa.string())], [*rest, "text"])
 
     return run
@@ -229,58 +302,61 @@ def main_text(pages: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """
     ready(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), *(F.col(c).cast("string") for c in ("url", "html")))
-    marked = rows.mapInArrow(_articles, "page_id long, url string, text string").where("text is not null")
-
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]*)", 1)), F.lit(""))
+    # Pages are costly to parse, so their text is stored.
     streams = (
-        rows.mapInArrow(_streams, "page_id long, url string, article string, tokens array<string>, block array<int>")
-        .withColumns({"host": host, "bare": F.isnull("article"), "other": F.xxhash64("article")})
+        rows.mapInArrow(_streams, _STREAMS)
+        .withColumns({"host": host, "open": F.exists("block", lambda k: k >= 0), "other": F.xxhash64("article")})
         .withColumn("page", F.xxhash64("host", "other", "tokens"))
+        .checkpoint()
     )
-    # The host's suffix array, cut after ``stretch`` tokens: equal entries are neighbours, and
-    # they are summed up where they are read, so text on every page leaves each task once.
-    starts = F.filter(F.sequence(F.lit(0), F.size("tokens") - stretch), lambda i: i <= F.size("tokens") - stretch)
-    suffix = F.xxhash64("host", F.array_join(F.slice("tokens", F.col("at") + 1, stretch), " "))
+    clear = streams.where("not open").select("page_id", "url", F.array_join("article", "\n").alias("text"))
+    undecided = streams.where("open").select("page_id", "page", "url", "article", "places", "tokens", "block")
+
+    # Equal stretches are summed up where they are read, so text on every page leaves each task once.
+    asked = streams.where("open").select("host").distinct()
     suffixes = (
         streams.where(F.size("tokens") >= stretch)
-        .select("page_id", "page", "bare", "other", "host", "tokens", F.explode(starts).alias("at"))
-        .select("page_id", "page", "bare", "other", "at", suffix.alias("suffix"))
+        .join(asked, "host", "left_semi")
+        .select("page_id", "page", "open", "other", (F.size("article") > 0).alias("marked"), "host", "tokens")
+        .mapInArrow(
+            _suffix_arrays(stretch),
+            "page_id long, page long, open boolean, other long, marked boolean, stretches array<long>",
+        )
+        .select("page_id", "page", "open", "other", "marked", F.posexplode("stretches").alias("at", "suffix"))
     )
     shared = suffixes.groupBy("suffix").agg(
-        F.min("page").alias("low"), F.max("page").alias("high"), F.max("bare").alias("bare")
+        F.min("page").alias("low"), F.max("page").alias("high"), F.max("open").alias("asked")
     )
-    shared = suffixes.join(shared.where("bare and low < high").select("suffix"), "suffix", "left_semi")
-    # Both are read several times, and pages are costly to parse.
-    shared = shared.checkpoint()
-    bare = streams.where("bare").select("page_id", "page", "url", "tokens", "block").checkpoint()
+    shared = suffixes.join(shared.where("asked and low < high").select("suffix"), "suffix", "left_semi").checkpoint()
 
     def with_places(found: DataFrame, how: str) -> DataFrame:
         places = found.groupBy(F.col("page_id").alias("of"), F.col("page").alias("same")).agg(
             F.collect_set("at").alias("repeats"), F.collect_set("suffix").alias("suffixes")
         )
-        return bare.join(places, F.expr("page_id <=> of and page = same"), how)
+        return undecided.join(places, F.expr("page_id <=> of and page = same"), how)
 
     # What a page has besides its shared stretches; less than a stretch is no text of its own.
     rest = (
-        with_places(shared.where("bare"), "inner")
-        .select("suffixes", "tokens", "block", "repeats")
+        with_places(shared.where("open"), "inner")
+        .select("suffixes", "article", "places", "tokens", "block", "repeats")
         .mapInArrow(_own_runs(stretch), "suffixes array<long>, text string")
         .where(F.size(F.split("text", r"\s")) >= stretch)
         .select(F.explode("suffixes").alias("suffix"), F.xxhash64("text").alias("other"))
     )
     boilerplate = (
-        rest.union(shared.where("not bare").select("suffix", "other"))
+        rest.union(shared.where("marked and not open").select("suffix", "other"))
         .groupBy("suffix")
         .agg(F.min("other").alias("low"), F.max("other").alias("high"))
         .where("low < high")
         .select("suffix")
     )
     own = (
-        with_places(shared.where("bare").join(boilerplate, "suffix", "left_semi"), "left")
-        .select("page_id", "url", "tokens", "block", "repeats")
+        with_places(shared.where("open").join(boilerplate, "suffix", "left_semi"), "left")
+        .select("page_id", "url", "article", "places", "tokens", "block", "repeats")
         .mapInArrow(_own_runs(stretch), "page_id long, url string, text string")
     )
-    return marked.union(own)
+    return clear.union(own)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,9 @@
-from archivepulse.llm.html_text import main_text, page_blocks
+import random
+from collections import defaultdict
+
+import numpy as np
+
+from archivepulse.llm.html_text import main_text, page_blocks, stretch_ranks
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -60,3 +65,47 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got[1] == got[2] == "one long story that is told on two pages of this host"
     assert got[3] == got[1] + "\nseen at noon"
     assert got[4] == "4 text 4 of 4 its 4 own 4"
+
+
+def test_host_decides_on_open_elements_of_an_article(spark):
+    links = "<ul class=related><li>more news from here: sport weather music film food</ul>"
+    story = "<article><p>{0} first {0} part {0} of {0} it</p>{1}<p class=related>the {0} council and related {0} matters of {0}</p>last</article>"
+    rows = [(k, "http://f.example/x", story.format(k, links)) for k in (1, 2, 3)]
+    got = texts(spark, [*rows, (9, "http://g.example/x", "<article>A<figure class=social-housing>flats</figure>B</article>")])
+    for k in (1, 2, 3):
+        assert got[k] == f"{k} first {k} part {k} of {k} it\nthe {k} council and related {k} matters of {k}\nlast"
+    assert got[9] == "A\nflats\nB"
+
+
+def test_ranks_sort_suffixes_by_their_first_tokens():
+    draw = np.random.default_rng(2)
+    for n, stretch in ((1, 8), (5, 8), (300, 1), (300, 5), (300, 8)):
+        tokens = draw.integers(0, 3, n)
+        starts = [tokens[k : k + stretch].tolist() for k in range(n)]
+        places = {tuple(s): k for k, s in enumerate(sorted({tuple(s) for s in starts}))}
+        assert stretch_ranks(tokens, stretch).tolist() == [places[tuple(s)] for s in starts]
+
+
+def test_equals_search_for_repeated_stretches(spark):
+    """Pages without mark-up for an article, each with text of its own between shared lines."""
+    draw = random.Random(5)
+    lines = [" ".join(draw.choices("abcdefgh", k=12)) for _ in range(6)]
+    pages = {}
+    for k in range(40):
+        own = [" ".join(f"{k}w{draw.randrange(99)}" for _ in range(9)) for _ in range(3)]
+        pages[k] = [x for pair in zip(own, draw.sample(lines, 3), strict=True) for x in pair]
+    stands = defaultdict(set)
+    streams = {k: " ".join(blocks).split() for k, blocks in pages.items()}
+    for k, tokens in streams.items():
+        for at in range(len(tokens) - 7):
+            stands[k % 2, tuple(tokens[at : at + 8])].add(k)
+    want = {}
+    for k, tokens in streams.items():
+        gone = {at + i for at in range(len(tokens) - 7) if len(stands[k % 2, tuple(tokens[at : at + 8])]) > 1 for i in range(8)}
+        kept, at = [], 0
+        for block in pages[k]:
+            kept.append(" ".join(w for i, w in enumerate(block.split(), at) if i not in gone))
+            at += len(block.split())
+        want[k] = "\n".join(x for x in kept if x)
+    rows = [(k, f"http://h{k % 2}.example/{k}", "".join(f"<p>{x}</p>" for x in blocks)) for k, blocks in pages.items()]
+    assert texts(spark, rows) == want
