@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivepulse.llm.common import ready, table
+from archivepulse.session import fresh_location
 
 #: Tokens that a stretch must share with another page of its host to be boilerplate.
 STRETCH = 8
 
+#: Up to so many host names are sent to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
+
 #: Elements whose content is not text.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
 #: Elements of a page's frame.
@@ -300,7 +304,7 @@ def main_text(pages: DataFrame, stretch: int = STRETCH) -> DataFrame:
     equal text count as one when stretches are compared, and all come back.  Other columns
     are ignored.
     """
-    ready(pages.sparkSession)
+    spark = ready(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), *(F.col(c).cast("string") for c in ("url", "html")))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]*)", 1)), F.lit(""))
     # Pages are costly to parse, so their text is stored.
@@ -308,13 +312,17 @@ def main_text(pages: DataFrame, stretch: int = STRETCH) -> DataFrame:
         rows.mapInArrow(_streams, _STREAMS)
         .withColumns({"host": host, "open": F.exists("block", lambda k: k >= 0), "other": F.xxhash64("article")})
         .withColumn("page", F.xxhash64("host", "other", "tokens"))
-        .checkpoint()
     )
+    where = fresh_location(spark, "page-streams")
+    streams.write.option("compression", "zstd").parquet(where)
+    streams = spark.read.schema(streams.schema).parquet(where)
     clear = streams.where("not open").select("page_id", "url", F.array_join("article", "\n").alias("text"))
     undecided = streams.where("open").select("page_id", "page", "url", "article", "places", "tokens", "block")
 
     # Equal stretches are summed up where they are read, so text on every page leaves each task once.
     asked = streams.where("open").select("host").distinct()
+    if asked.count() <= MOST_SENT:
+        asked = F.broadcast(asked)
     suffixes = (
         streams.where(F.size("tokens") >= stretch)
         .join(asked, "host", "left_semi")
