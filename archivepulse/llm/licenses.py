@@ -20,20 +20,52 @@ from archivepulse.llm.common import ready, table
 #: Consecutive words that name a licence, and its label.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Notices that projects and works commonly carry, and their labels.
+#: Licence tags of source files by label: the tag, and the words of other tags that hold all of its own.
+TAGS = (
+    ("agpl", "AGPL-3.0", ""),
+    ("apache", "Apache-2.0", ""),
+    ("boost", "BSL-1.0", ""),
+    ("bsd", "BSD-3-Clause", ""),
+    ("cc-by", "CC-BY-4.0", "nc nd sa"),
+    ("cc-by-nc", "CC-BY-NC-4.0", ""),
+    ("cc-by-sa", "CC-BY-SA-4.0", "nc"),
+    ("cc0", "CC0-1.0", ""),
+    ("epl", "EPL-2.0", ""),
+    ("gpl", "GPL-3.0", ""),
+    ("isc", "ISC", ""),
+    ("lgpl", "LGPL-3.0", ""),
+    ("mit", "MIT", ""),
+    ("mpl", "MPL-2.0", ""),
+    ("unlicense", "Unlicense", ""),
+)
+#: Notices that projects and works commonly carry: label, notice, words that a window must hold
+#: to tell the licence from others with like notices, and words that it must not hold.
 NOTICES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mit", "Released under the MIT License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("agpl", "under the terms of the GNU Affero General Public License", "affero", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache", ""),
+    ("boost", "Distributed under the Boost Software License, Version 1.0", "boost", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "", ""),
+    ("bsd", "Licensed under the BSD 3-Clause License", "bsd", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative", "noncommercial noderivatives sharealike"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc", ""),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "creative noncommercial", ""),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "sa", "nc"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "creative sharealike", "noncommercial"),
+    ("epl", "made available under the terms of the Eclipse Public License", "eclipse", ""),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu", ""),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu", ""),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "", ""),
+    ("isc", "Released under the ISC License", "isc", ""),
+    ("lgpl", "under the terms of the GNU Lesser General Public License", "lesser", ""),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "", ""),
+    ("mit", "Released under the MIT License", "mit", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla", ""),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered", ""),
+    *(
+        (label, f"SPDX-License-Identifier: {tag}", "spdx " + " ".join(re.findall("[a-z]+[0-9]*", tag.lower().replace("clause", ""))), barred)
+        for label, tag, barred in TAGS
+    ),
 )
-#: Words that tell a licence from others with like notices; a window must hold those of the notice.
-TELLING = ("apache", "creative", "gnu", "mit", "mozilla", "nc")
 #: Share of a notice's tokens that a window must hold.  The window is longer than the notice by as much.
 CONTAINMENT = 0.8
 
@@ -78,7 +110,7 @@ def _ordered_vocabulary(words: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def license_notices(
-    docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, containment: float = CONTAINMENT
+    docs: DataFrame, notices: tuple[tuple[str, str, str, str], ...] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
     """Licences of every row of ``docs`` (doc_id, text, ...).
 
@@ -93,17 +125,17 @@ def license_notices(
     texts = docs.select(F.col("doc_id").cast("long"), low.alias("low")).withColumn("spaced", _spaced(F.col("low")))
 
     sets = [
-        (label, sorted(set(re.sub(_BREAKS, " ", text.lower()).split())), window_words(text, containment))
-        for label, text in notices
+        (label, sorted(set(re.sub(_BREAKS, " ", text.lower()).split())), telling.split(), barred.split(), window_words(text, containment))
+        for label, text, telling, barred in notices
     ]
-    order = _ordered_vocabulary(texts, sorted({t for _, tokens, _ in sets for t in tokens}))
+    order = _ordered_vocabulary(texts, sorted({t for _, tokens, *_ in sets for t in tokens}))
     place = {t: i for i, t in enumerate(order)}
     prefixes = []
-    for label, tokens, window in sets:
+    for label, tokens, telling, barred, window in sets:
         tokens = sorted(tokens, key=place.get)
         needed = math.ceil(containment * len(tokens) - 1e-9)
         for i, token in enumerate(tokens[: len(tokens) - needed + 1]):
-            prefixes.append((token, label, i, needed, tokens, [t for t in tokens if t in TELLING], window))
+            prefixes.append((token, label, i, needed, tokens, telling, barred, window))
     rare = sorted({p[0] for p in prefixes}, key=place.get)
 
     n_words = F.when(F.col("spaced") == "", 0).otherwise(_count(F.col("spaced"), " ") + 1)
@@ -113,7 +145,7 @@ def license_notices(
     base = [F.when(count > 0, F.lit(label)) for (count, _, _), (_, label) in zip(found, PHRASES, strict=True)]
     total = sum((F.coalesce(count, F.lit(0)) for count, _, _ in found), F.lit(0))
     # A block is two runs of words, the second of which begins the next block.
-    run = max((window for _, _, window in sets), default=1)
+    run = max((window for *_, window in sets), default=1)
     runs = F.split(F.regexp_replace("spaced", f"((?:[^ ]++ ){{{run}}})", "$1\n"), "\n")
     blocks = F.flatten(
         F.transform(
@@ -138,7 +170,7 @@ def license_notices(
         .checkpoint()
     )
     spark = docs.sparkSession
-    kind = "token string, label string, i int, needed int, tokens array<string>, telling array<string>, window int"
+    kind = "token string, label string, i int, needed int, tokens array<string>, telling array<string>, barred array<string>, window int"
     # The notices are a fixed list, so their few prefix tokens fit every task.
     prefix = F.broadcast(spark.createDataFrame(prefixes, kind))
     # The notices' tokens in a block stand in corpus order.
@@ -151,13 +183,13 @@ def license_notices(
     )
     rest = F.least(F.size("tokens") - F.col("i"), F.size("block") - F.col("j"))
     windows = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.slice("words", k, F.col("window")))
-    windows = F.filter(windows, lambda w: F.size(F.array_except("telling", w)) == 0)
+    windows = F.filter(windows, lambda w: (F.size(F.array_except("telling", w)) == 0) & ~F.arrays_overlap("barred", w))
     shared = F.array_max(F.transform(windows, lambda w: F.size(F.array_intersect(w, "tokens"))))
     matches = (
         tokens.join(prefix, "token")
         .where((F.size("block") >= F.col("needed")) & (rest >= F.col("needed")))
         .where(F.size(F.array_intersect("block", "tokens")) >= F.col("needed"))
-        .select("row", "label", "words", "tokens", "telling", "window", "needed")
+        .select("row", "label", "words", "tokens", "telling", "barred", "window", "needed")
         .distinct()
         .withColumn("shared", shared)
         .where("shared >= needed")

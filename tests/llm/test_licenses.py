@@ -1,7 +1,7 @@
 import math
 import re
 
-from archivepulse.llm.licenses import CONTAINMENT, NOTICES, PHRASES, TELLING, license_notices, window_words
+from archivepulse.llm.licenses import CONTAINMENT, NOTICES, PHRASES, license_notices, window_words
 
 from .made_rows import EMPTY, odd_documents
 
@@ -17,12 +17,12 @@ def by_hand(doc_id, text):
     places = [(k, label) for phrase, label in PHRASES for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
     labels, share = {label for _, label in places}, 0.0
     base = sorted(labels)
-    for label, notice in NOTICES:
+    for label, notice, telling, barred in NOTICES:
         tokens, size = set(words(notice)), window_words(notice)
         for k in range(len(own)):
             window = set(own[k : k + size])
             held = len(tokens & window)
-            if tokens & set(TELLING) <= window and held >= math.ceil(CONTAINMENT * len(tokens) - 1e-9):
+            if set(telling.split()) <= window and not set(barred.split()) & window and held >= math.ceil(CONTAINMENT * len(tokens) - 1e-9):
                 labels, share = labels | {label}, max(share, held / len(tokens))
     starts = [k for k, _ in places]
     score = 1.0 if places else share
@@ -37,7 +37,7 @@ def test_equals_comparison_of_every_window_with_every_notice(spark):
         "Permission is hereby granted free of charge to any person obtaining copy of the software",
         "redistribution and use in source\nand binary forms with or without modification are permitted", "license", "é license",
         " ".join(["word"] * 50_000) + " apache license",
-    ] + [notice for _, notice in NOTICES]
+    ] + [notice for _, notice, _, _ in NOTICES]
     rows = [(1000 + k, t, None, 1, "x") for k, t in enumerate(texts)]
     docs = docs.union(spark.createDataFrame(rows, docs.schema))
     got = sorted(map(tuple, license_notices(docs).collect()), key=repr)
@@ -65,3 +65,24 @@ def test_wrapped_notices_are_found_and_like_ones_told_apart(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in license_notices(docs).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_notices_and_tags_give_their_own_licence_only(spark):
+    texts = {
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["apache"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl"],
+        "/* SPDX-License-Identifier: MIT */": ["mit"],
+        "SPDX-License-Identifier: BSD-2-Clause": ["bsd"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["cc-by-sa"],
+        "SPDX-License-Identifier: CC-BY-4.0": ["cc-by"],
+        "Text licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["cc-by-sa"],
+        "Licensed under the BSD 3-Clause License": ["bsd"],
+        "Released under the ISC License": ["isc"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["boost"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "are made available under the terms of the Eclipse Public License 2.0 which": ["epl"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_notices(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
