op6_token_counts: count tokens by rank with tiktoken

Symptom: counting tokens took more CPU than everything else in the query together, in proportion to the texts' bytes.
Evidence: over 0.10 GB of documents Python took 823 of 988 task seconds a GB, nearly all inside the tokenizers library, which builds a full record of every token only for its length to be read.
Fix: encode with tiktoken from the same vocabulary, after checking that merging by rank gives this tokenizer's tokens. Texts with added tokens or very long white space, and tokenizers of other kinds, are read by the tokenizers library as before. Stored counts are now keyed by both libraries' versions, so existing caches are filled anew once.
Effect: at 0.6 GB of input CPU 885 -> 382 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 62 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8309 -> 2238 s, shuffle 7.19 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 327 -> 229 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,16 +6,21 @@ encodes each distinct text that is missing once, appends those counts and reads
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archivepulse.llm.common import pieces, ready, table
+from archivepulse.llm.token_alignment import byte_level_encoding
 from archivepulse.session import fresh_location, path_exists
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -23,23 +28,72 @@ LIMIT = 1024
 ENCODE_BYTES = 1 << 20
 _CACHE = "digest binary, tokenizer string, n_tokens long"
 
+#: tiktoken fails on white space of a million characters.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
 
 def tokenizer_version(definition: str) -> str:
-    """Digest of what decides a count: the tokenizer's definition and the library's version."""
-    return hashlib.sha256(f"{tokenizers.__version__}\n{definition}".encode()).hexdigest()
+    """Digest of what decides a count: the tokenizer's definition and the libraries' versions."""
+    return hashlib.sha256(f"{tokenizers.__version__} {tiktoken.__version__}\n{definition}".encode()).hexdigest()
 
 
-def _encode(definition: str, version: str) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merges_by_rank(definition: str) -> bool:
+    """True if tiktoken, which merges bytes by rank alone, gives this tokenizer's tokens.
+
+    That holds for a plain byte-level tokenizer whose every token is encoded as itself: no two
+    neighbours can then spell a token without being the pair that it is merged from.
+    """
+    try:
+        byte_level_encoding(definition)
+    except (KeyError, ValueError):
+        return False
+    found = json.loads(definition)
+    if found["model"].get("dropout") or found["model"].get("ignore_merges"):
+        return False
+    model = tokenizers.Tokenizer.from_str(definition).model
+    added = {token["id"] for token in found["added_tokens"]}
+    vocabulary = found["model"]["vocab"].items()
+    return all([token.id for token in model.tokenize(name)] == [k] for name, k in vocabulary if k not in added)
+
+
+def token_counter(definition: str, by_rank: bool) -> Callable[[str], int]:
+    """Counts a text's tokens; ``by_rank`` says what :func:`merges_by_rank` found.
+
+    tiktoken takes a fraction of the time, so the tokenizers library only reads texts that need it:
+    those that hold an added token and those with very long white space.
+    """
+
+    @functools.cache
+    def library() -> tokenizers.Tokenizer:
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
+
+    def read_by_library(text: str) -> int:
+        return len(library().encode_batch_fast([text], add_special_tokens=False)[0])
+
+    if not by_rank:
+        return read_by_library
+    encoding, _ = byte_level_encoding(definition)
+    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+
+    def count(text: str) -> int:
+        if any(token in text for token in added) or _LONG_SPACE.search(text):
+            return read_by_library(text)
+        return len(encoding.encode_ordinary(text))
+
+    return count
+
+
+def _encode(definition: str, version: str, by_rank: bool) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = token_counter(definition, by_rank)
         for batch in pieces(batches, "text", ENCODE_BYTES):
-            found = tokenizer.encode_batch_fast(batch.column("text").to_pylist(), add_special_tokens=False)
-            counts = pa.array([len(x) for x in found], pa.int64())
-            names = pa.array([version] * len(found), pa.string())
+            counts = pa.array([count(text) for text in batch.column("text").to_pylist()], pa.int64())
+            names = pa.array([version] * len(counts), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), names, counts], ["digest", "tokenizer", "n_tokens"])
 
     return run
@@ -70,7 +124,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str) -> DataFrame:
     if path_exists(spark, cache):
         missing = missing.join(stored(), "digest", "left_anti")
     distinct = missing.groupBy("digest").agg(F.first("text").alias("text"))
-    distinct.mapInArrow(_encode(definition, version), _CACHE).write.mode("append").parquet(cache)
+    distinct.mapInArrow(_encode(definition, version, merges_by_rank(definition)), _CACHE).write.mode("append").parquet(cache)
     sizes = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
     return sizes.join(stored(), "digest").select("doc_id", "n_bytes", "n_tokens")
 
